@@ -185,3 +185,271 @@ SELECT row_number() OVER (ORDER BY roas DESC, report_date, partner_id NULLS LAST
        performance_key, partner_id, partner_name, hotel_name, country, placement, report_date, roas, revenue, spend
 FROM fct_ad_performance
 """
+
+NULL_BOOKING_IDS = """
+SELECT booking_id, event_timestamp, user_id, hotel_name, total_price_usd, loaded_at
+FROM raw_bookings WHERE booking_id IS NULL
+"""
+
+DUPLICATE_BOOKING_IDS = STAGING + """
+SELECT booking_id AS unique_field, count(*) AS n_records
+FROM stg_bookings WHERE booking_id IS NOT NULL GROUP BY booking_id HAVING count(*) > 1
+"""
+
+INVALID_ROOM_TYPES = STAGING + """
+SELECT room_type AS value_field, count(*) AS n_records
+FROM stg_bookings WHERE room_type IS NOT NULL AND room_type NOT IN ('Standard', 'Deluxe', 'Suite')
+GROUP BY room_type
+"""
+
+ORPHAN_CLICKS = STAGING + """
+SELECT c.impression_id AS from_field, c.click_id
+FROM stg_ad_clicks c
+WHERE c.impression_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stg_ad_impressions i WHERE i.impression_id = c.impression_id)
+"""
+
+CTR_OUT_OF_RANGE = STAGING + """
+SELECT performance_key, partner_id, partner_name, hotel_name, country, placement, report_date, impressions, clicks, ctr
+FROM fct_ad_performance WHERE NOT (ctr >= 0 AND ctr <= 1)
+"""
+
+CLICK_ROWCOUNT_BY_DAY = STAGING + """
+, a AS (SELECT """ + _utc_date("event_timestamp") + """ AS click_date, count(*) AS count_a FROM stg_ad_clicks GROUP BY 1),
+b AS (SELECT """ + _utc_date("click_timestamp") + """ AS click_date, count(*) AS count_b FROM clicks_enriched GROUP BY 1)
+SELECT coalesce(a.click_date, b.click_date) AS click_date, count_a, count_b, count_a - count_b AS diff_count
+FROM a FULL OUTER JOIN b ON a.click_date = b.click_date
+"""
+
+CLICKS_FEWER_THAN_IMPRESSIONS = STAGING + """
+, a AS (SELECT partner_id, count(*) AS count_a FROM clicks_enriched GROUP BY 1),
+b AS (SELECT partner_id, count(*) AS count_b FROM stg_ad_impressions GROUP BY 1)
+SELECT a.partner_id, count_a, count_b,
+       CAST(CASE WHEN count_a > count_b THEN count_a - count_b WHEN count_a = count_b THEN 1 ELSE 0 END AS BIGINT)
+         AS row_count_delta
+FROM a JOIN b ON a.partner_id IS NOT DISTINCT FROM b.partner_id
+"""
+
+CLICK_IMPRESSION_CARDINALITY = STAGING + """
+, a AS (SELECT impression_id AS value, count(*) AS num_rows FROM stg_ad_clicks WHERE impression_id IS NOT NULL GROUP BY 1),
+b AS (SELECT impression_id AS value, count(*) AS num_rows FROM stg_ad_impressions WHERE impression_id IS NOT NULL GROUP BY 1)
+SELECT 'clicks' AS side, * FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+UNION ALL
+SELECT 'impressions' AS side, * FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
+"""
+
+STAY_DATES_ORDERED = STAGING + """
+SELECT booking_id, check_in_date, check_out_date, nights FROM stg_bookings WHERE NOT (check_out_date > check_in_date)
+"""
+
+HOTELS_WITH_PRICED_BOOKING = """
+SELECT hotel_name, count(total_price_usd) AS n_priced FROM raw_bookings GROUP BY hotel_name
+HAVING count(total_price_usd) = 0
+"""
+
+PARTNER_BID_NOT_CONSTANT = STAGING + """
+SELECT partner_id, count(DISTINCT bid_amount_usd) AS distinct_bids FROM stg_ad_impressions GROUP BY partner_id
+HAVING count(DISTINCT bid_amount_usd) = 1
+"""
+
+CONVERTING_CLICKS_HAVE_BOOKINGS = STAGING + """
+SELECT c.booking_id AS from_field, c.click_id
+FROM stg_ad_clicks c
+WHERE c.led_to_booking AND c.event_timestamp < TIMESTAMPTZ '2025-11-30 00:00:00+00' AND c.booking_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stg_bookings b WHERE b.booking_id = c.booking_id)
+"""
+
+LOADED_AT_FILL_RATE = """
+SELECT partner_id, CAST(count(loaded_at) AS DOUBLE) / count(*) AS not_null_proportion
+FROM ad_impressions GROUP BY partner_id
+HAVING NOT (CAST(count(loaded_at) AS DOUBLE) / count(*) >= 0.97 AND CAST(count(loaded_at) AS DOUBLE) / count(*) <= 1)
+"""
+
+BANNED_PAYMENT_METHODS = STAGING + """
+SELECT DISTINCT payment_method FROM stg_bookings WHERE payment_method IN ('crypto', 'cash', 'gift_card')
+"""
+
+OVERLAPPING_USER_STAYS = STAGING + """
+, ordered AS (
+    SELECT user_id, booking_id, check_in_date, check_out_date,
+           lead(check_in_date) OVER w AS next_check_in,
+           lead(1) OVER w IS NULL AS is_last
+    FROM stg_bookings
+    WINDOW w AS (PARTITION BY user_id ORDER BY check_in_date NULLS LAST, check_out_date NULLS LAST, booking_id NULLS LAST)
+),
+flags AS (
+    SELECT user_id, booking_id, check_in_date, check_out_date, next_check_in,
+           coalesce(check_in_date < check_out_date, false) AS valid_range,
+           CASE WHEN is_last THEN true ELSE coalesce(check_out_date <= next_check_in, false) END AS fits_next
+    FROM ordered
+)
+SELECT * FROM flags WHERE NOT valid_range OR NOT fits_next
+"""
+
+DUPLICATE_FACT_GRAIN = STAGING + """
+SELECT partner_id, hotel_name, placement, report_date, count(*) AS n_records
+FROM fct_ad_performance GROUP BY partner_id, hotel_name, placement, report_date HAVING count(*) > 1
+"""
+
+PARTNER_FEED_RECENCY = STAGING + """
+SELECT partner_id, max(event_timestamp) AS most_recent, TIMESTAMPTZ '2025-11-27 00:00:00+00' AS threshold
+FROM stg_ad_impressions GROUP BY partner_id
+HAVING max(event_timestamp) < TIMESTAMPTZ '2025-11-27 00:00:00+00'
+"""
+
+NEW_IMPRESSIONS_SINCE_TARGET = STAGING + """
+SELECT * FROM stg_ad_impressions WHERE event_timestamp > TIMESTAMPTZ '2025-11-15 00:00:00+00'
+"""
+
+_RAW_BOOKING_COLUMNS = (
+    "booking_id, event_timestamp, user_id, hotel_name, room_type, check_in_date, check_out_date, "
+    "total_price_usd, payment_method, country, loaded_at"
+)
+_TIE_BREAK = (
+    "booking_id, user_id NULLS LAST, hotel_name NULLS LAST, room_type NULLS LAST, check_in_date NULLS LAST, "
+    "check_out_date NULLS LAST, payment_method NULLS LAST, country NULLS LAST"
+)
+
+DEDUPLICATE_RAW_BOOKINGS = f"""
+SELECT {_RAW_BOOKING_COLUMNS} FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY booking_id
+        ORDER BY loaded_at DESC NULLS LAST, total_price_usd DESC NULLS LAST, event_timestamp DESC NULLS LAST,
+                 {_TIE_BREAK}) AS rn
+    FROM raw_bookings)
+WHERE rn = 1
+"""
+
+_FIRST_LOADED = f"""
+    SELECT {_RAW_BOOKING_COLUMNS} FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY booking_id
+            ORDER BY loaded_at NULLS FIRST, total_price_usd NULLS LAST, event_timestamp NULLS LAST,
+                     {_TIE_BREAK}) AS rn
+        FROM raw_bookings WHERE booking_id IS NOT NULL)
+    WHERE rn = 1
+"""
+
+RAW_BOOKINGS_APPEND = _FIRST_LOADED
+
+MERGE_BOOKING_CORRECTIONS = f"""
+WITH app AS ({_FIRST_LOADED}),
+lat AS (
+    SELECT {_RAW_BOOKING_COLUMNS} FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY booking_id
+            ORDER BY loaded_at DESC NULLS LAST, total_price_usd DESC NULLS LAST, event_timestamp DESC NULLS LAST,
+                     {_TIE_BREAK}) AS rn
+        FROM raw_bookings WHERE booking_id IS NOT NULL)
+    WHERE rn = 1
+)
+SELECT lat.* FROM lat JOIN app ON lat.booking_id = app.booking_id WHERE lat.loaded_at > app.loaded_at
+UNION ALL
+SELECT app.* FROM app JOIN lat ON lat.booking_id = app.booking_id WHERE NOT coalesce(lat.loaded_at > app.loaded_at, false)
+"""
+
+
+def _count_check(name: str, layer: str, sql: str, warn: str = "<> 0", error: str = "<> 0") -> str:
+    return (
+        f"SELECT '{name}' AS check_name, '{layer}' AS layer, CAST(failures AS BIGINT) AS failures, "
+        f"failures {warn} AS should_warn, failures {error} AS should_error FROM (SELECT count(*) AS failures FROM ({sql}))"
+    )
+
+
+def _nn(table: str, col: str) -> str:
+    return f"SELECT * FROM {table} WHERE {col} IS NULL"
+
+
+def _uq(table: str, col: str) -> str:
+    return f"SELECT {col} FROM {table} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
+
+
+_CHECKS = STAGING + """
+, dim_hotels AS (SELECT """ + _key("hotel_name") + """ AS hotel_id, hotel_name FROM stg_bookings GROUP BY hotel_name, country),
+dim_partners AS (SELECT partner_id FROM stg_ad_impressions GROUP BY partner_id, partner_name),
+checks AS (
+""" + "\nUNION ALL\n".join(
+    [
+        _count_check("not_null_raw_bookings_booking_id", "raw", _nn("raw_bookings", "booking_id")),
+        _count_check("unique_raw_bookings_booking_id", "raw", _uq("raw_bookings", "booking_id")),
+        _count_check("not_null_raw_bookings_total_price_usd", "raw", _nn("raw_bookings", "total_price_usd")),
+        _count_check("not_null_ad_impressions_impression_id", "raw", _nn("ad_impressions", "impression_id")),
+        _count_check("unique_ad_impressions_impression_id", "raw", _uq("ad_impressions", "impression_id")),
+        _count_check("not_null_ad_clicks_click_id", "raw", _nn("ad_clicks", "click_id")),
+        _count_check("unique_ad_clicks_click_id", "raw", _uq("ad_clicks", "click_id")),
+        _count_check("not_null_stg_bookings_booking_id", "staging", _nn("stg_bookings", "booking_id")),
+        _count_check("unique_stg_bookings_booking_id", "staging", _uq("stg_bookings", "booking_id")),
+        _count_check(
+            "accepted_values_stg_bookings_room_type",
+            "staging",
+            "SELECT room_type FROM stg_bookings WHERE room_type NOT IN ('Standard', 'Deluxe', 'Suite') GROUP BY 1",
+        ),
+        _count_check(
+            "accepted_values_stg_bookings_payment_method",
+            "staging",
+            "SELECT payment_method FROM stg_bookings"
+            " WHERE payment_method NOT IN ('credit_card', 'paypal', 'debit_card') GROUP BY 1",
+        ),
+        _count_check("not_null_stg_ad_impressions_impression_id", "staging", _nn("stg_ad_impressions", "impression_id")),
+        _count_check("unique_stg_ad_impressions_impression_id", "staging", _uq("stg_ad_impressions", "impression_id")),
+        _count_check("not_null_stg_ad_clicks_click_id", "staging", _nn("stg_ad_clicks", "click_id")),
+        _count_check("unique_stg_ad_clicks_click_id", "staging", _uq("stg_ad_clicks", "click_id")),
+        _count_check(
+            "relationships_stg_ad_clicks_impression_id",
+            "staging",
+            "SELECT c.impression_id FROM stg_ad_clicks c WHERE c.impression_id IS NOT NULL AND NOT EXISTS "
+            "(SELECT 1 FROM stg_ad_impressions i WHERE i.impression_id = c.impression_id)",
+        ),
+        _count_check("not_null_fct_ad_performance_performance_key", "marts", _nn("fct_ad_performance", "performance_key")),
+        _count_check("unique_fct_ad_performance_performance_key", "marts", _uq("fct_ad_performance", "performance_key")),
+        _count_check(
+            "accepted_range_fct_ad_performance_ctr", "marts", "SELECT * FROM fct_ad_performance WHERE NOT (ctr >= 0 AND ctr <= 1)"
+        ),
+        _count_check(
+            "accepted_range_fct_ad_performance_revenue", "marts", "SELECT * FROM fct_ad_performance WHERE NOT (revenue >= 0)"
+        ),
+        _count_check("accepted_range_fct_ad_performance_roas", "marts", "SELECT * FROM fct_ad_performance WHERE NOT (roas >= 0)"),
+        _count_check("not_null_dim_hotels_hotel_id", "marts", _nn("dim_hotels", "hotel_id")),
+        _count_check("unique_dim_hotels_hotel_id", "marts", _uq("dim_hotels", "hotel_id")),
+        _count_check("not_null_dim_hotels_hotel_name", "marts", _nn("dim_hotels", "hotel_name")),
+        _count_check("not_null_dim_partners_partner_id", "marts", _nn("dim_partners", "partner_id")),
+        _count_check("unique_dim_partners_partner_id", "marts", _uq("dim_partners", "partner_id")),
+    ]
+) + "\n)\n"
+
+AD_QUALITY_CHECKS = _CHECKS + "SELECT * FROM checks"
+
+GATED_AD_BUILD = _CHECKS + """
+SELECT * FROM checks
+WHERE layer IN ('raw', 'staging')
+   OR NOT EXISTS (SELECT 1 FROM checks WHERE layer IN ('raw', 'staging') AND should_error)
+"""
+
+AD_CHECKS_WITH_THRESHOLDS = STAGING + """
+SELECT check_name, failures, should_warn, should_error FROM (
+""" + "\nUNION ALL\n".join(
+    [
+        _count_check("unique_stg_bookings_booking_id", "", _uq("stg_bookings", "booking_id"), "> 0", "> 1000"),
+        _count_check(
+            "not_null_raw_bookings_hotel_name",
+            "",
+            "SELECT * FROM raw_bookings WHERE loaded_at IS NOT NULL AND hotel_name IS NULL",
+            "> 0",
+            "> 10000",
+        ),
+        _count_check(
+            "relationships_stg_ad_clicks_impression_id",
+            "",
+            "SELECT c.impression_id FROM stg_ad_clicks c WHERE c.impression_id IS NOT NULL AND NOT EXISTS "
+            "(SELECT 1 FROM stg_ad_impressions i WHERE i.impression_id = c.impression_id)",
+            "<> 0",
+            "<> 0 AND false",
+        ),
+        _count_check(
+            "accepted_range_stg_ad_impressions_bid_amount_usd",
+            "",
+            "SELECT * FROM stg_ad_impressions WHERE placement = 'checkout'"
+            " AND NOT (bid_amount_usd >= 0.05 AND bid_amount_usd <= 5)",
+        ),
+    ]
+) + "\n)"
