@@ -44,5 +44,7 @@ def url_parameter(col, name: str) -> Column:
     """Value of query parameter ``name``: the text after the first ``name=``
     up to ``&``; NULL when absent or empty. Matches substrings and does not decode."""
     s = _c(col)
-    after = F.split_part(s, F.lit(f"{name}="), F.lit(2))
+    tag = f"{name}="
+    pos = F.locate(tag, s)
+    after = F.when(pos > 0, F.substr(s, pos + F.lit(len(tag))))
     return F.nullif(F.split_part(after, F.lit("&"), F.lit(1)), F.lit(""))
