@@ -453,3 +453,120 @@ SELECT check_name, failures, should_warn, should_error FROM (
         ),
     ]
 ) + "\n)"
+
+ROOM_TYPE_VALUES = STAGING + """
+SELECT row_number() OVER (ORDER BY n_records DESC, value NULLS LAST) AS rank_no, value, n_records
+FROM (SELECT room_type AS value, count(*) AS n_records FROM stg_bookings GROUP BY room_type)
+"""
+
+ROOM_TYPE_PIVOT = STAGING + """
+SELECT hotel_name,
+       CAST(sum(CASE WHEN room_type = 'Standard' THEN 1 ELSE 0 END) AS BIGINT) AS standard,
+       CAST(sum(CASE WHEN room_type = 'Deluxe' THEN 1 ELSE 0 END) AS BIGINT) AS deluxe,
+       CAST(sum(CASE WHEN room_type = 'Suite' THEN 1 ELSE 0 END) AS BIGINT) AS suite
+FROM stg_bookings GROUP BY hotel_name
+"""
+
+AD_TABLES_UNION = """
+SELECT 'ad_clicks' AS source_relation, click_id, impression_id, event_timestamp, user_id, booking_id, loaded_at,
+       CAST(NULL AS VARCHAR) AS partner_id, CAST(NULL AS VARCHAR) AS partner_name, CAST(NULL AS VARCHAR) AS placement,
+       CAST(NULL AS VARCHAR) AS hotel_name, CAST(NULL AS VARCHAR) AS country, CAST(NULL AS DECIMAL(10,4)) AS bid_amount_usd
+FROM ad_clicks
+UNION ALL
+SELECT 'ad_impressions', NULL, impression_id, event_timestamp, NULL, NULL, loaded_at,
+       partner_id, partner_name, placement, hotel_name, country, bid_amount_usd
+FROM ad_impressions
+"""
+
+FACT_METRICS_UNPIVOT = STAGING + "\nUNION ALL\n".join(
+    f"SELECT performance_key, report_date, '{m}' AS field_name, CAST({m} AS VARCHAR) AS value FROM fct_ad_performance"
+    for m in ("impressions", "clicks", "ctr", "spend", "bookings", "revenue", "roas")
+)
+
+NIGHTLY_OCCUPANCY = STAGING + """
+, nights AS (
+    SELECT hotel_name, CAST(d AS DATE) AS stay_date, CAST(total_price_usd AS DOUBLE) / nights AS per_night
+    FROM stg_bookings,
+         unnest(generate_series(CAST(check_in_date AS TIMESTAMP),
+                                CAST(check_in_date AS TIMESTAMP) + (nights - 1) * INTERVAL 1 DAY,
+                                INTERVAL 1 DAY)) AS t(d)
+    WHERE nights >= 1
+)
+SELECT hotel_name, stay_date, count(*) AS rooms_booked, sum(per_night) AS revenue_nights
+FROM nights GROUP BY hotel_name, stay_date
+"""
+
+HOTEL_DAILY_REVENUE_FILLED = STAGING + """
+, spine AS (
+    SELECT CAST(d AS DATE) AS date_day
+    FROM unnest(generate_series(TIMESTAMP '2025-09-01', TIMESTAMP '2025-11-30', INTERVAL 1 DAY)) AS t(d)
+),
+listed AS (SELECT DISTINCT hotel_name FROM hotels),
+daily AS (
+    SELECT """ + _utc_date("event_timestamp") + """ AS date_day, hotel_name, count(*) AS bookings,
+           sum(total_price_usd) AS revenue
+    FROM stg_bookings GROUP BY 1, 2
+)
+SELECT s.date_day, l.hotel_name, CAST(coalesce(d.bookings, 0) AS BIGINT) AS bookings,
+       CAST(coalesce(d.revenue, 0) AS DECIMAL(20,2)) AS revenue
+FROM spine s CROSS JOIN listed l
+LEFT JOIN daily d ON d.date_day = s.date_day AND d.hotel_name = l.hotel_name
+"""
+
+BOOKING_SURROGATE_KEYS = STAGING + """
+SELECT booking_id, user_id, hotel_name, """ + _key("booking_id", "user_id", "hotel_name") + """ AS booking_key
+FROM stg_bookings
+"""
+
+BOOKING_PRICE_HISTOGRAM = STAGING + """
+SELECT CAST(least(ceil(total_price_usd / 100), 13) + CASE WHEN total_price_usd % 100 = 0 THEN 1 ELSE 0 END AS BIGINT)
+         AS bucket,
+       count(*) AS n_bookings, CAST(sum(total_price_usd) AS DECIMAL(20,2)) AS revenue
+FROM stg_bookings GROUP BY 1
+"""
+
+NEARBY_HOTEL_PAIRS = """
+SELECT * FROM (
+    SELECT a.hotel_id AS hotel_id_a, a.hotel_name AS hotel_name_a, b.hotel_id AS hotel_id_b, b.hotel_name AS hotel_name_b,
+           2 * 3961 * asin(sqrt(pow(sin(radians((b.latitude - a.latitude) / 2)), 2)
+               + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians((b.longitude - a.longitude) / 2)), 2)))
+             * 1.60934 AS distance_km
+    FROM hotels a JOIN hotels b ON a.hotel_id < b.hotel_id
+    WHERE a.latitude IS NOT NULL AND a.longitude IS NOT NULL AND b.latitude IS NOT NULL AND b.longitude IS NOT NULL
+) WHERE distance_km <= 10
+"""
+
+_HOST = "split_part(split_part(replace(replace(replace(url, 'android-app://', ''), 'http://', ''), 'https://', ''), '/', 1), '?', 1)"
+
+LANDING_TRAFFIC_BY_HOST = f"""
+SELECT {_HOST} AS host, count(*) AS hits, count(DISTINCT click_id) AS clicks FROM landing_hits GROUP BY 1
+"""
+
+LANDING_TRAFFIC_BY_PATH = """
+SELECT CASE WHEN strpos(s, '/') > 0 THEN split_part(substr(s, strpos(s, '/') + 1), '?', 1)
+            WHEN strpos(s, '?') > 0 THEN ''
+            ELSE s END AS path,
+       count(*) AS hits
+FROM (SELECT replace(replace(url, 'http://', ''), 'https://', '') AS s FROM landing_hits)
+GROUP BY 1
+"""
+
+CLICKS_BY_UTM_SOURCE = """
+SELECT CASE WHEN strpos(url, 'utm_source=') > 0
+            THEN nullif(split_part(substr(url, strpos(url, 'utm_source=') + 11), '&', 1), '') END AS utm_source,
+       count(*) AS hits, count(DISTINCT click_id) AS clicks
+FROM landing_hits GROUP BY 1
+"""
+
+BOOKINGS_SELECT_STAR = STAGING + """
+SELECT booking_id AS b_booking_id, event_timestamp AS b_event_timestamp, hotel_name AS b_hotel_name,
+       room_type AS b_room_type, check_in_date AS b_check_in_date, check_out_date AS b_check_out_date,
+       nights AS b_nights, total_price_usd AS b_total_price_usd, payment_method AS b_payment_method,
+       country AS b_country, loaded_at AS b_loaded_at
+FROM stg_bookings
+"""
+
+HOTEL_GEO_BOOKINGS = STAGING + """
+SELECT b.booking_id, h.hotel_id, h.city, h.latitude, h.longitude, b.total_price_usd
+FROM stg_bookings b JOIN hotels h ON b.hotel_name = h.hotel_name AND b.country = h.country
+"""

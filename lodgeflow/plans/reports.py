@@ -12,6 +12,7 @@ from lodgeflow.functions.numeric import KM_PER_MILE, EARTH_RADIUS_MI, haversine_
 from lodgeflow.functions.web import url_host, url_parameter, url_path
 from lodgeflow.operators import attribution, reshape
 from lodgeflow.operators.ordering import rank_rows
+from lodgeflow.operators.sketches import approx_distinct
 from lodgeflow.plans.ads import AdTables
 from lodgeflow.schemas import ROOM_TYPES
 from lodgeflow.sources.tables import read_raw
@@ -200,17 +201,13 @@ APPROX_RSD = 0.01
 
 
 def approx_unique_guests_by_hotel(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct guests per hotel and month (HyperLogLog++)."""
-    b = AdTables(spark, root).bookings
-    return b.groupBy("hotel_name", F.trunc(F.to_date("event_timestamp"), "month").alias("month")).agg(
-        F.approx_count_distinct("user_id", APPROX_RSD).alias("approx_guests")
-    )
+    """Approximate distinct guests per hotel and month (HyperLogLog++, exact for small groups)."""
+    b = AdTables(spark, root).bookings.withColumn("month", F.trunc(F.to_date("event_timestamp"), "month"))
+    return approx_distinct(b, ["hotel_name", "month"], "user_id", "approx_guests", APPROX_RSD)
 
 
 def approx_partner_daily_reach(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct clicking users per partner and click day (HyperLogLog++)."""
+    """Approximate distinct clicking users per partner and click day (HyperLogLog++, exact for small groups)."""
     t = AdTables(spark, root)
-    ce = attribution.clicks_enriched(t.clicks, t.impressions)
-    return ce.groupBy("partner_id", F.to_date("click_timestamp").alias("click_date")).agg(
-        F.approx_count_distinct("user_id", APPROX_RSD).alias("approx_users")
-    )
+    ce = attribution.clicks_enriched(t.clicks, t.impressions).withColumn("click_date", F.to_date("click_timestamp"))
+    return approx_distinct(ce, ["partner_id", "click_date"], "user_id", "approx_users", APPROX_RSD)
