@@ -96,7 +96,8 @@ def user_velocity(
     b = df.withColumn("__bucket", F.floor(micros / F.lit(secs * 1_000_000)))
     w = Window.partitionBy(key, "__bucket").orderBy(F.col(time_col), *[F.col(c).asc_nulls_last() for c in tie_break])
     rows = b.withColumn("__local", F.row_number().over(w))
-    summary = b.groupBy(key, "__bucket").agg(
+    # Summarise the windowed rows: same partitioning, so the shuffle of the input is shared.
+    summary = rows.groupBy(key, "__bucket").agg(
         F.count(F.lit(1)).alias("__n"), F.min(time_col).alias("__first"), F.max(time_col).alias("__last")
     )
     uw = Window.partitionBy(key).orderBy("__bucket")

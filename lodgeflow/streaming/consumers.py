@@ -245,36 +245,48 @@ def notification_consumer(
 def warehouse_batch(batch: DataFrame, batch_id: int, out: str, refresh: str = "touched", today: dt.date | None = None) -> None:
     """Load one micro-batch of decoded messages into the warehouse under ``out``.
 
-    Rejects go to ``dead_letters/warehouse-service/batch_id=<id>`` (rewritten on replay); the
-    first arrival of each unseen booking id is appended to ``bookings``; then
-    the three daily summaries are recomputed from the whole bookings table
-    for the days the batch touches (``refresh="touched"``, the default) or
-    only for ``today`` (``refresh="today"``), rewriting just those days.
-    The days come from the incoming rows, before de-duplication, so a replay
-    repairs the summaries.
+    Rejects go to ``dead_letters/warehouse-service/batch_id=<id>`` (rewritten
+    on replay). The first arrival of each unseen booking id is appended to
+    ``bookings``, stored partitioned by the booking's UTC event day
+    (``stat_date``), so refreshing a day reads only that day. Then the three
+    daily summaries are recomputed for the days the batch touches
+    (``refresh="touched"``, the default) or only for ``today``
+    (``refresh="today"``), rewriting just those days. The days come from the
+    incoming rows, before de-duplication, so a replay repairs the summaries.
     """
     spark = batch.sparkSession
-    stamp = F.lit(dt.datetime.now(dt.timezone.utc))
+    batch = batch.persist()
+    now = dt.datetime.now(dt.timezone.utc)
     bad = batch.where(~F.col("is_valid")).withColumn("error", validation.error_text(F.col("errors")))
-    sinks.dead_letter(bad, "warehouse-service", dt.datetime.now(dt.timezone.utc)).write.mode("overwrite").parquet(
+    sinks.dead_letter(bad, "warehouse-service", now).write.mode("overwrite").parquet(
         join_path(out, "dead_letters", "warehouse-service", f"batch_id={batch_id}")
     )
-    valid = batch.where(F.col("is_valid"))
     path = join_path(out, "bookings")
-    existing = spark.read.parquet(path) if sinks.table_exists(spark, path) else None
-    incoming = warehouse.warehouse_bookings(valid, stamp)
-    new = incoming if existing is None else incoming.join(existing.select("booking_id"), "booking_id", "left_anti")
-    new.write.mode("append").parquet(path)
+    incoming = warehouse.warehouse_bookings(batch.where(F.col("is_valid")), F.lit(now)).withColumn(
+        "stat_date", warehouse.stat_date(F.col("event_timestamp"))
+    )
     if refresh == "today":
-        day = today or dt.datetime.now(dt.timezone.utc).date()
-        days = spark.createDataFrame([(day,)], "stat_date date")
+        days = [today or now.date()]
+    else:
+        days = [r.stat_date for r in incoming.select("stat_date").where(F.col("stat_date").isNotNull()).distinct().collect()]
+    if sinks.table_exists(spark, path):
+        seen = spark.read.parquet(path).select("booking_id")
+        new = incoming.join(seen, "booking_id", "left_anti")
     else:
-        days = incoming.select(warehouse.stat_date(F.col("event_timestamp")).alias("stat_date")).where(
-            F.col("stat_date").isNotNull()
-        ).distinct()
-    stored = spark.read.parquet(path)
-    for name, df in warehouse.summaries_for_days(stored, days).items():
-        sinks.replace_partitions(df, join_path(out, name), "stat_date")
+        new = incoming
+    new.write.mode("append").partitionBy("stat_date").parquet(path)
+    batch.unpersist()
+    if not days:
+        return
+    stored = spark.read.parquet(path).where(F.col("stat_date").isin(days))
+    for name, fn in warehouse.SUMMARIES.items():
+        summary = fn(stored.drop("stat_date")).repartition("stat_date")
+        sinks.replace_partitions(summary, join_path(out, name), "stat_date")
+
+
+def read_warehouse_bookings(spark: SparkSession, out: str) -> DataFrame:
+    """The stored warehouse bookings in their contract columns."""
+    return spark.read.parquet(join_path(out, "bookings")).select(*warehouse.WAREHOUSE_COLUMNS, "ingested_at")
 
 
 def warehouse_consumer(

@@ -82,7 +82,7 @@ def test_analytics_and_warehouse_equal_batch_across_restart(spark, sf001, stream
     totals = {r.hotel_name: (round(r.total_revenue, 6), r.booking_count) for r in spark.read.parquet(os.path.join(out, "hotel_totals")).collect()}
     want = {r.hotel_name: (round(r.total_revenue, 6), r.booking_count) for r in be.running_hotel_totals(spark, sf001).collect()}
     assert totals == want
-    stored = spark.read.parquet(os.path.join(out, "bookings")).drop("ingested_at")
+    stored = C.read_warehouse_bookings(spark, out).drop("ingested_at")
     batch = be.warehouse_ingest(spark, sf001).drop("ingested_at")
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, batch.collect()))
     for name, job in (("daily_hotel_stats", be.daily_hotel_stats), ("payment_method_stats", be.payment_method_stats), ("country_stats", be.country_stats)):
