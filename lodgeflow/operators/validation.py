@@ -63,15 +63,22 @@ def decode_events(messages: DataFrame, value_col: str = "value") -> DataFrame:
     ``timestamp`` (NULL when it is not an ISO-8601 instant).
     """
     v = F.try_parse_json(F.col(value_col))
+    # Parse once, pick each field once and type it once; the checks below only read these columns.
     df = messages.withColumn("__v", v)
+    df = df.select("*", *[_field(F.col("__v"), n).alias(f"__f_{n}") for n in EVENT_FIELDS])
+    df = df.select(
+        "*",
+        F.schema_of_variant("__v").alias("__k"),
+        *[F.schema_of_variant(f"__f_{n}").alias(f"__k_{n}") for n in EVENT_FIELDS],
+    )
     vcol = F.col("__v")
-    is_object = vcol.isNotNull() & F.schema_of_variant(vcol).startswith("OBJECT")
+    is_object = vcol.isNotNull() & F.col("__k").startswith("OBJECT")
 
     checks = []
     typed = {}
     for name in EVENT_FIELDS:
-        fv = _field(vcol, name)
-        kind = F.schema_of_variant(fv)
+        fv = F.col(f"__f_{name}")
+        kind = F.col(f"__k_{name}")
         missing = fv.isNull()
         if name == "total_price_usd":
             price = parse_price(fv, kind)
@@ -97,12 +104,15 @@ def decode_events(messages: DataFrame, value_col: str = "value") -> DataFrame:
         typed[name] = text
 
     errors = F.when(is_object, F.array_compact(F.array(*checks))).otherwise(F.array(F.lit(MALFORMED)))
-    out = df.withColumn("errors", errors).withColumn("is_valid", F.size("errors") == 0)
+    # The fields come out of a one-row generator: filters on them (is_valid, event_time) then stay above it
+    # instead of being pushed down with the JSON parse copied into every condition.
+    fields = F.struct(errors.alias("errors"), *[typed[n].alias(f"__{n}") for n in EVENT_FIELDS])
+    out = df.select(*messages.columns, F.inline(F.array(fields))).withColumn("is_valid", F.size("errors") == 0)
     out = out.select(
         *messages.columns,
         "errors",
         "is_valid",
-        *[F.when(F.col("is_valid"), typed[n]).alias(n) for n in EVENT_FIELDS],
+        *[F.when(F.col("is_valid"), F.col(f"__{n}")).alias(n) for n in EVENT_FIELDS],
     )
     return out.withColumn("event_time", event_time(F.col("timestamp")))
 
