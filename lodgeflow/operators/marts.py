@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.keys import surrogate_key
 from lodgeflow.functions.numeric import as_decimal, ratio
 from lodgeflow.operators.attribution import left_join_non_null
+from lodgeflow.session import checkpoint_root
 
 GRAIN = ["partner_id", "partner_name", "hotel_name", "country", "placement", "report_date"]
 KEY_COLUMNS = ["partner_id", "hotel_name", "placement", "report_date"]
@@ -55,6 +56,13 @@ def _impression_rows(impressions: DataFrame) -> DataFrame:
     )
 
 
+def _click_rows(clicks: DataFrame) -> DataFrame:
+    """Staged clicks with repeated rows collapsed into ``click_copies`` (map-side, before any shuffle)."""
+    return clicks.groupBy("click_id", "impression_id", "booking_id", "led_to_booking").agg(
+        F.count(F.lit(1)).alias("click_copies")
+    )
+
+
 def fct_ad_performance(
     impressions: DataFrame,
     clicks: DataFrame,
@@ -65,78 +73,101 @@ def fct_ad_performance(
 
     The result equals aggregating the full impression funnel (impressions
     left-joined to clicks, then to the click-to-booking attribution on
-    ``click_id``), fan-out included: a bid is counted once per funnel row and
-    a booking's revenue once per converting funnel row. Rather than build the
-    funnel, it counts how many funnel rows each impression produces:
-
-    * per click id, the attribution rows it has and their booking revenue;
-    * per impression id, the sum of those over the clicks that name it;
-    * per impression row, ``bid x rows`` of spend and its revenue.
-
-    Only click-sized tables are shuffled for the attribution; the impression
-    table is shuffled once by ``impression_id`` and then aggregated map-side
-    to the fact grain. Distinct clicks and bookings per group come from the
-    clicks joined to their impressions.
+    ``click_id``), fan-out included: a bid counts once per funnel row and a
+    booking's revenue once per funnel row whose click led to a booking. Instead of building
+    the funnel, the job counts how many funnel rows each impression yields:
+
+    * repeated impression and click rows are collapsed map-side into counts;
+    * impressions are shuffled once by ``impression_id``: an inner join with
+      the clicks gives the clicked ones, an anti join the unclicked ones (an
+      inner join lets adaptive execution split a very hot impression);
+    * per click id, the attribution rows it has (click copies x impression
+      copies x matching booking rows) and their booking revenue, from
+      click-sized tables;
+    * per impression row, ``bid x funnel rows`` of spend and its revenue.
+
+    Unclicked impressions, clicked impressions and distinct click/booking
+    counts are each aggregated to the fact grain map-side and summed, so the
+    only large shuffles are the collapse and the one join of impressions.
 
     ``impressions`` are the staged impressions to report on (an incremental
-    run passes only the new ones); ``attribution_impressions`` are the staged
-    impressions the attribution joins against, all of them by default.
+    run passes only the new ones); ``attribution_impressions`` are those the
+    attribution joins against, by default the same.
     """
-    attribution_impressions = impressions if attribution_impressions is None else attribution_impressions
     report = _impression_rows(impressions)
-    source = (
-        report if attribution_impressions is impressions else _impression_rows(attribution_impressions)
-    ).select("impression_id", "copies")
-
-    c = clicks.select("click_id", "impression_id", "booking_id", "led_to_booking")
-    # Attribution rows per click id: each click row x impression copy x booking row.
+    c = _click_rows(clicks)
+    # Click-sized and read three times below: stored once in the shared checkpoint folder.
+    checkpoint_root(impressions.sparkSession)
+    clicked = report.join(c, "impression_id", "inner").checkpoint(eager=True)
+    unclicked = report.join(c.select("impression_id").distinct(), "impression_id", "left_anti")
+
+    weight = F.col("copies") * F.col("click_copies")
+    if attribution_impressions is None:
+        ce = clicked.select("click_id", "booking_id", "led_to_booking", weight.alias("w"))
+    else:
+        # Only clicks on reported impressions matter; their attribution still sees every impression.
+        source = _impression_rows(attribution_impressions).select("impression_id", "copies")
+        wanted = c.join(clicked.select("click_id").distinct(), "click_id", "left_semi")
+        ce = wanted.join(source, "impression_id", "inner").select("click_id", "booking_id", "led_to_booking", weight.alias("w"))
     per_booking = bookings.groupBy("booking_id").agg(
         F.count(F.lit(1)).alias("booking_rows"), F.sum("total_price_usd").alias("booking_revenue")
     )
-    ce = c.join(source, "impression_id", "inner")
     ceb = left_join_non_null(ce, per_booking, "booking_id", ["booking_rows", "booking_revenue"])
     per_click = ceb.groupBy("click_id").agg(
-        F.sum(F.col("copies") * F.coalesce(F.col("booking_rows"), F.lit(1))).alias("joined_rows"),
-        F.sum(F.when(F.col("led_to_booking"), F.col("copies") * F.col("booking_revenue"))).alias("joined_revenue"),
+        F.sum(F.col("w") * F.coalesce(F.col("booking_rows"), F.lit(1))).alias("joined_rows"),
+        F.sum(F.col("w") * F.col("booking_revenue")).alias("joined_revenue"),
     )
-    per_impression = (
-        c.select("click_id", "impression_id")
-        .join(per_click, "click_id", "inner")
-        .groupBy("impression_id")
-        .agg(F.sum("joined_rows").alias("funnel_rows"), F.sum("joined_revenue").alias("funnel_revenue"))
-    )
-
-    imp = (
-        report.join(per_impression, "impression_id", "left")
-        .groupBy("impression_id", *GRAIN)
+    per_row = (
+        clicked.join(per_click, "click_id", "inner")
+        .groupBy("impression_id", *GRAIN, "bid_amount_usd", "copies")
         .agg(
-            F.sum(F.col("bid_amount_usd") * F.col("copies") * F.coalesce(F.col("funnel_rows"), F.lit(1))).alias(
-                "spend"
+            F.sum(F.col("click_copies") * F.col("joined_rows")).alias("funnel_rows"),
+            F.sum(F.when(F.col("led_to_booking"), F.col("click_copies") * F.col("joined_revenue"))).alias(
+                "funnel_revenue"
             ),
+        )
+    )
+    clicked_g = (
+        per_row.groupBy("impression_id", *GRAIN)
+        .agg(
+            F.sum(F.col("bid_amount_usd") * F.col("copies") * F.col("funnel_rows")).alias("spend"),
             F.sum(F.col("copies") * F.col("funnel_revenue")).alias("revenue"),
         )
         .groupBy(*GRAIN)
         .agg(F.count(F.lit(1)).alias("impressions"), F.sum("spend").alias("spend"), F.sum("revenue").alias("revenue"))
     )
-    clicked = (
-        c.join(report.select("impression_id", *GRAIN), "impression_id", "inner")
+    unclicked_g = (
+        unclicked.groupBy("impression_id", *GRAIN)
+        .agg(F.sum(F.col("bid_amount_usd") * F.col("copies")).alias("spend"))
         .groupBy(*GRAIN)
-        .agg(
-            F.countDistinct("click_id").alias("clicks"),
-            F.countDistinct(F.when(F.col("led_to_booking"), F.col("booking_id"))).alias("bookings"),
-        )
+        .agg(F.count(F.lit(1)).alias("impressions"), F.sum("spend").alias("spend"))
+    )
+    counts = clicked.groupBy(*GRAIN).agg(
+        F.countDistinct("click_id").alias("clicks"),
+        F.countDistinct(F.when(F.col("led_to_booking"), F.col("booking_id"))).alias("bookings"),
     )
-    fact = null_safe_join(imp, clicked, GRAIN, "left")
+    parts = [clicked_g, unclicked_g, counts]
+    measures = {
+        "impressions": "bigint",
+        "spend": "decimal(38,4)",
+        "revenue": "decimal(38,2)",
+        "clicks": "bigint",
+        "bookings": "bigint",
+    }
+    aligned = [
+        p.select(*GRAIN, *[(F.col(m) if m in p.columns else F.lit(None)).cast(t).alias(m) for m, t in measures.items()])
+        for p in parts
+    ]
+    fact = reduce(lambda a, b: a.unionByName(b), aligned).groupBy(*GRAIN).agg(*[F.sum(m).alias(m) for m in measures])
     spend = F.col("spend").cast("decimal(20,4)")
     revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(20,2)")
+    clicks_n = F.coalesce(F.col("clicks"), F.lit(0))
     return fact.select(
         surrogate_key(KEY_COLUMNS).alias("performance_key"),
         *GRAIN,
         F.col("impressions").cast("bigint").alias("impressions"),
-        F.coalesce(F.col("clicks"), F.lit(0)).cast("bigint").alias("clicks"),
-        F.coalesce(ratio(as_decimal(F.coalesce("clicks", F.lit(0))), as_decimal("impressions"), 4, 10), F.lit(0))
-        .cast("decimal(10,4)")
-        .alias("ctr"),
+        clicks_n.cast("bigint").alias("clicks"),
+        F.coalesce(ratio(as_decimal(clicks_n), as_decimal("impressions"), 4, 10), F.lit(0)).cast("decimal(10,4)").alias("ctr"),
         spend.alias("spend"),
         F.coalesce(F.col("bookings"), F.lit(0)).cast("bigint").alias("bookings"),
         revenue.alias("revenue"),

@@ -78,7 +78,7 @@ daily_performance AS (
            count(DISTINCT click_id) AS clicks,
            sum(bid_amount_usd) AS spend,
            count(DISTINCT CASE WHEN led_to_booking THEN booking_id END) AS bookings,
-           coalesce(sum(CASE WHEN joined_led_to_booking THEN booking_revenue END), 0) AS revenue
+           coalesce(sum(CASE WHEN led_to_booking THEN booking_revenue END), 0) AS revenue
     FROM impression_funnel
     GROUP BY ALL
 ),
