@@ -179,7 +179,7 @@ def fct_ad_performance_from_funnel(funnel: DataFrame) -> DataFrame:
     """The same fact aggregated directly from materialised funnel rows.
 
     Plain and easy to check, but it shuffles the whole funnel; kept as the
-    reference formulation that ``fct_ad_performance`` must equal.
+    direct formulation that ``fct_ad_performance`` must equal.
     """
     g = funnel.withColumn("report_date", F.to_date("event_timestamp")).groupBy(*GRAIN)
     agg = g.agg(

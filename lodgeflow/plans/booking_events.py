@@ -249,7 +249,7 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_today_refresh(spark: SparkSession, root: str, today: dt.date | None = None) -> DataFrame:
-    """The warehouse as the reference consumer leaves it: only ``today``'s summaries are refreshed.
+    """The warehouse under the "today" refresh mode: only the current day's summaries are rewritten.
 
     The messages are ingested in arrival-day batches; after each batch only
     the summaries of that batch's arrival day (the consumer's "today") are

@@ -285,7 +285,7 @@ def warehouse_batch(batch: DataFrame, batch_id: int, out: str, refresh: str = "t
 
 
 def read_warehouse_bookings(spark: SparkSession, out: str) -> DataFrame:
-    """The stored warehouse bookings in their contract columns."""
+    """The stored warehouse bookings in their published columns (without the day partition)."""
     return spark.read.parquet(join_path(out, "bookings")).select(*warehouse.WAREHOUSE_COLUMNS, "ingested_at")
 
 
