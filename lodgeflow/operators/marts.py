@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.keys import surrogate_key
 from lodgeflow.functions.numeric import as_decimal, ratio
 from lodgeflow.operators.attribution import left_join_non_null
-from lodgeflow.session import checkpoint_root
 
 GRAIN = ["partner_id", "partner_name", "hotel_name", "country", "placement", "report_date"]
 KEY_COLUMNS = ["partner_id", "hotel_name", "placement", "report_date"]
@@ -74,21 +73,20 @@ def fct_ad_performance(
     The result equals aggregating the full impression funnel (impressions
     left-joined to clicks, then to the click-to-booking attribution on
     ``click_id``), fan-out included: a bid counts once per funnel row and a
-    booking's revenue once per funnel row whose click led to a booking. Instead of building
-    the funnel, the job counts how many funnel rows each impression yields:
+    booking's revenue once per funnel row whose click led to a booking.
+    Instead of building the funnel, the job counts how many funnel rows each
+    impression yields:
 
     * repeated impression and click rows are collapsed map-side into counts;
     * impressions are shuffled once by ``impression_id``: an inner join with
-      the clicks gives the clicked ones, an anti join the unclicked ones (an
-      inner join lets adaptive execution split a very hot impression);
-    * per click id, the attribution rows it has (click copies x impression
-      copies x matching booking rows) and their booking revenue, from
-      click-sized tables;
-    * per impression row, ``bid x funnel rows`` of spend and its revenue.
-
-    Unclicked impressions, clicked impressions and distinct click/booking
-    counts are each aggregated to the fact grain map-side and summed, so the
-    only large shuffles are the collapse and the one join of impressions.
+      the clicks gives the clicked ones (adaptive execution can split a very
+      hot impression), an anti join the unclicked ones;
+    * each clicked row gets its booking's row count and revenue (one left
+      join on ``booking_id``), and a window over ``click_id`` adds up the
+      attribution rows and revenue of its click id;
+    * one grouping-sets aggregation then yields, from those rows, each
+      impression row's spend and revenue and the distinct clicks and
+      bookings per grain, so the clicked rows are read once.
 
     ``impressions`` are the staged impressions to report on (an incremental
     run passes only the new ones); ``attribution_impressions`` are those the
@@ -96,45 +94,61 @@ def fct_ad_performance(
     """
     report = _impression_rows(impressions)
     c = _click_rows(clicks)
-    # Click-sized and read three times below: stored once in the shared checkpoint folder.
-    checkpoint_root(impressions.sparkSession)
-    clicked = report.join(c, "impression_id", "inner").checkpoint(eager=True)
+    clicked = report.join(c, "impression_id", "inner")
     unclicked = report.join(c.select("impression_id").distinct(), "impression_id", "left_anti")
 
+    per_booking = bookings.groupBy("booking_id").agg(
+        F.count(F.lit(1)).alias("booking_rows"), F.sum("total_price_usd").alias("booking_revenue")
+    )
     weight = F.col("copies") * F.col("click_copies")
     if attribution_impressions is None:
-        ce = clicked.select("click_id", "booking_id", "led_to_booking", weight.alias("w"))
+        rows = clicked.join(per_booking, "booking_id", "left")
+        w = Window.partitionBy("click_id")
+        rows = rows.select(
+            "*",
+            F.sum(weight * F.coalesce(F.col("booking_rows"), F.lit(1))).over(w).alias("joined_rows"),
+            F.sum(weight * F.col("booking_revenue")).over(w).alias("joined_revenue"),
+        )
     else:
         # Only clicks on reported impressions matter; their attribution still sees every impression.
         source = _impression_rows(attribution_impressions).select("impression_id", "copies")
         wanted = c.join(clicked.select("click_id").distinct(), "click_id", "left_semi")
-        ce = wanted.join(source, "impression_id", "inner").select("click_id", "booking_id", "led_to_booking", weight.alias("w"))
-    per_booking = bookings.groupBy("booking_id").agg(
-        F.count(F.lit(1)).alias("booking_rows"), F.sum("total_price_usd").alias("booking_revenue")
-    )
-    ceb = left_join_non_null(ce, per_booking, "booking_id", ["booking_rows", "booking_revenue"])
-    per_click = ceb.groupBy("click_id").agg(
-        F.sum(F.col("w") * F.coalesce(F.col("booking_rows"), F.lit(1))).alias("joined_rows"),
-        F.sum(F.col("w") * F.col("booking_revenue")).alias("joined_revenue"),
-    )
-    per_row = (
-        clicked.join(per_click, "click_id", "inner")
-        .groupBy("impression_id", *GRAIN, "bid_amount_usd", "copies")
-        .agg(
-            F.sum(F.col("click_copies") * F.col("joined_rows")).alias("funnel_rows"),
-            F.sum(F.when(F.col("led_to_booking"), F.col("click_copies") * F.col("joined_revenue"))).alias(
-                "funnel_revenue"
-            ),
+        ce = wanted.join(source, "impression_id", "inner").join(per_booking, "booking_id", "left")
+        per_click = ce.groupBy("click_id").agg(
+            F.sum(weight * F.coalesce(F.col("booking_rows"), F.lit(1))).alias("joined_rows"),
+            F.sum(weight * F.col("booking_revenue")).alias("joined_revenue"),
         )
+        rows = clicked.join(per_click, "click_id", "inner")
+
+    led_booking = F.when(F.col("led_to_booking"), F.col("booking_id"))
+    columns = [*GRAIN, "impression_id", "bid_amount_usd", "copies", "click_id", "led_booking"]
+    row_set = ["impression_id", *GRAIN, "bid_amount_usd", "copies"]
+    click_set = [*GRAIN, "click_id"]
+    booking_set = [*GRAIN, "led_booking"]
+    sets = rows.select(
+        *columns[:-1],
+        led_booking.alias("led_booking"),
+        (F.col("click_copies") * F.col("joined_rows")).alias("rows_part"),
+        F.when(F.col("led_to_booking"), F.col("click_copies") * F.col("joined_revenue")).alias("revenue_part"),
+    ).groupingSets([row_set, click_set, booking_set], *columns).agg(
+        F.grouping_id().alias("gid"),
+        F.sum("rows_part").alias("funnel_rows"),
+        F.sum("revenue_part").alias("funnel_revenue"),
     )
-    clicked_g = (
-        per_row.groupBy("impression_id", *GRAIN)
-        .agg(
-            F.sum(F.col("bid_amount_usd") * F.col("copies") * F.col("funnel_rows")).alias("spend"),
-            F.sum(F.col("copies") * F.col("funnel_revenue")).alias("revenue"),
-        )
-        .groupBy(*GRAIN)
-        .agg(F.count(F.lit(1)).alias("impressions"), F.sum("spend").alias("spend"), F.sum("revenue").alias("revenue"))
+
+    def gid(grouped: list[str]) -> int:
+        # grouping_id sets one bit per column left out, the first column being the highest bit.
+        return sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in grouped)
+
+    gid_rows, gid_clicks, gid_bookings = gid(row_set), gid(click_set), gid(booking_set)
+    clicked_g = sets.groupBy(*GRAIN).agg(
+        F.countDistinct(F.when(F.col("gid") == gid_rows, F.col("impression_id"))).alias("impressions"),
+        F.sum(F.when(F.col("gid") == gid_rows, F.col("bid_amount_usd") * F.col("copies") * F.col("funnel_rows"))).alias(
+            "spend"
+        ),
+        F.sum(F.when(F.col("gid") == gid_rows, F.col("copies") * F.col("funnel_revenue"))).alias("revenue"),
+        F.count(F.when((F.col("gid") == gid_clicks) & F.col("click_id").isNotNull(), F.lit(1))).alias("clicks"),
+        F.count(F.when((F.col("gid") == gid_bookings) & F.col("led_booking").isNotNull(), F.lit(1))).alias("bookings"),
     )
     unclicked_g = (
         unclicked.groupBy("impression_id", *GRAIN)
@@ -142,11 +156,6 @@ def fct_ad_performance(
         .groupBy(*GRAIN)
         .agg(F.count(F.lit(1)).alias("impressions"), F.sum("spend").alias("spend"))
     )
-    counts = clicked.groupBy(*GRAIN).agg(
-        F.countDistinct("click_id").alias("clicks"),
-        F.countDistinct(F.when(F.col("led_to_booking"), F.col("booking_id"))).alias("bookings"),
-    )
-    parts = [clicked_g, unclicked_g, counts]
     measures = {
         "impressions": "bigint",
         "spend": "decimal(38,4)",
@@ -156,9 +165,9 @@ def fct_ad_performance(
     }
     aligned = [
         p.select(*GRAIN, *[(F.col(m) if m in p.columns else F.lit(None)).cast(t).alias(m) for m, t in measures.items()])
-        for p in parts
+        for p in (clicked_g, unclicked_g)
     ]
-    fact = reduce(lambda a, b: a.unionByName(b), aligned).groupBy(*GRAIN).agg(*[F.sum(m).alias(m) for m in measures])
+    fact = aligned[0].unionByName(aligned[1]).groupBy(*GRAIN).agg(*[F.sum(m).alias(m) for m in measures])
     spend = F.col("spend").cast("decimal(20,4)")
     revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(20,2)")
     clicks_n = F.coalesce(F.col("clicks"), F.lit(0))

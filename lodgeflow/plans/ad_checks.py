@@ -17,6 +17,7 @@ from lodgeflow.operators import attribution, marts, quality
 from lodgeflow.operators.checks import Check, run_checks
 from lodgeflow.plans.ads import AdTables
 from lodgeflow.schemas import PAYMENT_METHODS, ROOM_TYPES
+from lodgeflow.session import checkpoint_root
 
 UTC = dt.timezone.utc
 
@@ -89,10 +90,18 @@ def mart_checks(fct: DataFrame, hotels: DataFrame, partners: DataFrame) -> list[
 
 
 def ad_check_suite(t: AdTables) -> list[Check]:
-    """All 26 checks, with the marts built in memory from the staged tables."""
+    """All 26 checks, with the marts built from the staged tables.
+
+    The marts are aggregates (their size is set by partners, hotels,
+    placements and days), so each is stored once in the checkpoint folder and
+    read by its several checks instead of being rebuilt per check.
+    """
     b, i, c = t.bookings, t.impressions, t.clicks
-    fct = marts.fct_ad_performance(i, c, b)
-    return raw_checks(t) + staging_checks(b, i, c) + mart_checks(fct, marts.dim_hotels(b), marts.dim_partners(i))
+    checkpoint_root(t.spark)
+    fct = marts.fct_ad_performance(i, c, b).checkpoint(eager=True)
+    hotels = marts.dim_hotels(b).checkpoint(eager=True)
+    partners = marts.dim_partners(i).checkpoint(eager=True)
+    return raw_checks(t) + staging_checks(b, i, c) + mart_checks(fct, hotels, partners)
 
 
 def ad_quality_checks(spark: SparkSession, root: str) -> DataFrame:
