@@ -570,3 +570,65 @@ HOTEL_GEO_BOOKINGS = STAGING + """
 SELECT b.booking_id, h.hotel_id, h.city, h.latitude, h.longitude, b.total_price_usd
 FROM stg_bookings b JOIN hotels h ON b.hotel_name = h.hotel_name AND b.country = h.country
 """
+
+
+def _fact_ctes(name: str, report: str, attribution: str) -> str:
+    """CTEs ending in ``name``: the daily fact over impressions ``report``, attributing against ``attribution``."""
+    return f"""
+{name}_ce AS (
+    SELECT c.click_id, c.impression_id, c.booking_id, c.led_to_booking
+    FROM stg_ad_clicks c JOIN {attribution} i ON c.impression_id = i.impression_id
+),
+{name}_joined AS (
+    SELECT ce.click_id, ce.led_to_booking, b.total_price_usd AS booking_revenue
+    FROM {name}_ce ce LEFT JOIN stg_bookings b ON ce.booking_id = b.booking_id
+),
+{name}_funnel AS (
+    SELECT i.*, c.click_id, c.led_to_booking, c.booking_id, j.booking_revenue
+    FROM {report} i
+    LEFT JOIN stg_ad_clicks c ON c.impression_id = i.impression_id
+    LEFT JOIN {name}_joined j ON j.click_id = c.click_id
+),
+{name}_daily AS (
+    SELECT partner_id, partner_name, hotel_name, country, placement,
+           {_utc_date("event_timestamp")} AS report_date,
+           count(DISTINCT impression_id) AS impressions, count(DISTINCT click_id) AS clicks,
+           sum(bid_amount_usd) AS spend,
+           count(DISTINCT CASE WHEN led_to_booking THEN booking_id END) AS bookings,
+           coalesce(sum(CASE WHEN led_to_booking THEN booking_revenue END), 0) AS revenue
+    FROM {name}_funnel GROUP BY ALL
+),
+{name} AS (
+    SELECT {_key("partner_id", "hotel_name", "placement", "report_date")} AS performance_key,
+           partner_id, partner_name, hotel_name, country, placement, report_date, impressions, clicks,
+           {_round_ratio("clicks", "impressions", 4, "DECIMAL(10,4)")} AS ctr,
+           CAST(spend AS DECIMAL(20,4)) AS spend, bookings, CAST(revenue AS DECIMAL(20,2)) AS revenue,
+           CASE WHEN spend > 0
+                THEN {_round_ratio("CAST(revenue * 100 AS HUGEINT) * 100", "CAST(spend * 10000 AS HUGEINT)", 2, "DECIMAL(20,2)")}
+                ELSE CAST(0 AS DECIMAL(20,2)) END AS roas
+    FROM {name}_daily
+)"""
+
+
+_INCREMENTAL = STAGING + """
+, earlier_impressions AS (
+    SELECT * FROM stg_ad_impressions WHERE event_timestamp < TIMESTAMPTZ '2025-11-01 00:00:00+00'
+),""" + _fact_ctes("target", "earlier_impressions", "earlier_impressions") + """,
+bound AS (SELECT CAST(max(report_date) AS TIMESTAMP) AT TIME ZONE 'UTC' AS b FROM target),
+new_impressions AS (
+    SELECT * FROM stg_ad_impressions WHERE event_timestamp > (SELECT b FROM bound)
+),""" + _fact_ctes("fact_update", "new_impressions", "stg_ad_impressions") + """,
+merged AS (
+    SELECT * FROM target WHERE performance_key NOT IN (SELECT performance_key FROM fact_update)
+    UNION ALL
+    SELECT * FROM fact_update
+)
+"""
+
+FCT_AD_PERFORMANCE_INCREMENTAL = _INCREMENTAL + "SELECT * FROM merged"
+
+INCREMENTAL_EQUALS_FULL = _INCREMENTAL + """
+SELECT 'a_minus_b' AS which_diff, * FROM (SELECT * FROM merged EXCEPT SELECT * FROM fct_ad_performance)
+UNION ALL
+SELECT 'b_minus_a' AS which_diff, * FROM (SELECT * FROM fct_ad_performance EXCEPT SELECT * FROM merged)
+"""
