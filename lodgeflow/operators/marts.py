@@ -110,9 +110,11 @@ def fct_ad_performance(
             F.sum(weight * F.col("booking_revenue")).over(w).alias("joined_revenue"),
         )
     else:
-        # Only clicks on reported impressions matter; their attribution still sees every impression.
-        source = _impression_rows(attribution_impressions).select("impression_id", "copies")
+        # Only clicks sharing an id with a click on a reported impression matter, and only the impressions
+        # those clicks name; the semi joins cut the full impression table down before it is collapsed.
         wanted = c.join(clicked.select("click_id").distinct(), "click_id", "left_semi")
+        named = attribution_impressions.join(wanted.select("impression_id").distinct(), "impression_id", "left_semi")
+        source = _impression_rows(named).select("impression_id", "copies")
         ce = wanted.join(source, "impression_id", "inner").join(per_booking, "booking_id", "left")
         per_click = ce.groupBy("click_id").agg(
             F.sum(weight * F.coalesce(F.col("booking_rows"), F.lit(1))).alias("joined_rows"),

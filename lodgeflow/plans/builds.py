@@ -56,7 +56,8 @@ def refresh_fact_table(spark: SparkSession, path: str, t: AdTables) -> DataFrame
     """
     target = spark.read.parquet(path) if sinks.table_exists(spark, path) else None
     update = fct_ad_performance_incremental_update(target, t.impressions, t.clicks, t.bookings)
-    sinks.upsert_partitioned(spark, path, update, "performance_key", "report_date")
+    # The key hashes the report date, so a key never moves between day partitions.
+    sinks.upsert_partitioned(spark, path, update, "performance_key", "report_date", key_determines_partition=True)
     return spark.read.parquet(path).select(*marts.FACT_COLUMNS)
 
 

@@ -64,28 +64,44 @@ def table_exists(spark: SparkSession, path: str, format: str = "parquet") -> boo
 
 
 def upsert_partitioned(
-    spark: SparkSession, path: str, updates: DataFrame, key: str, partition_col: str, format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    key: str,
+    partition_col: str,
+    format: str = "parquet",
+    key_determines_partition: bool = False,
 ) -> None:
     """Merge ``updates`` into the table at ``path`` by ``key``, rewriting only touched partitions.
 
-    Parquet has no MERGE, so the merged rows of the touched partitions are
-    first written to a staging folder under the checkpoint root and then
-    swapped in with a dynamic partition overwrite. A rerun with the same
-    updates rewrites the same partitions with the same rows.
+    Parquet has no MERGE, so the updates are first written to a staging
+    folder under the checkpoint root; the merged rows of the touched
+    partitions are staged there too and then swapped in with a dynamic
+    partition overwrite. Only the touched partitions of the target are read
+    when ``key_determines_partition`` (a key never moves between
+    partitions); otherwise the target's key column is also searched for
+    matches in other partitions. A rerun with the same updates rewrites the
+    same partitions with the same rows.
     """
     if not table_exists(spark, path, format):
         updates.write.format(format).partitionBy(partition_col).mode("overwrite").save(path)
         return
+    staged = scratch_path(spark, "upsert-updates")
+    updates.write.format(format).mode("overwrite").save(staged)
+    updates = spark.read.format(format).load(staged)
     target = spark.read.format(format).load(path)
-    touched = updates.select(partition_col).distinct()
-    keys = updates.select(key).distinct()
-    # Target rows sharing a key with an update may sit in other partitions; those partitions are touched too.
-    touched = touched.unionByName(target.join(keys, key, "left_semi").select(partition_col)).distinct()
-    in_touched = target.join(touched, partition_col, "left_semi")
-    merged = merge_upsert(in_touched, updates, key)
-    staging = scratch_path(spark, "upsert")
-    merged.write.format(format).partitionBy(partition_col).mode("overwrite").save(staging)
-    replace_partitions(spark.read.format(format).load(staging).select(*target.columns), path, partition_col, format)
+    # The partitions of one update: a short list of values, used to prune the target scan.
+    touched = {r[0] for r in updates.select(partition_col).distinct().collect()}
+    if not key_determines_partition:
+        moved = target.join(updates.select(key).distinct(), key, "left_semi").select(partition_col).distinct()
+        touched |= {r[0] for r in moved.collect()}
+    if not touched:
+        return
+    in_touched = target.where(F.col(partition_col).isin(list(touched)))
+    merged = merge_upsert(in_touched, updates.select(*target.columns), key)
+    out = scratch_path(spark, "upsert")
+    merged.write.format(format).partitionBy(partition_col).mode("overwrite").save(out)
+    replace_partitions(spark.read.format(format).load(out).select(*target.columns), path, partition_col, format)
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None, partition_col: str | None = None) -> DataFrame:
