@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators import attribution, marts, staging
 from lodgeflow.operators.ordering import rank_rows
+from lodgeflow.session import scratch_path
+from lodgeflow.sources import sinks
 from lodgeflow.sources.tables import read_raw
 
 
@@ -74,18 +76,26 @@ def impression_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fct_ad_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Daily impressions, clicks, CTR, spend, bookings, revenue and ROAS per partner, hotel, placement and day."""
-    return AdTables(spark, root).fact()
+    """Daily impressions, clicks, CTR, spend, bookings, revenue and ROAS per partner, hotel, placement and day.
+
+    Written as a table partitioned by ``report_date`` under the checkpoint
+    root; returns the stored table.
+    """
+    path = scratch_path(spark, "fct_ad_performance")
+    stored = sinks.materialize(AdTables(spark, root).fact(), "fct_ad_performance", "table", path, "report_date")
+    return stored.select(*marts.FACT_COLUMNS)
 
 
 def dim_hotels(spark: SparkSession, root: str) -> DataFrame:
-    """Hotel dimension from staged bookings."""
-    return marts.dim_hotels(AdTables(spark, root).bookings)
+    """Hotel dimension from staged bookings, written as a table (replacing any previous one)."""
+    path = scratch_path(spark, "dim_hotels")
+    return sinks.materialize(marts.dim_hotels(AdTables(spark, root).bookings), "dim_hotels", "table", path)
 
 
 def dim_partners(spark: SparkSession, root: str) -> DataFrame:
-    """Partner dimension from staged impressions."""
-    return marts.dim_partners(AdTables(spark, root).impressions)
+    """Partner dimension from staged impressions, written as a table (replacing any previous one)."""
+    path = scratch_path(spark, "dim_partners")
+    return sinks.materialize(marts.dim_partners(AdTables(spark, root).impressions), "dim_partners", "table", path)
 
 
 def partner_performance_rollup(spark: SparkSession, root: str) -> DataFrame:
