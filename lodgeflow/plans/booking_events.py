@@ -18,6 +18,7 @@ from lodgeflow.operators import fraud, quality, reshape, validation, warehouse
 from lodgeflow.operators.ordering import rank_rows, top_k
 from lodgeflow.plans.ads import AdTables
 from lodgeflow.sources import sinks
+from lodgeflow.session import scratch_path
 from lodgeflow.sources.tables import read_raw
 
 UTC = dt.timezone.utc
@@ -65,16 +66,36 @@ def dead_letters(spark: SparkSession, root: str, consumer: str, reject_untimed:
 
 
 def dead_letter_events(spark: SparkSession, root: str, consumer: str = FRAUD_CONSUMER) -> DataFrame:
-    """Rejected messages wrapped with their error text and the consumer's name."""
-    return dead_letters(spark, root, consumer)
+    """Rejected messages wrapped with their error text and the consumer's name.
+
+    Appended to a dead-letter table under the checkpoint root; returns the
+    stored rows.
+    """
+    path = scratch_path(spark, "dead_letters")
+    dead_letters(spark, root, consumer).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
-def publish_valid_events(spark: SparkSession, root: str) -> DataFrame:
-    """The accepted messages as JSON text for a downstream topic or folder."""
+def published(spark: SparkSession, root: str) -> DataFrame:
+    """The accepted messages, each with its JSON text re-serialised as ``payload``."""
     v = valid_events(spark, root)
     return v.select("partition_id", "msg_offset", "booking_id", F.to_json(F.try_parse_json("value")).alias("payload"))
 
 
+def publish_valid_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the accepted messages as JSON text, one message per line, into the folder ``out``.
+
+    ``out`` defaults to a new folder under the checkpoint root. Returns the
+    published messages with their positions.
+    """
+    path = out or scratch_path(spark, "published")
+    stored = scratch_path(spark, "published_positions")
+    published(spark, root).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    rows.select(F.col("payload").alias("value")).write.mode("append").text(path)
+    return rows
+
+
 def _deduped(spark: SparkSession, root: str, ttl: dt.timedelta) -> DataFrame:
     cols = [
         "booking_id",

@@ -227,3 +227,15 @@ def test_live_lookup_window(spark, sf001):
                 live[r.booking_id] = r.event_time
     got = {r.booking_id: r.scored_at for r in be.live_risk_lookup(spark, sf001).collect()}
     assert got == live
+
+
+def test_published_payloads_round_trip(spark, root, modelled, tmp_path):
+    import json
+
+    out = str(tmp_path / "published")
+    rows = be.publish_valid_events(spark, root, out).collect()
+    want = {(m["partition_id"], m["msg_offset"]): json.loads(m["value"]) for m, e, _ in modelled if not e}
+    got = {(r.partition_id, r.msg_offset): json.loads(r.payload) for r in rows}
+    assert got == want
+    lines = [json.loads(r.value) for r in spark.read.text(out).collect()]
+    assert sorted(map(json.dumps, lines)) == sorted(json.dumps(v) for v in want.values())
