@@ -238,4 +238,5 @@ def test_published_payloads_round_trip(spark, root, modelled, tmp_path):
     got = {(r.partition_id, r.msg_offset): json.loads(r.payload) for r in rows}
     assert got == want
     lines = [json.loads(r.value) for r in spark.read.text(out).collect()]
-    assert sorted(map(json.dumps, lines)) == sorted(json.dumps(v) for v in want.values())
+    # Field order in the published text is free; compare the objects.
+    assert sorted(json.dumps(v, sort_keys=True) for v in lines) == sorted(json.dumps(v, sort_keys=True) for v in want.values())
