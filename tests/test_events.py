@@ -238,5 +238,8 @@ def test_published_payloads_round_trip(spark, root, modelled, tmp_path):
     got = {(r.partition_id, r.msg_offset): json.loads(r.payload) for r in rows}
     assert got == want
     lines = [json.loads(r.value) for r in spark.read.text(out).collect()]
-    # Field order in the published text is free; compare the objects.
-    assert sorted(json.dumps(v, sort_keys=True) for v in lines) == sorted(json.dumps(v, sort_keys=True) for v in want.values())
+    # Field order and number spelling (697 or 697.0) are free in the published text; compare JSON values.
+    def canon(v):
+        return json.dumps({k: float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else x for k, x in v.items()}, sort_keys=True)
+
+    assert sorted(map(canon, lines)) == sorted(map(canon, want.values()))
