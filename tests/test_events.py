@@ -243,3 +243,29 @@ def test_published_payloads_round_trip(spark, root, modelled, tmp_path):
         return json.dumps({k: float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else x for k, x in v.items()}, sort_keys=True)
 
     assert sorted(map(canon, lines)) == sorted(map(canon, want.values()))
+
+
+def test_today_refresh_never_summarises_late_events(spark, tmp_path):
+    import json
+
+    base = dict(user_id="u", hotel_name="H", room_type="Suite", check_in_date="2025-02-01", check_out_date="2025-02-02",
+                payment_method="paypal", country_of_user="C")
+
+    def msg(bid, ts, price):
+        return json.dumps({**base, "booking_id": bid, "timestamp": ts, "total_price_usd": price})
+
+    # Made-up stream: two bookings of 1 January arrive that day, a third arrives a day late.
+    rows = [
+        (0, 0, dt.datetime(2025, 1, 1, 10), msg("b1", "2025-01-01T09:00:00+00:00", 100.0)),
+        (0, 1, dt.datetime(2025, 1, 1, 11), msg("b2", "2025-01-01T10:30:00+00:00", 50.0)),
+        (0, 2, dt.datetime(2025, 1, 2, 9), msg("b3", "2025-01-01T23:00:00+00:00", 70.0)),
+        (0, 3, dt.datetime(2025, 1, 2, 9, 5), msg("b4", "2025-01-02T08:00:00+00:00", 20.0)),
+    ]
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    _event(spark, rows).write.parquet(str(folder / "booking_events.parquet"))
+    today = {r.stat_date: (r.total_bookings, r.total_revenue) for r in be.warehouse_today_refresh(spark, str(folder)).collect()}
+    assert today == {dt.date(2025, 1, 1): (2, 150.0), dt.date(2025, 1, 2): (1, 20.0)}
+    touched = {r.stat_date: (r.total_bookings, r.total_revenue) for r in be.daily_hotel_stats(spark, str(folder)).collect()}
+    assert touched[dt.date(2025, 1, 1)] == (3, 220.0)
+    assert be.warehouse_total(spark, str(folder)).first().total_bookings == 4
