@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions.keys import surrogate_key
 from lodgeflow.functions.numeric import as_decimal, ratio
-from lodgeflow.operators.attribution import left_join_non_null
 
 GRAIN = ["partner_id", "partner_name", "hotel_name", "country", "placement", "report_date"]
 KEY_COLUMNS = ["partner_id", "hotel_name", "placement", "report_date"]

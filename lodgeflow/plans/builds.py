@@ -74,7 +74,7 @@ def fct_ad_performance_incremental(spark: SparkSession, root: str, cutoff: dt.da
     path = scratch_path(spark, "fct_ad_performance")
     earlier = t.impressions.where(F.col("event_timestamp") < F.lit(cutoff))
     first = marts.fct_ad_performance(earlier, t.clicks, t.bookings)
-    first.write.partitionBy("report_date").mode("overwrite").parquet(path)
+    sinks.by_partition(first, "report_date").write.partitionBy("report_date").mode("overwrite").parquet(path)
     return refresh_fact_table(spark, path, t)
 
 

@@ -44,10 +44,19 @@ def merge_upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(updates.select(*target.columns))
 
 
+def by_partition(df: DataFrame, partition_col: str) -> DataFrame:
+    """Rows grouped for a write partitioned by ``partition_col``: few files per partition.
+
+    A rebalance (not a plain repartition) lets adaptive execution merge small
+    partitions and split a heavy one, so one big day does not become one task.
+    """
+    return df.hint("rebalance", partition_col)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_col: str, format: str = "parquet") -> None:
     """Rewrite the partitions of ``path`` that ``df`` has rows for; other partitions stay."""
     (
-        df.write.format(format)
+        by_partition(df, partition_col).write.format(format)
         .partitionBy(partition_col)
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
@@ -84,7 +93,7 @@ def upsert_partitioned(
     same partitions with the same rows.
     """
     if not table_exists(spark, path, format):
-        updates.write.format(format).partitionBy(partition_col).mode("overwrite").save(path)
+        by_partition(updates, partition_col).write.format(format).partitionBy(partition_col).mode("overwrite").save(path)
         return
     staged = scratch_path(spark, "upsert-updates")
     updates.write.format(format).mode("overwrite").save(staged)
@@ -100,7 +109,7 @@ def upsert_partitioned(
     in_touched = target.where(F.col(partition_col).isin(list(touched)))
     merged = merge_upsert(in_touched, updates.select(*target.columns), key)
     out = scratch_path(spark, "upsert")
-    merged.write.format(format).partitionBy(partition_col).mode("overwrite").save(out)
+    by_partition(merged, partition_col).write.format(format).partitionBy(partition_col).mode("overwrite").save(out)
     replace_partitions(spark.read.format(format).load(out).select(*target.columns), path, partition_col, format)
 
 
@@ -117,7 +126,7 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
         return df
     if kind != "table" or path is None:
         raise ValueError("kind must be 'view', 'ephemeral' or 'table' with a path")
-    writer = df.write.mode("overwrite")
+    writer = (by_partition(df, partition_col) if partition_col else df).write.mode("overwrite")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)

@@ -274,14 +274,13 @@ def warehouse_batch(batch: DataFrame, batch_id: int, out: str, refresh: str = "t
         new = incoming.join(seen, "booking_id", "left_anti")
     else:
         new = incoming
-    new.write.mode("append").partitionBy("stat_date").parquet(path)
+    sinks.by_partition(new, "stat_date").write.mode("append").partitionBy("stat_date").parquet(path)
     batch.unpersist()
     if not days:
         return
     stored = spark.read.parquet(path).where(F.col("stat_date").isin(days))
     for name, fn in warehouse.SUMMARIES.items():
-        summary = fn(stored.drop("stat_date")).repartition("stat_date")
-        sinks.replace_partitions(summary, join_path(out, name), "stat_date")
+        sinks.replace_partitions(fn(stored.drop("stat_date")), join_path(out, name), "stat_date")
 
 
 def read_warehouse_bookings(spark: SparkSession, out: str) -> DataFrame:

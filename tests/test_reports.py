@@ -6,9 +6,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from lodgeflow.functions import keys, numeric, web
 from lodgeflow.operators import reshape
