@@ -262,8 +262,10 @@ def warehouse_batch(batch: DataFrame, batch_id: int, out: str, refresh: str = "t
         join_path(out, "dead_letters", "warehouse-service", f"batch_id={batch_id}")
     )
     path = join_path(out, "bookings")
-    incoming = warehouse.warehouse_bookings(batch.where(F.col("is_valid")), F.lit(now)).withColumn(
-        "stat_date", warehouse.stat_date(F.col("event_timestamp"))
+    incoming = (
+        warehouse.warehouse_bookings(batch.where(F.col("is_valid")), F.lit(now))
+        .withColumn("stat_date", warehouse.stat_date(F.col("event_timestamp")))
+        .persist()
     )
     if refresh == "today":
         days = [today or now.date()]
@@ -275,6 +277,7 @@ def warehouse_batch(batch: DataFrame, batch_id: int, out: str, refresh: str = "t
     else:
         new = incoming
     sinks.by_partition(new, "stat_date").write.mode("append").partitionBy("stat_date").parquet(path)
+    incoming.unpersist()
     batch.unpersist()
     if not days:
         return
