@@ -32,6 +32,8 @@ AROUND = re.compile(r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|adsense|banner|
                     r"comments?|disqus|respond|replies|share|sharing|social|related|recommended|contentinfo|complementary)(?:$|[^a-z])")
 #: A class of tokens belongs to the template if this share of the host's pages has it, and at least so many.
 SHARE, LEAST_PAGES = 0.5, 4
+#: Parts that a host's pages are dealt out in to meet their template.
+PARTS = 64
 
 _PART = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -156,9 +158,8 @@ def main_text(page: str, template: set[str]) -> str:
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every page; NULL or empty html gives an empty text.
 
-    Pages without a url share one host. Template and page meet in a join by
-    host; Spark sends the templates to the pages while they are small, and
-    splits a large host where it has to sort them.
+    Pages without a url share one host. The pages of a host meet copies of its
+    template in many tasks.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,5 +167,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
-    joined = rows.withColumn("host", _host()).join(page_templates(pages), "host", "left")
+    rows = rows.withColumn("host", _host()).withColumn("part", F.pmod(F.hash("page_id", "url"), F.lit(PARTS)))
+    templates = page_templates(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    joined = rows.join(templates, ["host", "part"], "left")
     return joined.select("page_id", "url", "html", "texts").mapInArrow(run, "page_id long, url string, text string, n_chars long")
