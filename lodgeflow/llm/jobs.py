@@ -37,7 +37,7 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash and the smallest id of its near-duplicate group."""
-    return simhash.near_duplicates(table(spark, root, "documents")).drop("key")
+    return simhash.near_duplicates(table(spark, root, "documents")).drop("key", "component")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

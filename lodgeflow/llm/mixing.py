@@ -54,7 +54,7 @@ def draw_shards(quotas: np.ndarray, shard_blocks: int, seed: int) -> np.ndarray:
             want = min(shard_blocks, int(left.sum())) - int(counts.sum())
         rows.append(counts)
         left -= counts
-    return np.array(rows, np.int64).reshape(-1, len(quotas))
+    return np.array(rows, np.int64).reshape(len(rows), len(quotas))
 
 
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:

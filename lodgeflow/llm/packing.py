@@ -21,7 +21,7 @@ from lodgeflow.llm.common import running_total, stored
 
 CAPACITY = 2048
 #: Words whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 class WordIds(dict):

@@ -45,7 +45,13 @@ def statistics(text: Column) -> dict[str, Column]:
 
 
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    return docs.withColumns({f"stat_{k}": v for k, v in statistics(F.col(text)).items()})
+    """Add the statistics as columns ``stat_*``.
+
+    They come out of a generator of one row, which Spark does not merge with
+    what uses them; otherwise every rule would count through the text again.
+    """
+    stats = F.struct(*(v.alias(f"stat_{k}") for k, v in statistics(F.col(text)).items()))
+    return docs.select("*", F.inline(F.array(stats)))
 
 
 @dataclass

@@ -228,27 +228,29 @@ def near_links(prints: DataFrame, distance: int = DISTANCE, bucket: int = BUCKET
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE, bucket: int = BUCKET) -> DataFrame:
-    """(doc_id, key, fingerprint, component_id) for every document.
+    """(doc_id, key, fingerprint, component_id, component) for every document.
 
     Texts whose SimHashes differ in at most ``distance`` bits are linked, and
     ``component_id`` is the smallest doc_id that links reach. Texts without
     words (NULL, empty) share fingerprint 0 and are linked like any others.
-    Rows that share an id keep a row each; a component without any id has a
-    NULL component_id.
+    Rows that share an id keep a row each, so that two components may have the
+    same component_id; ``component`` tells them apart. A component without any
+    id has a NULL component_id.
     """
     rows = stored(fingerprints(docs, shingle), "simhash")
     prints = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("least_id")), "simhash-distinct")
     parts = stored(connected_components(near_links(prints.select("fp"), distance, bucket)), "components")
     named = prints.join(parts.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    ids = named.select("fp", "component").join(least, "component").select("fp", "component_id")
-    return rows.join(ids, "fp").select("doc_id", "key", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    ids = named.select("fp", "component").join(least, "component").select("fp", "component", "component_id")
+    return rows.join(ids, "fp").select("doc_id", "key", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "component")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The documents, of each near-duplicate group only the one with the smallest id; columns stay as they are."""
     found = near_duplicates(docs, **options)
-    kept = found.groupBy("component_id").agg(F.min(F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.struct("doc_id", "key"))).alias("k")).select(F.col("k.doc_id").alias("_id"), F.col("k.key").alias("_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key"))
+    kept = found.groupBy("component").agg(first.alias("k")).select(F.col("k.doc_id").alias("_id"), F.col("k.key").alias("_key"))
     rows = docs.withColumn("_row", row_key("doc_id", "text"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_key"))
     return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_row"]).select(*docs.columns)
