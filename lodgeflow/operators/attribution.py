@@ -39,19 +39,18 @@ def clicks_enriched(clicks: DataFrame, impressions: DataFrame) -> DataFrame:
     )
 
 
-def left_join_non_null(left: DataFrame, right: DataFrame, key: str, right_cols: list[str]) -> DataFrame:
-    """``left`` left-joined to ``right`` on ``key``, with NULL keys kept out of the shuffle.
+def left_join_spread(left: DataFrame, right: DataFrame, key: str, right_cols: list[str]) -> DataFrame:
+    """``left`` left-joined to ``right`` on the text column ``key``, with NULL keys spread over all tasks.
 
-    Rows whose key is NULL can never match, so they skip the join and get
-    NULL right-hand columns. This keeps a mostly-NULL key (an unclicked
-    impression, a click without a booking) from landing in one task.
+    A NULL key can never match. In the join it is replaced by text that
+    varies from row to row and that no key begins with, so a mostly-NULL key
+    (an unclicked impression, a click without a booking) does not land in one
+    task.
     """
-    r = right.select(key, *right_cols)
-    matched = left.where(F.col(key).isNotNull()).join(r, key, "left")
-    nulls = left.where(F.col(key).isNull())
-    for name in right_cols:
-        nulls = nulls.withColumn(name, F.lit(None).cast(r.schema[name].dataType))
-    return matched.select(*left.columns, *right_cols).unionByName(nulls.select(*left.columns, *right_cols))
+    spread = F.concat(F.lit("\0"), F.xxhash64(*left.columns).cast("string"))
+    r = right.where(F.col(key).isNotNull()).select(F.col(key).alias("__right_key"), *right_cols)
+    joined = left.withColumn("__left_key", F.coalesce(key, spread)).join(r, F.col("__left_key") == F.col("__right_key"), "left")
+    return joined.select(*left.columns, *right_cols)
 
 
 def booking_ads_joined(clicks: DataFrame, impressions: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def booking_ads_joined(clicks: DataFrame, impressions: DataFrame, bookings: Data
     """
     ce = clicks_enriched(clicks, impressions)
     b = bookings.select("booking_id", F.col("total_price_usd").alias("booking_revenue"), "room_type", "payment_method")
-    return left_join_non_null(ce, b, "booking_id", ["booking_revenue", "room_type", "payment_method"])
+    return left_join_spread(ce, b, "booking_id", ["booking_revenue", "room_type", "payment_method"])
 
 
 def impression_funnel(impressions: DataFrame, clicks: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def impression_funnel(impressions: DataFrame, clicks: DataFrame, bookings: DataF
     c = clicks.select("impression_id", "click_id", "led_to_booking", "booking_id")
     ic = i.join(c, "impression_id", "left")
     joined = booking_ads_joined(clicks, impressions, bookings).select("click_id", "booking_revenue")
-    return left_join_non_null(ic, joined, "click_id", ["booking_revenue"]).select(
+    return left_join_spread(ic, joined, "click_id", ["booking_revenue"]).select(
         "impression_id",
         "event_timestamp",
         "partner_id",

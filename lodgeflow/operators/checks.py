@@ -84,6 +84,7 @@ def run_checks(checks: list[Check]) -> DataFrame:
         parts.append(v.agg(agg.alias("failures")).select(*_status(ch.name, ch.layer, F.col("failures"), ch)))
     for key, group in by_table.items():
         counts = tables[key].agg(*[F.count_if(ch.condition).alias(f"f{i}") for i, ch in enumerate(group)])
-        for i, ch in enumerate(group):
-            parts.append(counts.select(*_status(ch.name, ch.layer, F.col(f"f{i}"), ch)))
+        # the one row of counts becomes a row for each check, so the table is read once
+        rows = [F.struct(*_status(ch.name, ch.layer, F.col(f"f{i}"), ch)) for i, ch in enumerate(group)]
+        parts.append(counts.select(F.inline(F.array(*rows))))
     return reduce(lambda a, b: a.unionByName(b), parts)

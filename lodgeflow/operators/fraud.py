@@ -7,7 +7,9 @@ replaces the wall clock, so replays give the same answer.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,9 +36,10 @@ def ttl_dedup(
     Per key, events are taken in ``time_col`` then ``tie_break`` order. A
     later event is kept when it is at least ``ttl`` after the last kept one;
     dropped events do not renew the expiry, so this is not a ``lag`` over the
-    previous event. Events at the same instant as a kept one can never be
-    kept, so copies are collapsed map-side first; each key then folds its
-    sorted event times with ``aggregate``.
+    previous event. Copies at one instant are collapsed map-side first. A gap
+    of ``ttl`` or more always leads to a kept event, so keys are cut there and
+    the pieces spread over all tasks, which read them in time order and hold
+    one event at a time.
     """
     tie_break = tie_break if tie_break is not None else ["partition_id", "msg_offset"]
     secs = _seconds(ttl)
@@ -50,23 +53,24 @@ def ttl_dedup(
         .groupBy(key, time_col)
         .agg(F.min(order_struct).alias("__row"))
     )
-    per_key = firsts.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(time_col).alias("t"), F.col("__row").alias("row")))).alias("__events")
-    )
-    init = F.struct(F.lit(None).cast("timestamp").alias("last"), F.array().cast(per_key.schema["__events"].dataType).alias("kept"))
-    gap = _interval(secs)
-    kept = F.aggregate(
-        "__events",
-        init,
-        lambda acc, e: F.when(
-            acc["last"].isNull() | (e["t"] >= acc["last"] + gap),
-            F.struct(e["t"].alias("last"), F.array_append(acc["kept"], e).alias("kept")),
-        ).otherwise(acc),
-    )
-    out = per_key.select(key, F.explode(kept["kept"]).alias("__e"))
-    return out.select(key, F.col("__e.t").alias(time_col), *[F.col(f"__e.row.{c}").alias(c) for c in payload]).select(
-        *df.columns
-    )
+    in_order = Window.partitionBy(key).orderBy(time_col)
+    gap = F.coalesce(F.col(time_col) >= F.lag(time_col).over(in_order) + _interval(secs), F.lit(False))
+    pieces = firsts.withColumn("__gap", gap.cast("long")).withColumn("__piece", F.sum("__gap").over(in_order)).drop("__gap")
+    pieces = pieces.repartition(key, "__piece").sortWithinPartitions(key, "__piece", time_col)
+    rows = pieces.select(F.struct(key, "__piece").alias("__of"), F.unix_micros(time_col).alias("__at"), key, time_col, "__row")
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of, last = None, 0
+        for batch in batches:
+            kept = []
+            for own, at in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                kept.append(own != of or at >= last + secs * 1_000_000)
+                if kept[-1]:
+                    of, last = own, at
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    out = rows.mapInArrow(keep, rows.schema)
+    return out.select(key, time_col, *[F.col(f"__row.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
 def user_velocity(

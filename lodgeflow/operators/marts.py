@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions.keys import surrogate_key
 from lodgeflow.functions.numeric import as_decimal, ratio
+from lodgeflow.operators.attribution import left_join_spread
 
 GRAIN = ["partner_id", "partner_name", "hotel_name", "country", "placement", "report_date"]
 KEY_COLUMNS = ["partner_id", "hotel_name", "placement", "report_date"]
@@ -101,7 +102,7 @@ def fct_ad_performance(
     )
     weight = F.col("copies") * F.col("click_copies")
     if attribution_impressions is None:
-        rows = clicked.join(per_booking, "booking_id", "left")
+        rows = left_join_spread(clicked, per_booking, "booking_id", ["booking_rows", "booking_revenue"])
         w = Window.partitionBy("click_id")
         rows = rows.select(
             "*",
@@ -114,7 +115,7 @@ def fct_ad_performance(
         wanted = c.join(clicked.select("click_id").distinct(), "click_id", "left_semi")
         named = attribution_impressions.join(wanted.select("impression_id").distinct(), "impression_id", "left_semi")
         source = _impression_rows(named).select("impression_id", "copies")
-        ce = wanted.join(source, "impression_id", "inner").join(per_booking, "booking_id", "left")
+        ce = left_join_spread(wanted.join(source, "impression_id", "inner"), per_booking, "booking_id", ["booking_rows", "booking_revenue"])
         per_click = ce.groupBy("click_id").agg(
             F.sum(weight * F.coalesce(F.col("booking_rows"), F.lit(1))).alias("joined_rows"),
             F.sum(weight * F.col("booking_revenue")).alias("joined_revenue"),

@@ -36,9 +36,8 @@ def rank_rows(df: DataFrame, order: list, rank_col: str = "rank_no") -> DataFram
     keys = sort_columns(order)
     named = {item if isinstance(item, str) else item[0] for item in order if not isinstance(item, Column)}
     keys += [F.col(c).asc_nulls_last() for c in df.columns if c not in named]
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
     ordered = (
-        df.repartitionByRange(parts, *keys)
+        df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("__part", F.spark_partition_id())
         # monotonically_increasing_id puts the partition index in the upper 31 bits.

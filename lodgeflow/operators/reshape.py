@@ -142,6 +142,11 @@ def _like_to_glob(pattern: str) -> str:
     return pattern.replace("%", "*").replace("_", "?")
 
 
+def matches_like(name: str, pattern: str) -> bool:
+    """Whether a table name matches a ``LIKE`` pattern, in any case."""
+    return fnmatch.fnmatchcase(name.lower(), _like_to_glob(pattern.lower()))
+
+
 def union_by_pattern(
     spark: SparkSession,
     table_pattern: str,

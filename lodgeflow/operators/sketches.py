@@ -1,31 +1,18 @@
-"""Approximate distinct counts that stay exact for small groups."""
+"""Approximate distinct counts in one pass."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.operators.marts import null_safe_join
 
+def approx_distinct(df: DataFrame, by: list[str], column: str, name: str, log2_registers: int = 14) -> DataFrame:
+    """Distinct non-NULL ``column`` values per ``by`` group, estimated with a HyperLogLog sketch.
 
-def approx_distinct(
-    df: DataFrame, by: list[str], column: str, name: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Distinct non-NULL ``column`` values per ``by`` group, estimated with HyperLogLog++.
-
-    At small cardinalities two values can share a sketch register, which
-    costs a whole unit (8 counted as 7). Groups whose estimate is below
-    ``exact_below`` are therefore counted exactly in a second pass over just
-    those groups; their (group, value) pairs are few by construction, so the
-    exact pass stays small while large groups keep the bounded-memory sketch.
+    The sketch keeps small sets as they are, so small groups come out exact;
+    with 2^14 registers the relative standard error of large ones is below 1%.
     """
-    est = df.groupBy(*by).agg(F.approx_count_distinct(column, rsd).alias("__est"))
-    small = est.where(F.col("__est") < exact_below).select(*by)
-    rows = df.select(*by, column)
-    exact = (
-        null_safe_join(rows, small.withColumn("__small", F.lit(True)), by, "inner")
-        .groupBy(*by)
-        .agg(F.countDistinct(column).alias("__exact"))
-    )
-    out = null_safe_join(est, exact, by, "left")
-    return out.select(*by, F.coalesce("__exact", "__est").cast("bigint").alias(name))
+    # the sketch skips empty strings, so every value gets a letter in front; NULL stays NULL
+    value = F.concat(F.lit("v"), F.col(column).cast("string"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(log2_registers)))
+    return df.groupBy(*by).agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias(name))

@@ -24,7 +24,9 @@ NEGATIVE = "Input should be greater than or equal to 0"
 
 STRING_FIELDS = [f for f in EVENT_FIELDS if f not in ("room_type", "payment_method", "total_price_usd")]
 # An ISO-8601 date or date-time, with an optional offset; anything else is not an instant.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}:?\d{2})?$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+# A number as text: no type letters such as the d in "12.5d", which a cast would accept.
+NUMBER_TEXT = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?|nan)\s*$"
 
 
 def _choices(values: list[str]) -> str:
@@ -39,9 +41,10 @@ def _field(v: Column, name: str) -> Column:
 
 def parse_price(value: Column, kind: Column) -> Column:
     """The price as a double: numbers, numeric strings and booleans convert; anything else is NULL."""
+    text = F.try_variant_get(value, "$", "string")
     return (
         F.when(kind == "BOOLEAN", F.try_variant_get(value, "$", "boolean").cast("int").cast("double"))
-        .when(kind == "STRING", F.try_variant_get(value, "$", "string").try_cast("double"))
+        .when(kind == "STRING", F.when(text.rlike(NUMBER_TEXT), F.trim(text).try_cast("double")))
         .when(
             kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"),
             F.try_variant_get(value, "$", "double"),
@@ -51,7 +54,9 @@ def parse_price(value: Column, kind: Column) -> Column:
 
 def event_time(text: Column) -> Column:
     """The instant of an ISO-8601 time text in UTC (no offset means UTC); NULL when it does not parse."""
-    return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text))
+    whole = F.regexp_replace(text, r"^(.{10}[T ]\d{2}:\d{2})(?=$|[Z+-])", "$1:00")  # seconds may be left out,
+    whole = F.regexp_replace(whole, r"(:\d{2}(?:\.\d+)?[+-]\d{2})(?::?(\d{2}))?$", "$1:$2")  # and an offset's minutes or colon
+    return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(F.regexp_replace(whole, ":$", ":00")))
 
 
 def decode_events(messages: DataFrame, value_col: str = "value") -> DataFrame:
@@ -62,7 +67,10 @@ def decode_events(messages: DataFrame, value_col: str = "value") -> DataFrame:
     (``total_price_usd`` as a double) and ``event_time``, the parsed
     ``timestamp`` (NULL when it is not an ISO-8601 instant).
     """
-    v = F.try_parse_json(F.col(value_col))
+    # The parser stops after the first value. Text behind it breaks at least one of these two wrappers.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"m":'), F.col(value_col), F.lit("}")))
+    v = F.when(named.isNotNull(), F.variant_get(listed, "$[0]", "variant"))
     # Parse once, pick each field once and type it once; the checks below only read these columns.
     df = messages.withColumn("__v", v)
     df = df.select("*", *[_field(F.col("__v"), n).alias(f"__f_{n}") for n in EVENT_FIELDS])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,16 +81,6 @@ SUMMARIES = {
 }
 
 
-def summaries_for_days(bookings: DataFrame, days: DataFrame | list[dt.date]) -> dict[str, DataFrame]:
-    """The three summaries recomputed for the given days only (a DataFrame of ``stat_date`` or a list)."""
-    if isinstance(days, list):
-        d = bookings.sparkSession.createDataFrame([(x,) for x in days], "stat_date date")
-    else:
-        d = days
-    dated = _dated(bookings).join(d.distinct(), "stat_date", "left_semi").drop("stat_date")
-    return {name: fn(dated) for name, fn in SUMMARIES.items()}
-
-
 def warehouse_total(bookings: DataFrame) -> DataFrame:
     """The number of de-duplicated bookings."""
     return bookings.agg(F.count(F.lit(1)).alias("total_bookings"))

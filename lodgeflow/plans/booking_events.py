@@ -65,6 +65,16 @@ def dead_letters(spark: SparkSession, root: str, consumer: str, reject_untimed:
     return sinks.dead_letter(bad.withColumn("error", err), consumer)
 
 
+def _stored(df: DataFrame, name: str, partition_col: str | None = None) -> DataFrame:
+    """Write ``df`` as a new table under the checkpoint root and return the stored rows."""
+    return sinks.materialize(df, name, "table", scratch_path(df.sparkSession, name), partition_col).select(*df.columns)
+
+
+def fraud_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """The fraud consumer's dead letters: rejected messages, and valid ones whose timestamp does not parse."""
+    return _stored(dead_letters(spark, root, FRAUD_CONSUMER, reject_untimed=True), "fraud_dead_letters")
+
+
 def dead_letter_events(spark: SparkSession, root: str, consumer: str = FRAUD_CONSUMER) -> DataFrame:
     """Rejected messages wrapped with their error text and the consumer's name.
 
@@ -77,9 +87,13 @@ def dead_letter_events(spark: SparkSession, root: str, consumer: str = FRAUD_CON
 
 
 def published(spark: SparkSession, root: str) -> DataFrame:
-    """The accepted messages, each with its JSON text re-serialised as ``payload``."""
+    """The accepted messages, each with its own JSON text as ``payload``.
+
+    Line ends, which JSON has only between its parts, become spaces, so that a
+    message is one line.
+    """
     v = valid_events(spark, root)
-    return v.select("partition_id", "msg_offset", "booking_id", F.to_json(F.try_parse_json("value")).alias("payload"))
+    return v.select("partition_id", "msg_offset", "booking_id", F.translate("value", "\r\n", "  ").alias("payload"))
 
 
 def publish_valid_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -142,8 +156,12 @@ def fraud_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fraud_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Risk of each newly seen booking from its price and the user's session velocity."""
-    return fraud_scores(spark, root)
+    """Risk of each newly seen booking from its price and the user's session velocity.
+
+    Stores the scores and the consumer's dead letters.
+    """
+    fraud_dead_letters(spark, root)
+    return _stored(fraud_scores(spark, root), "risk_scores")
 
 
 LOOKUP_AS_OF = dt.datetime(2025, 10, 15, tzinfo=UTC)
@@ -158,13 +176,15 @@ def live_risk_lookup(spark: SparkSession, root: str, as_of: dt.datetime = LOOKUP
 
 
 def running_hotel_totals(spark: SparkSession, root: str) -> DataFrame:
-    """All-time revenue and booking count per hotel over every delivered valid message."""
+    """All-time revenue and booking count per hotel over every delivered valid message; stores the rejected ones."""
+    _stored(dead_letters(spark, root, ANALYTICS_CONSUMER), "analytics_dead_letters")
     return fraud.running_hotel_totals(valid_events(spark, root))
 
 
 def booking_notification_outbox(spark: SparkSession, root: str, ttl: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
-    """One confirmation per booking, redeliveries suppressed for seven days."""
-    return fraud.notification_outbox(timed_events(spark, root), ttl)
+    """One confirmation per booking, redeliveries suppressed for seven days; stores the outbox and the dead letters."""
+    _stored(dead_letters(spark, root, NOTIFICATION_CONSUMER, reject_untimed=True), "notification_dead_letters")
+    return _stored(fraud.notification_outbox(timed_events(spark, root), ttl), "outbox")
 
 
 # Offsets per bucket when checking a partition's sequence, so one partition spreads over many tasks.
@@ -181,27 +201,35 @@ def offset_sequence_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """The warehouse bookings table: one row per booking id, first arrival winning."""
-    return warehouse.warehouse_bookings(valid_events(spark, root))
+    """Load the warehouse: one row per booking id, first arrival winning.
+
+    Stores the bookings, their three daily summaries, partitioned by day, and
+    the rejected messages; returns the stored bookings.
+    """
+    _stored(dead_letters(spark, root, WAREHOUSE_CONSUMER), "warehouse_dead_letters")
+    bookings = _stored(warehouse.warehouse_bookings(valid_events(spark, root)), "warehouse_bookings")
+    for name, summary in warehouse.SUMMARIES.items():
+        _stored(summary(bookings.drop("ingested_at")), name, "stat_date")
+    return bookings
 
 
 def _bookings(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse_ingest(spark, root).drop("ingested_at")
+    return warehouse.warehouse_bookings(valid_events(spark, root)).drop("ingested_at")
 
 
 def daily_hotel_stats(spark: SparkSession, root: str) -> DataFrame:
     """Daily bookings, revenue, average and maximum price per hotel."""
-    return warehouse.daily_hotel_stats(_bookings(spark, root))
+    return _stored(warehouse.daily_hotel_stats(_bookings(spark, root)), "daily_hotel_stats", "stat_date")
 
 
 def payment_method_stats(spark: SparkSession, root: str) -> DataFrame:
     """Daily booking count and revenue per payment method."""
-    return warehouse.payment_method_stats(_bookings(spark, root))
+    return _stored(warehouse.payment_method_stats(_bookings(spark, root)), "payment_method_stats", "stat_date")
 
 
 def country_stats(spark: SparkSession, root: str) -> DataFrame:
     """Daily booking count and revenue per user country."""
-    return warehouse.country_stats(_bookings(spark, root))
+    return _stored(warehouse.country_stats(_bookings(spark, root)), "country_stats", "stat_date")
 
 
 def warehouse_total(spark: SparkSession, root: str) -> DataFrame:
@@ -238,9 +266,9 @@ def booking_union(spark: SparkSession, root: str) -> DataFrame:
     """Batch-staged and stream-warehouse bookings in one table over the superset of their columns."""
     stg = AdTables(spark, root).bookings
     return reshape.union_relations(
-        [("stg_bookings", stg), ("warehouse_bookings", warehouse_ingest(spark, root))],
+        [("stg_bookings", stg), ("warehouse_bookings", _bookings(spark, root))],
         column_override={"total_price_usd": "double"},
-        exclude=["event_timestamp", "check_in_date", "check_out_date", "loaded_at", "ingested_at"],
+        exclude=["event_timestamp", "check_in_date", "check_out_date", "loaded_at"],
         source_column_name="source_relation",
     )
 

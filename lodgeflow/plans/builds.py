@@ -126,51 +126,36 @@ def gated_ad_build(spark: SparkSession, root: str) -> DataFrame:
     return gated_build(spark, AdTables(spark, root), scratch_path(spark, "ad_build"))
 
 
-def raw_bookings_append(spark: SparkSession, root: str) -> DataFrame:
-    """Load the raw booking export into an empty bookings table, first copy of each booking winning.
-
-    The load runs twice against a stored table; the second run appends
-    nothing. Returns the stored table.
-    """
-    raw = AdTables(spark, root).raw("raw_bookings")
-    path = scratch_path(spark, "bookings")
+def append_bookings(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """Append the bookings that the table at ``path`` lacks, the first copy of each winning; returns the stored table."""
     order = [F.col("loaded_at").asc_nulls_first(), "total_price_usd", "event_timestamp"]
-    for _ in range(2):
-        existing = spark.read.parquet(path) if sinks.table_exists(spark, path) else None
-        new = sinks.append_new(raw, existing, "booking_id", order)
-        new.write.mode("append").parquet(path)
+    existing = spark.read.parquet(path) if sinks.table_exists(spark, path) else None
+    sinks.append_new(raw, existing, "booking_id", order).write.mode("append").parquet(path)
     return spark.read.parquet(path).select(*raw.columns)
 
 
-def merge_booking_corrections(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert re-exported bookings (a later ``loaded_at``) into the loaded bookings table.
+def raw_bookings_append(spark: SparkSession, root: str) -> DataFrame:
+    """Load the raw booking export into a new bookings table; loading it again would append nothing."""
+    return append_bookings(spark, AdTables(spark, root).raw("raw_bookings"), scratch_path(spark, "bookings"))
+
+
+def merge_corrections(target: DataFrame, raw: DataFrame, path: str) -> DataFrame:
+    """Write ``target`` with the corrections in ``raw`` to the new folder ``path`` and return it as stored.
 
     Updates are the latest export per booking id that is newer than the
-    stored row, or a booking the table lacks. The merged table is written
-    and a rerun changes nothing. Returns the stored table.
+    target's row, or a booking the target lacks. The target stays as it is, so
+    a failed write loses nothing; whoever reads the table moves on to ``path``.
     """
-    target = raw_bookings_append(spark, root)
-    raw = AdTables(spark, root).raw("raw_bookings")
-    path = scratch_path(spark, "bookings_merged")
-    target.write.mode("overwrite").parquet(path)
-    for _ in range(2):
-        stored = spark.read.parquet(path)
-        latest = sinks.first_per_key(
-            raw.where(F.col("booking_id").isNotNull()),
-            "booking_id",
-            [("loaded_at", "desc"), ("total_price_usd", "desc"), ("event_timestamp", "desc")],
-        )
-        cur = stored.select("booking_id", F.lit(True).alias("__present"), F.col("loaded_at").alias("__stored_at"))
-        updates = (
-            latest.join(cur, "booking_id", "left")
-            .where(F.col("__present").isNull() | (F.col("loaded_at") > F.col("__stored_at")))
-            .drop("__present", "__stored_at")
-        )
-        merged = sinks.merge_upsert(stored, updates, "booking_id")
-        staging_path = scratch_path(spark, "bookings_merge_stage")
-        merged.write.mode("overwrite").parquet(staging_path)
-        spark.read.parquet(staging_path).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*raw.columns)
+    latest = sinks.first_per_key(raw.where(F.col("booking_id").isNotNull()), "booking_id", [("loaded_at", "desc"), ("total_price_usd", "desc"), ("event_timestamp", "desc")])
+    current = target.select("booking_id", F.lit(True).alias("__present"), F.col("loaded_at").alias("__stored_at"))
+    updates = latest.join(current, "booking_id", "left").where(F.col("__present").isNull() | (F.col("loaded_at") > F.col("__stored_at")))
+    sinks.merge_upsert(target, updates.drop("__present", "__stored_at"), "booking_id").write.parquet(path)
+    return target.sparkSession.read.parquet(path).select(*target.columns)
+
+
+def merge_booking_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert re-exported bookings (a later ``loaded_at``) into the loaded bookings table; returns the merged table."""
+    return merge_corrections(raw_bookings_append(spark, root), AdTables(spark, root).raw("raw_bookings"), scratch_path(spark, "bookings_merged"))
 
 
 def deduplicate_raw_bookings(spark: SparkSession, root: str) -> DataFrame:

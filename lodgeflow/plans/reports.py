@@ -14,8 +14,9 @@ from lodgeflow.operators import attribution, reshape
 from lodgeflow.operators.ordering import rank_rows
 from lodgeflow.operators.sketches import approx_distinct
 from lodgeflow.plans.ads import AdTables
-from lodgeflow.schemas import ROOM_TYPES
-from lodgeflow.sources.tables import read_raw
+from lodgeflow.schemas import RAW_TABLES, ROOM_TYPES
+from lodgeflow.session import join_path
+from lodgeflow.sources.tables import list_tables, read_raw
 
 
 def room_type_values(spark: SparkSession, root: str) -> DataFrame:
@@ -31,9 +32,11 @@ def room_type_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 def ad_tables_union(spark: SparkSession, root: str, pattern: str = "ad_%") -> DataFrame:
     """Every ad table whose name matches ``pattern`` in one wide table tagged with its source."""
-    for name in ("ad_clicks", "ad_impressions"):
-        read_raw(spark, name, root).createOrReplaceTempView(name)
-    return reshape.union_by_pattern(spark, pattern, source_column_name="source_relation")
+    names = [n for n in list_tables(spark, root) if reshape.matches_like(n, pattern)]
+    if not names:
+        raise ValueError(f"no table under {root} matches {pattern!r}")
+    tables = [(n, read_raw(spark, n, root) if n in RAW_TABLES else spark.read.parquet(join_path(root, f"{n}.parquet"))) for n in names]
+    return reshape.union_relations(tables, source_column_name="source_relation")
 
 
 def fact_metrics_unpivot(spark: SparkSession, root: str) -> DataFrame:
@@ -196,18 +199,14 @@ def hotel_geo_bookings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Relative standard deviation asked of the distinct-count sketches.
-APPROX_RSD = 0.01
-
-
 def approx_unique_guests_by_hotel(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct guests per hotel and month (HyperLogLog++, exact for small groups)."""
+    """Approximate distinct guests per hotel and month (HyperLogLog)."""
     b = AdTables(spark, root).bookings.withColumn("month", F.trunc(F.to_date("event_timestamp"), "month"))
-    return approx_distinct(b, ["hotel_name", "month"], "user_id", "approx_guests", APPROX_RSD)
+    return approx_distinct(b, ["hotel_name", "month"], "user_id", "approx_guests")
 
 
 def approx_partner_daily_reach(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct clicking users per partner and click day (HyperLogLog++, exact for small groups)."""
+    """Approximate distinct clicking users per partner and click day (HyperLogLog)."""
     t = AdTables(spark, root)
     ce = attribution.clicks_enriched(t.clicks, t.impressions).withColumn("click_date", F.to_date("click_timestamp"))
-    return approx_distinct(ce, ["partner_id", "click_date"], "user_id", "approx_users", APPROX_RSD)
+    return approx_distinct(ce, ["partner_id", "click_date"], "user_id", "approx_users")

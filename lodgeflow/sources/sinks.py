@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,11 +66,14 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, format: str
 
 
 def table_exists(spark: SparkSession, path: str, format: str = "parquet") -> bool:
+    """Whether ``path`` holds a table. Only a missing or empty folder means no; any other error is raised."""
     try:
         spark.read.format(format).load(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def upsert_partitioned(

@@ -21,7 +21,8 @@ def read_raw(
     ``location`` is a folder of tables (``<location>/<table>.parquet``) or the
     table path itself. Parquet, CSV and JSON take the schema directly; JDBC
     reads ``table`` from the database named in ``options`` and casts to the
-    schema. A missing ``loaded_at`` column is filled with the load time.
+    schema. A missing ``loaded_at`` column is filled with the load time; any
+    other missing column is an error.
     """
     use_utc(spark)
     schema = RAW_TABLES[table]
@@ -43,10 +44,13 @@ def read_raw(
         elif field.name == "loaded_at":
             cols.append(F.current_timestamp().alias("loaded_at"))
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            raise ValueError(f"table {table} at {location} has no column {field.name}")
     return df.select(cols)
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    """``read_raw`` for several tables of one folder."""
-    return [read_raw(spark, name, root) for name in names]
+def list_tables(spark: SparkSession, root: str) -> list[str]:
+    """Names of the Parquet tables in a folder, in order; works on any storage that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    names = [f.getPath().getName() for f in found]
+    return sorted(n.removesuffix(".parquet") for n in names if n.endswith(".parquet"))

@@ -58,7 +58,7 @@ def read_booking_stream(
 def publish_events(decoded: DataFrame, path: str, checkpoint: str, format: str = "json", options: dict | None = None) -> StreamingQuery:
     """Publish only the valid messages, as JSON text in ``value`` (to Kafka or a folder)."""
     out = decoded.where(F.col("is_valid")).select(
-        F.col("booking_id").alias("key"), F.to_json(F.try_parse_json("value")).alias("value")
+        F.col("booking_id").alias("key"), F.translate("value", "\r\n", "  ").alias("value")
     )
     w = out.writeStream.format(format).options(**(options or {})).option("checkpointLocation", checkpoint)
     return w.start() if format == "kafka" else w.start(path)
