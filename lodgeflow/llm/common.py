@@ -20,7 +20,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     computing ``df`` again.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
