@@ -73,7 +73,7 @@ def fct_ad_performance(
     The result equals aggregating the full impression funnel (impressions
     left-joined to clicks, then to the click-to-booking attribution on
     ``click_id``), fan-out included: a bid counts once per funnel row and a
-    booking's revenue once per funnel row whose click led to a booking.
+    booking's revenue once per funnel row.
     Instead of building the funnel, the job counts how many funnel rows each
     impression yields:
 
@@ -131,7 +131,7 @@ def fct_ad_performance(
         *columns[:-1],
         led_booking.alias("led_booking"),
         (F.col("click_copies") * F.col("joined_rows")).alias("rows_part"),
-        F.when(F.col("led_to_booking"), F.col("click_copies") * F.col("joined_revenue")).alias("revenue_part"),
+        (F.col("click_copies") * F.col("joined_revenue")).alias("revenue_part"),
     ).groupingSets([row_set, click_set, booking_set], *columns).agg(
         F.grouping_id().alias("gid"),
         F.sum("rows_part").alias("funnel_rows"),
@@ -198,7 +198,7 @@ def fct_ad_performance_from_funnel(funnel: DataFrame) -> DataFrame:
         F.countDistinct("click_id").alias("clicks"),
         F.sum("bid_amount_usd").alias("spend"),
         F.countDistinct(F.when(F.col("led_to_booking"), F.col("booking_id"))).alias("bookings"),
-        F.coalesce(F.sum(F.when(F.col("led_to_booking"), F.col("booking_revenue"))), F.lit(0)).alias("revenue"),
+        F.coalesce(F.sum("booking_revenue"), F.lit(0)).alias("revenue"),
     )
     spend = F.col("spend").cast("decimal(20,4)")
     revenue = F.col("revenue").cast("decimal(20,2)")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodgeflow.operators.ordering import rank_rows
 from lodgeflow.sources.sinks import first_per_key
 
 
@@ -75,25 +76,37 @@ def pivot(
 
 
 def column_values(
-    df: DataFrame,
+    df: DataFrame | None,
     column: str,
     order_by: str = "count(*) desc",
     max_records: int | None = None,
     where=None,
+    default: list | None = None,
 ) -> DataFrame:
-    """Distinct values of ``column`` (NULL included) with their row counts, most frequent first.
+    """Distinct values of ``column`` (NULL included), numbered in order: ``rank_no, value, n_records``.
 
-    Returned as a DataFrame ``value, n_records``; ties are broken by value
-    ascending with NULL last. ``max_records`` keeps only the first values.
+    ``order_by`` is an aggregate over each value's rows, such as
+    ``sum(price) desc``; ties are broken by value ascending with NULL last.
+    ``max_records`` keeps only the first values. Where the table is missing
+    (``df`` is None) or has no values, the ``default`` list is returned in its
+    own order, with NULL counts.
     """
+    if df is None:
+        return _default_values(default or [])
     src = df.where(F.expr(where) if isinstance(where, str) else where) if where is not None else df
-    g = src.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n_records"))
-    if order_by == "count(*) desc":
-        keys = [F.col("n_records").desc(), F.col("value").asc_nulls_last()]
-    else:
-        keys = [F.col("value").asc_nulls_last()]
-    out = g.orderBy(*keys)
-    return out.limit(max_records) if max_records else out
+    measure, _, direction = order_by.strip().rpartition(" ")
+    if direction.lower() not in ("asc", "desc"):
+        measure, direction = order_by, "asc"
+    g = src.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n_records"), F.expr(measure).alias("__order"))
+    ranked = rank_rows(g, [("__order", direction.lower()), "value"]).drop("__order")
+    if default and ranked.isEmpty():
+        return _default_values(default)
+    return ranked.where(F.col("rank_no") <= max_records) if max_records else ranked
+
+
+def _default_values(values: list) -> DataFrame:
+    rows = [(i, v, None) for i, v in enumerate(values, 1)]
+    return SparkSession.active().createDataFrame(rows, "rank_no long, value string, n_records long")
 
 
 def union_relations(

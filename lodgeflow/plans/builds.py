@@ -22,19 +22,22 @@ def fct_ad_performance_incremental_update(
     impressions: DataFrame,
     clicks: DataFrame,
     bookings: DataFrame,
-    lookback: bool = False,
+    lookback: int | None = None,
 ) -> DataFrame:
     """The fact rows to merge into ``target``; the full fact when there is no target.
 
     Only impressions strictly after midnight of the target's latest
-    ``report_date`` are aggregated (``lookback=True`` includes midnight), while
-    attribution still sees every impression. Late rows for earlier days are
-    not picked up.
+    ``report_date`` are aggregated, while attribution still sees every
+    impression; late rows for earlier days are not picked up. With
+    ``lookback``, whole days are computed again, from that many days before
+    the latest one on.
     """
     if target is None:
         return marts.fct_ad_performance(impressions, clicks, bookings)
     latest = staging.latest_day(target, "report_date")
-    new = staging.incremental_filter(impressions, "event_timestamp", latest, inclusive=lookback)
+    if lookback is not None and latest is not None:
+        latest -= dt.timedelta(days=lookback)
+    new = staging.incremental_filter(impressions, "event_timestamp", latest, inclusive=lookback is not None)
     return marts.fct_ad_performance(new, clicks, bookings, attribution_impressions=impressions)
 
 
@@ -48,14 +51,15 @@ def fct_ad_performance_incremental_merge(
     return sinks.merge_upsert(target, update, "performance_key")
 
 
-def refresh_fact_table(spark: SparkSession, path: str, t: AdTables) -> DataFrame:
+def refresh_fact_table(spark: SparkSession, path: str, t: AdTables, lookback: int | None = None) -> DataFrame:
     """Refresh the fact table stored at ``path`` (partitioned by ``report_date``).
 
     Builds it in full when absent; otherwise merges the incremental update,
-    rewriting only the touched days. Returns the stored table.
+    rewriting only the touched days; ``lookback`` days before the latest one
+    are computed again. Returns the stored table.
     """
     target = spark.read.parquet(path) if sinks.table_exists(spark, path) else None
-    update = fct_ad_performance_incremental_update(target, t.impressions, t.clicks, t.bookings)
+    update = fct_ad_performance_incremental_update(target, t.impressions, t.clicks, t.bookings, lookback)
     # The key hashes the report date, so a key never moves between day partitions.
     sinks.upsert_partitioned(spark, path, update, "performance_key", "report_date", key_determines_partition=True)
     return spark.read.parquet(path).select(*marts.FACT_COLUMNS)
@@ -78,6 +82,26 @@ def fct_ad_performance_incremental(spark: SparkSession, root: str, cutoff: dt.da
     return refresh_fact_table(spark, path, t)
 
 
+LOOKBACK_DAYS = 7
+
+
+def incremental_late_clicks(
+    spark: SparkSession, root: str, cutoff: dt.datetime = INCREMENTAL_CUTOFF, lookback: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The fact as built from what was loaded before ``cutoff``, refreshed with the rows that came late.
+
+    The refresh computes the last ``lookback`` days of the earlier fact again,
+    so impressions, clicks and bookings that were loaded after their day count
+    there; days before keep their rows. A row without a load time was loaded
+    when it happened. Returns the stored table.
+    """
+    t = AdTables(spark, root)
+    path = scratch_path(spark, "fct_ad_performance")
+    known = [df.where(F.coalesce("loaded_at", "event_timestamp") < F.lit(cutoff)) for df in (t.impressions, t.clicks, t.bookings)]
+    sinks.by_partition(marts.fct_ad_performance(*known), "report_date").write.partitionBy("report_date").parquet(path)
+    return refresh_fact_table(spark, path, t, lookback)
+
+
 def incremental_equals_full(spark: SparkSession, root: str) -> DataFrame:
     """Rows that differ between the incrementally refreshed fact and a full rebuild."""
     a = fct_ad_performance_incremental(spark, root)

@@ -78,7 +78,7 @@ daily_performance AS (
            count(DISTINCT click_id) AS clicks,
            sum(bid_amount_usd) AS spend,
            count(DISTINCT CASE WHEN led_to_booking THEN booking_id END) AS bookings,
-           coalesce(sum(CASE WHEN led_to_booking THEN booking_revenue END), 0) AS revenue
+           coalesce(sum(booking_revenue), 0) AS revenue
     FROM impression_funnel
     GROUP BY ALL
 ),
@@ -595,7 +595,7 @@ def _fact_ctes(name: str, report: str, attribution: str) -> str:
            count(DISTINCT impression_id) AS impressions, count(DISTINCT click_id) AS clicks,
            sum(bid_amount_usd) AS spend,
            count(DISTINCT CASE WHEN led_to_booking THEN booking_id END) AS bookings,
-           coalesce(sum(CASE WHEN led_to_booking THEN booking_revenue END), 0) AS revenue
+           coalesce(sum(booking_revenue), 0) AS revenue
     FROM {name}_funnel GROUP BY ALL
 ),
 {name} AS (
@@ -632,3 +632,34 @@ SELECT 'a_minus_b' AS which_diff, * FROM (SELECT * FROM merged EXCEPT SELECT * F
 UNION ALL
 SELECT 'b_minus_a' AS which_diff, * FROM (SELECT * FROM fct_ad_performance EXCEPT SELECT * FROM merged)
 """
+
+_LOADED = "coalesce(loaded_at, event_timestamp) < TIMESTAMPTZ '2025-11-01 00:00:00+00'"
+
+INCREMENTAL_LATE_CLICKS = f"""
+WITH target AS (
+    WITH raw_bookings AS (SELECT * FROM main.raw_bookings WHERE {_LOADED}),
+    ad_impressions AS (SELECT * FROM main.ad_impressions WHERE {_LOADED}),
+    ad_clicks AS (SELECT * FROM main.ad_clicks WHERE {_LOADED}),
+    {STAGING.strip().removeprefix("WITH ")}
+    SELECT * FROM fct_ad_performance
+),
+everything AS ({STAGING} SELECT * FROM fct_ad_performance),
+updates AS (SELECT * FROM everything WHERE report_date >= (SELECT max(report_date) - 7 FROM target))
+SELECT * FROM target WHERE performance_key NOT IN (SELECT performance_key FROM updates)
+UNION ALL
+SELECT * FROM updates
+"""
+
+REPORT_FILTER_VALUES = STAGING + """
+SELECT 'country' AS filter_name, row_number() OVER (ORDER BY sum(total_price_usd) DESC, country NULLS LAST) AS rank_no,
+       country AS value, false AS is_default
+FROM stg_bookings GROUP BY country
+UNION ALL
+SELECT 'placement', row_number() OVER (ORDER BY sum(bid_amount_usd) DESC, placement NULLS LAST), placement, false
+FROM stg_ad_impressions GROUP BY placement
+UNION ALL
+SELECT 'partner', row_number() OVER (ORDER BY partner_name NULLS LAST), partner_name, false
+FROM stg_ad_impressions WHERE event_timestamp >= TIMESTAMPTZ '2025-11-01 00:00:00+00' GROUP BY partner_name
+UNION ALL
+VALUES ('channel', 1, 'paid', true), ('channel', 2, 'organic', true)
+"""

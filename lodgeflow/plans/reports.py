@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from lodgeflow.functions.keys import surrogate_key
 from lodgeflow.functions.numeric import KM_PER_MILE, EARTH_RADIUS_MI, haversine_distance, width_bucket
 from lodgeflow.functions.web import url_host, url_parameter, url_path
 from lodgeflow.operators import attribution, reshape
-from lodgeflow.operators.ordering import rank_rows
 from lodgeflow.operators.sketches import approx_distinct
 from lodgeflow.plans.ads import AdTables
 from lodgeflow.schemas import RAW_TABLES, ROOM_TYPES
@@ -21,8 +21,32 @@ from lodgeflow.sources.tables import list_tables, read_raw
 
 def room_type_values(spark: SparkSession, root: str) -> DataFrame:
     """Distinct staged room types, NULL included, most frequent first."""
-    vals = reshape.column_values(AdTables(spark, root).bookings, "room_type")
-    return rank_rows(vals, [("n_records", "desc"), "value"])
+    return reshape.column_values(AdTables(spark, root).bookings, "room_type")
+
+
+FILTER_SINCE = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
+DEFAULT_CHANNELS = ["paid", "organic"]
+
+
+def report_filter_values(spark: SparkSession, root: str, since: dt.datetime = FILTER_SINCE) -> DataFrame:
+    """The values that the ad reports can be filtered by, each list in its own order.
+
+    Countries come by booking revenue, placements by ad spend, partners with
+    impressions from ``since`` on by name, and channels by frequency. A list
+    without a table or values has its defaults.
+    """
+    tables, t = list_tables(spark, root), AdTables(spark, root)
+    bookings = t.bookings if "raw_bookings" in tables else None
+    impressions = t.impressions if "ad_impressions" in tables else None
+    channels = spark.read.parquet(join_path(root, "partner_channels.parquet")) if "partner_channels" in tables else None
+    lists = {
+        "country": reshape.column_values(bookings, "country", "sum(total_price_usd) desc"),
+        "placement": reshape.column_values(impressions, "placement", "sum(bid_amount_usd) desc"),
+        "partner": reshape.column_values(impressions, "partner_name", "min(partner_name)", where=F.col("event_timestamp") >= F.lit(since)),
+        "channel": reshape.column_values(channels, "channel", default=DEFAULT_CHANNELS),
+    }
+    parts = [v.select(F.lit(k).alias("filter_name"), "rank_no", "value", F.col("n_records").isNull().alias("is_default")) for k, v in lists.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def room_type_pivot(spark: SparkSession, root: str) -> DataFrame:

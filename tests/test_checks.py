@@ -37,6 +37,7 @@ CASES = [
     ("ad_checks_with_thresholds", ad_checks.ad_checks_with_thresholds, reference_sql.AD_CHECKS_WITH_THRESHOLDS),
     ("gated_ad_build", builds.gated_ad_build, reference_sql.GATED_AD_BUILD),
     ("fct_ad_performance_incremental", builds.fct_ad_performance_incremental, reference_sql.FCT_AD_PERFORMANCE_INCREMENTAL),
+    ("incremental_late_clicks", builds.incremental_late_clicks, reference_sql.INCREMENTAL_LATE_CLICKS),
     ("incremental_equals_full", builds.incremental_equals_full, reference_sql.INCREMENTAL_EQUALS_FULL),
 ]
 

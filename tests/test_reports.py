@@ -15,6 +15,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
     ("room_type_values", reports.room_type_values, reference_sql.ROOM_TYPE_VALUES),
+    ("report_filter_values", reports.report_filter_values, reference_sql.REPORT_FILTER_VALUES),
     ("room_type_pivot", reports.room_type_pivot, reference_sql.ROOM_TYPE_PIVOT),
     ("ad_tables_union", reports.ad_tables_union, reference_sql.AD_TABLES_UNION),
     ("fact_metrics_unpivot", reports.fact_metrics_unpivot, reference_sql.FACT_METRICS_UNPIVOT),
@@ -118,6 +119,9 @@ def test_reshaping_operators(spark):
     vals = spark.createDataFrame([(v,) for v in "abcdefgggggg"], "field string")
     cv = reshape.column_values(vals, "field").collect()
     assert cv[0].value == "g" and cv[0].n_records == 6 and len(cv) == 7
+    assert [r.value for r in reshape.column_values(vals, "field", "min(field) desc", max_records=2).orderBy("rank_no").collect()] == ["g", "f"]
+    assert [r.value for r in reshape.column_values(vals.limit(0), "field", default=["y", "x"]).collect()] == ["y", "x"]
+    assert [(r.value, r.n_records) for r in reshape.column_values(None, "field", default=["y"]).collect()] == [("y", None)]
     dd = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "c", 1)], "user_id int, event string, version int")
     got = sorted((r.user_id, r.event) for r in reshape.deduplicate(dd, "user_id", [("version", "desc")]).collect())
     assert got == [(1, "b"), (2, "c")]
