@@ -39,8 +39,8 @@ def statistics(text: Column) -> dict[str, Column]:
         "digits": count(r"\p{N}") / per_char,
         "stops": count(r"[.,]") / per_word,
         "symbols": count(r"[^\p{L}\p{N}\s.,]") / per_char,
-        "again": count(r"(?<!\S)(\S+)\s(?=\1(?!\S))") / per_word,  # words that come twice in a row
-        "short_words": count(r"(?<!\S)\p{L}{1,3}(?!\S)") / per_word,
+        "again": count(r"(?<!\S)(\S++)\s(?=\1(?!\S))") / per_word,  # words that come twice in a row
+        "short_words": count(r"(?<!\S)\p{L}{1,3}+(?!\S)") / per_word,
     }
 
 
@@ -114,11 +114,16 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def fit_quality(stats: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> RuleModel:
-    """Learn ``labels.quality`` from a stored table of doc_id and statistics; rows that are held out are not read."""
+def fit_quality(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> RuleModel:
+    """Learn ``labels.quality`` from at most ``train_rows`` labelled documents; rows that are held out are not read.
+
+    The rows are chosen by id before any text is read, so the work of fitting
+    stays the same however many documents there are.
+    """
     known = labels.where("quality in (0, 1)").where(~held_out()).select("doc_id", F.col("quality").cast("double").alias("quality"))
-    train = stats.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
-    return fit_rules(stored(train.drop("doc_id"), "quality-train"), "quality")
+    known = known.join(docs.select("doc_id"), "doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(train_rows)
+    train = docs.select("doc_id", "text").join(stored(known, "quality-labels"), "doc_id")
+    return fit_rules(stored(with_statistics(train).drop("doc_id", "text"), "quality-train"), "quality")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -126,15 +131,12 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Only statistics of the text enter a score. NULL texts score as empty ones.
     """
-    stats = stored(with_statistics(docs.select("doc_id", "text")).drop("text"), "quality-statistics")
-    model = fit_quality(stats, labels)
-    scored = stats.select("doc_id", held_out().alias("held_out"), model.score().alias("score"))
+    score = fit_quality(docs, labels).score()
+    scored = with_statistics(docs.select("doc_id", "text")).select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents that score ``least`` or more, with their columns as they are."""
-    text = docs.select("doc_id", "text")
-    labelled = text.join(labels.where("quality is not null").select("doc_id").distinct(), "doc_id", "left_semi")
-    model = fit_quality(stored(with_statistics(labelled).drop("text"), "quality-statistics"), labels)
-    return with_statistics(docs).where(model.score() >= least).select(*docs.columns)
+    rows = with_statistics(docs.select("text", F.struct("*").alias("document")))
+    return rows.where(fit_quality(docs, labels).score() >= least).select("document.*")

@@ -168,7 +168,9 @@ def test_quality(spark, docs, empty):
     got = quality.score_quality(frame, labels).collect()
     assert len(got) == 300 and 60 < sum(r.held_out for r in got) < 140
     assert all(0 <= r.score <= 1 and r.predicted == r.doc_id % 2 == (r.score >= 0.5) for r in got)
-    assert {r.doc_id for r in quality.keep_good_documents(frame, labels).collect()} == set(range(1, 300, 2))
+    clashing = frame.withColumn("stat_words", F.lit("x")).withColumn("document", F.lit(None).cast("string"))
+    kept = quality.keep_good_documents(clashing, labels)
+    assert kept.columns == clashing.columns and {r.doc_id for r in kept.collect()} == set(range(1, 300, 2))
     assert quality.score_quality(docs, labels.limit(0)).where("score = 0.5").count() == docs.count()
     assert quality.score_quality(empty, labels).count() == 0
 
