@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,18 +28,20 @@ LENGTH, GRAM = 50, 16
 SIDE = LENGTH - GRAM
 #: Bytes of text for each bucket, and that a task scans at a time.
 BUCKET_BYTES, SCAN = 32 << 20, 1 << 20
+#: Bytes of text that a task holds anchors of before it passes them on.
+PIECE = 8 << 20
 NO_ID = 2**63 - 1
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
-def _scans(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _scans(texts: list[bytes]) -> Iterator[list[tuple[int, int, bytes]]]:
     """(index, begin in the text, bytes) of texts by about SCAN bytes; a longer text comes in overlapping parts."""
     parts: list[tuple[int, int, bytes]] = []
     size = 0
     for i, text in enumerate(texts):
-        for at in range(0, max(1, len(text) - LENGTH + 1), 8 * SCAN):
-            part = text[at: at + 8 * SCAN + LENGTH - 1]
+        for at in range(0, max(1, len(text) - LENGTH + 1), SCAN):
+            part = text[at: at + SCAN + LENGTH - 1]
             if len(part) >= LENGTH:
                 parts.append((i, at, part))
                 size += len(part)
@@ -76,28 +80,35 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
 
 
-def _bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
-    return [t.encode("utf-8", "replace") for t in batch.column(column).to_pylist()]
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about PIECE bytes of text and less than 65536 rows."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("text")).to_numpy().astype(np.int64)
+        part = (np.cumsum(sizes) - sizes) // PIECE + np.arange(len(sizes)) // 65_535 * (1 << 32)
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)] if len(sizes) else []
+        for begin, end in pairwise(cuts):
+            yield batch.slice(begin, end - begin)
+
+
+def _bytes(batch: pa.RecordBatch) -> list[bytes]:
+    return batch.column("text").cast(pa.binary()).to_pylist()
 
 
 def _shared_anchors(rows: DataFrame, buckets: int) -> DataFrame:
     """(id, grams): for each document the hashes of its anchors that another document has too."""
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             ids = batch.column("id").to_numpy()
-            for first in range(0, len(ids), 1 << 16):
-                part = batch.slice(first, 1 << 16)
-                own, _, gram = anchors(_bytes(part))
-                order = np.lexsort((own, gram))
-                own, gram = own[order].astype(np.uint16), gram[order]
-                new = np.append(True, (gram[1:] != gram[:-1]) | (own[1:] != own[:-1]))[: len(gram)]
-                own, gram = own[new], gram[new]
-                bucket = ((gram >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-                cut = np.searchsorted(bucket, np.arange(buckets + 1))
-                for b in range(buckets):
-                    if cut[b] < cut[b + 1]:
-                        used, own_b = np.unique(own[cut[b]: cut[b + 1]], return_inverse=True)
-                        yield pa.RecordBatch.from_pydict({"bucket": pa.array([b], pa.int32()), "ids": [ids[first + used.astype(np.int64)].tobytes()], "own": [own_b.astype(np.uint16).tobytes()], "grams": [gram[cut[b]: cut[b + 1]].tobytes()]})
+            own, _, gram = anchors(_bytes(batch))
+            order = np.lexsort((own, gram))
+            own, gram = own[order].astype(np.uint16), gram[order]
+            new = np.append(True, (gram[1:] != gram[:-1]) | (own[1:] != own[:-1]))[: len(gram)]
+            own, gram = own[new], gram[new]
+            bucket = ((gram >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+            held, first = np.unique(bucket, return_index=True)
+            for b, begin, end in zip(held, first, np.append(first[1:], len(bucket)), strict=True):
+                used, own_b = np.unique(own[begin:end], return_inverse=True)
+                yield pa.RecordBatch.from_pydict({"bucket": pa.array([b], pa.int32()), "ids": [ids[used].tobytes()], "own": [own_b.astype(np.uint16).tobytes()], "grams": [gram[begin:end].tobytes()]})
 
     def shared(table: pa.Table) -> pa.Table:
         ids = [np.frombuffer(x, np.int64)[np.frombuffer(o, np.uint16)] for x, o in zip(table.column("ids").to_pylist(), table.column("own").to_pylist(), strict=True)]
@@ -183,7 +194,7 @@ def covered(rows: np.ndarray, left: np.ndarray, right: np.ndarray, ids: np.ndarr
 def _repeats(rows: DataFrame, splitters: np.ndarray) -> DataFrame:
     """(id, spans): for each document pairs (key, begin and end of removed strings). ``rows`` have the shared anchors in ``grams``."""
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             texts = _bytes(batch)
             own, place, gram = anchors(texts)
             wanted = [np.frombuffer(b"".join(g), np.uint64) for g in batch.column("grams").to_pylist()]
@@ -255,7 +266,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     joined = placed.join(_repeats(shared, splitters), "id", "left").select("doc_id", "key", "text", "spans")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             out: list[tuple] = []
             for key, text, spans in zip(batch.column("key").to_pylist(), _bytes(batch), batch.column("spans").to_pylist(), strict=True):
                 own = b"".join(s["spans"] for s in spans or () if s["key"] == key)

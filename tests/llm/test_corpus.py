@@ -255,6 +255,13 @@ def test_repeated_strings(rows, docs, empty):
     assert substring_dedup.remove_repeated_strings(empty).count() == 0
 
 
+def test_anchors_of_long_texts_do_not_depend_on_the_parts_they_are_scanned_in(monkeypatch):
+    text = np.random.default_rng(4).integers(97, 100, 200_000).astype(np.uint8).tobytes()
+    whole = set(zip(*(x.tolist() for x in substring_dedup.anchors([b"short", text])), strict=True))
+    monkeypatch.setattr(substring_dedup, "SCAN", 7_001)
+    assert set(zip(*(x.tolist() for x in substring_dedup.anchors([b"short", text])), strict=True)) == whole
+
+
 def test_multikey_order():
     rng = np.random.default_rng(1)
     data = rng.integers(0, 2, (500, 21), np.uint8)
