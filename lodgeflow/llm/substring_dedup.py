@@ -27,9 +27,9 @@ from lodgeflow.llm.common import row_key
 LENGTH, GRAM = 50, 16
 SIDE = LENGTH - GRAM
 #: Bytes of text for each bucket, and that a task scans at a time.
-BUCKET_BYTES, SCAN = 32 << 20, 1 << 20
+BUCKET_BYTES, SCAN = 16 << 20, 1 << 18
 #: Bytes of text that a task holds anchors of before it passes them on.
-PIECE = 8 << 20
+PIECE = 4 << 20
 NO_ID = 2**63 - 1
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
