@@ -76,7 +76,9 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         at = at[np.append(True, at[1:] != at[:-1])]
         own = np.searchsorted(begins, at, side="right") - 1
         index, start = np.array([(i, s) for i, s, _ in parts]).T
-        found.append((index[own], at - begins[own] + start[own], h[at]))
+        least_hash = h[at]
+        # the least hashes begin with low bits; with the halves swapped they spread evenly over buckets
+        found.append((index[own], at - begins[own] + start[own], least_hash << np.uint64(32) | least_hash >> np.uint64(32)))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
 
 
@@ -121,7 +123,7 @@ def _shared_anchors(rows: DataFrame, buckets: int) -> DataFrame:
         order = np.argsort(ids, kind="stable")
         ids, grams = ids[order], grams[order]
         first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
-        ends = np.append(first[1:], len(ids))
+        ends = np.append(first[1:], len(ids))[: len(first)]
         return pa.table({"id": pa.array(ids[first]), "grams": pa.array([grams[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary())})
 
     packed = rows.select("id", "text").mapInArrow(spread, "bucket int, ids binary, own binary, grams binary")
@@ -228,7 +230,7 @@ def _repeats(rows: DataFrame, splitters: np.ndarray) -> DataFrame:
         spans = np.stack([places[hit] - SIDE + low[hit], places[hit] - SIDE + high[hit] + LENGTH], axis=1)
         ids, keys = ids[hit], keys[hit]
         first = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1]))[: len(ids)])
-        ends = np.append(first[1:], len(ids))
+        ends = np.append(first[1:], len(ids))[: len(first)]
         return pa.table({"id": pa.array(ids[first]), "key": pa.array(keys[first]), "spans": pa.array([spans[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary())})
 
     packed = rows.mapInArrow(spread, "bucket int, ids binary, keys binary, places binary, sides binary, around binary")

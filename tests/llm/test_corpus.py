@@ -255,6 +255,16 @@ def test_repeated_strings(rows, docs, empty):
     assert substring_dedup.remove_repeated_strings(empty).count() == 0
 
 
+def test_anchors_spread_evenly_and_buckets_may_share_none(spark):
+    rng = np.random.default_rng(8)
+    text = lambda n: rng.integers(97, 123, n).astype(np.uint8).tobytes().decode()
+    own, _, gram = substring_dedup.anchors([text(300_000).encode()])
+    assert np.histogram(gram >> np.uint64(60), bins=16)[0].max() < len(own) / 10
+    both = text(60)
+    rows = spark.createDataFrame([(1, text(500) + both), (2, both + text(500)), (3, text(500))], "id long, text string")
+    assert {r.id for r in substring_dedup._shared_anchors(rows, 40).collect()} == {1, 2}
+
+
 def test_anchors_of_long_texts_do_not_depend_on_the_parts_they_are_scanned_in(monkeypatch):
     text = np.random.default_rng(4).integers(97, 100, 200_000).astype(np.uint8).tobytes()
     whole = set(zip(*(x.tolist() for x in substring_dedup.anchors([b"short", text])), strict=True))
