@@ -27,9 +27,9 @@ from lodgeflow.llm.common import row_key
 LENGTH, GRAM = 50, 16
 SIDE = LENGTH - GRAM
 #: Bytes of text for each bucket, and that a task scans at a time.
-BUCKET_BYTES, SCAN = 16 << 20, 1 << 18
+BUCKET_BYTES, SCAN = 32 << 20, 1 << 18
 #: Bytes of text that a task holds anchors of before it passes them on.
-PIECE = 4 << 20
+PIECE = 8 << 20
 NO_ID = 2**63 - 1
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -78,7 +78,7 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         index, start = np.array([(i, s) for i, s, _ in parts]).T
         least_hash = h[at]
         # the least hashes begin with low bits; with the halves swapped they spread evenly over buckets
-        found.append((index[own], at - begins[own] + start[own], least_hash << np.uint64(32) | least_hash >> np.uint64(32)))
+        found.append((index[own], at - begins[own] + start[own], (least_hash << np.uint64(32) | least_hash >> np.uint64(32)) & ~np.uint64(0xFFFF)))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
 
 
@@ -96,6 +96,17 @@ def _bytes(batch: pa.RecordBatch) -> list[bytes]:
     return batch.column("text").cast(pa.binary()).to_pylist()
 
 
+def _packed(grams: np.ndarray) -> bytes:
+    """The upper 6 bytes of each hash; the lower ones are zero."""
+    return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    grams = np.zeros((len(data) // 6, 8), np.uint8)
+    grams[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return grams.view("<u8").ravel()
+
+
 def _shared_anchors(rows: DataFrame, buckets: int) -> DataFrame:
     """(id, grams): for each document the hashes of its anchors that another document has too."""
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,11 +121,11 @@ def _shared_anchors(rows: DataFrame, buckets: int) -> DataFrame:
             held, first = np.unique(bucket, return_index=True)
             for b, begin, end in zip(held, first, np.append(first[1:], len(bucket)), strict=True):
                 used, own_b = np.unique(own[begin:end], return_inverse=True)
-                yield pa.RecordBatch.from_pydict({"bucket": pa.array([b], pa.int32()), "ids": [ids[used].tobytes()], "own": [own_b.astype(np.uint16).tobytes()], "grams": [gram[begin:end].tobytes()]})
+                yield pa.RecordBatch.from_pydict({"bucket": pa.array([b], pa.int32()), "ids": [ids[used].tobytes()], "own": [own_b.astype(np.uint16).tobytes()], "grams": [_packed(gram[begin:end])]})
 
     def shared(table: pa.Table) -> pa.Table:
         ids = [np.frombuffer(x, np.int64)[np.frombuffer(o, np.uint16)] for x, o in zip(table.column("ids").to_pylist(), table.column("own").to_pylist(), strict=True)]
-        ids, grams = np.concatenate(ids), np.frombuffer(b"".join(table.column("grams").to_pylist()), np.uint64)
+        ids, grams = np.concatenate(ids), _unpacked(b"".join(table.column("grams").to_pylist()))
         order = np.argsort(grams, kind="stable")
         ids, grams = ids[order], grams[order]
         first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
@@ -124,7 +135,7 @@ def _shared_anchors(rows: DataFrame, buckets: int) -> DataFrame:
         ids, grams = ids[order], grams[order]
         first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
         ends = np.append(first[1:], len(ids))[: len(first)]
-        return pa.table({"id": pa.array(ids[first]), "grams": pa.array([grams[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary())})
+        return pa.table({"id": pa.array(ids[first]), "grams": pa.array([_packed(grams[a:b]) for a, b in zip(first, ends, strict=True)], pa.binary())})
 
     packed = rows.select("id", "text").mapInArrow(spread, "bucket int, ids binary, own binary, grams binary")
     return packed.groupBy("bucket").applyInArrow(shared, "id long, grams binary").groupBy("id").agg(F.collect_list("grams").alias("grams"))
@@ -199,7 +210,7 @@ def _repeats(rows: DataFrame, splitters: np.ndarray) -> DataFrame:
         for batch in _slices(batches):
             texts = _bytes(batch)
             own, place, gram = anchors(texts)
-            wanted = [np.frombuffer(b"".join(g), np.uint64) for g in batch.column("grams").to_pylist()]
+            wanted = [_unpacked(b"".join(g)) for g in batch.column("grams").to_pylist()]
             ends = np.searchsorted(own, np.arange(len(texts) + 1))
             parts = []
             for i, text in enumerate(texts):
@@ -212,8 +223,10 @@ def _repeats(rows: DataFrame, splitters: np.ndarray) -> DataFrame:
             lead = np.ascontiguousarray(around[:, SIDE: SIDE + GRAM]).view(f"S{GRAM}").ravel()
             bucket = np.searchsorted(splitters, lead, side="right")
             ids, keys = batch.column("id").to_numpy(), batch.column("key").to_numpy()
-            for b in np.unique(bucket):
-                k = np.flatnonzero(bucket == b)
+            # in sorted order, equal surroundings are neighbours, which compresses them well
+            order = np.lexsort((np.ascontiguousarray(around[:, SIDE: SIDE + 8]).view(">u8").ravel(), bucket))
+            held, first = np.unique(bucket[order], return_index=True)
+            for b, k in zip(held, np.split(order, first[1:]), strict=True):
                 yield pa.RecordBatch.from_pydict({"bucket": pa.array([b], pa.int32()), "ids": [ids[own[k]].tobytes()], "keys": [keys[own[k]].tobytes()], "places": [at[k].tobytes()],
                                                   "sides": [left[k].tobytes() + right[k].tobytes()], "around": [around[k].tobytes()]})
 
