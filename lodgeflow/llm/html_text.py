@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -94,7 +95,9 @@ def _names(attributes: str) -> list[str]:
     return [a or b or c for a, b, c in _NAMES.findall(attributes)] if "=" in attributes else []
 
 
-def _signed(x: int) -> int:
+def _token(part: str, text: bool) -> int:
+    """A hash of a tag or block of text as a signed 64-bit number; it is odd for text. 0 stands for the page as a whole."""
+    x = xxhash.xxh64_intdigest(part.encode("utf-8", "replace")) & ~1 | text
     return x - (1 << 64) if x >> 63 else x
 
 
@@ -103,55 +106,38 @@ def _host() -> Column:
 
 
 def page_templates(pages: DataFrame) -> DataFrame:
-    """(host, texts): hashes of the text blocks that belong to each host's template.
+    """(host, texts): the text blocks, as tokens, that belong to each host's template; no row for hosts without one.
 
     An occurrence vector is kept as the exclusive-or of a hash of page and
     count over all pages, so it needs no memory that grows with the host. A
     class must have markup in it, which its texts are nested in.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[tuple[str, str], list[int]] = {}
-
-        def out() -> pa.RecordBatch:
-            keys = list(seen)
-            return pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()),
-                                               pa.array([_signed(v[0]) for v in seen.values()], pa.int64()), pa.array([v[1] for v in seen.values()], pa.int64())], ["host", "token", "vector", "pages"])
-
         for batch in batches:
-            for page_id, url, page, host in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
-                counts = {"": 1}
-                for tag, text, _, article in _blocks(page or ""):
-                    if tag or not article:
-                        token = tag or "=" + xxhash.xxh64_hexdigest(text.encode("utf-8", "replace"))
-                        counts[token] = counts.get(token, 0) + 1
-                for token, n in counts.items():
-                    row = seen.setdefault((host, token), [0, 0])
-                    row[0] ^= xxhash.xxh64_intdigest(f"{page_id} {url} {n}".encode("utf-8", "replace"))
-                    row[1] += 1
-            if len(seen) > 100_000:
-                yield out()
-                seen.clear()
-        yield out()
-
-    tokens = pages.select("page_id", "url", "html", _host()).mapInArrow(run, "host string, token string, vector long, pages long")
-    tokens = tokens.groupBy("host", "token").agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"))
+            counts = [{0: 1, **Counter(_token(tag or text, not tag) for tag, text, *_ in _blocks(page or ""))} for page in batch.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("page"), pa.array([list(c) for c in counts], pa.list_(pa.int64())),
+                                              pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["host", "page", "token", "n"])
+
+    seen = pages.select(_host(), F.xxhash64("page_id", "url").alias("page"), "html").mapInArrow(run, "host string, page long, token array<long>, n array<int>")
+    tokens = seen.select("host", "page", F.inline(F.arrays_zip("token", "n")))
+    tokens = tokens.groupBy("host", "token").agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"))
+    text = F.col("token") % 2 != 0
     classes = tokens.where(F.col("pages") >= LEAST_PAGES).groupBy("host", "vector").agg(
-        F.first("pages").alias("pages"), F.max(F.when(F.col("token") == "", F.col("pages"))).alias("all"),
-        F.count_if(F.col("token").startswith("<")).alias("tags"), F.collect_list(F.when(F.col("token").startswith("="), F.substring("token", 2, 16))).alias("texts"))
-    hosts = tokens.where("token = ''").select("host", F.col("pages").alias("host_pages"))
-    valid = classes.join(hosts, "host").where((F.col("pages") >= SHARE * F.col("host_pages")) & (F.size("texts") > 0) & (F.col("tags") > 0))
+        F.first("pages").alias("pages"), F.max(F.when(F.col("token") == 0, F.col("pages"))).alias("host_pages"),
+        F.count_if(~text & (F.col("token") != 0)).alias("tags"), F.collect_list(F.when(text, F.col("token"))).alias("texts"))
+    # a host's classes are dealt out in parts, each of which meets the host's number of pages
+    hosts = classes.where("host_pages is not null").select("host", "host_pages", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    dealt = classes.drop("host_pages").withColumn("part", F.pmod("vector", F.lit(PARTS)).cast("int"))
+    valid = dealt.join(hosts, ["host", "part"]).where((F.col("pages") >= SHARE * F.col("host_pages")) & (F.col("tags") > 0))
     return valid.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("texts"))
 
 
-def main_text(page: str, template: set[str]) -> str:
-    """The article of a page: blocks inside article or main if there are any, else all that are neither around it nor in the template."""
+def main_text(page: str, template: set[int]) -> str:
+    """The article of a page: of the blocks in the template's slots those inside article or main, or if there are none, all that are not around an article."""
     inside, other = [], []
     for tag, text, around, article in _blocks(page):
-        if not tag and not around:
-            if article:
-                inside.append(text)
-            elif not template or xxhash.xxh64_hexdigest(text.encode("utf-8", "replace")) not in template:
-                other.append(text)
+        if not tag and not around and (not template or _token(text, True) not in template):
+            (inside if article else other).append(text)
     return " ".join(inside or other)
 
 

@@ -303,6 +303,18 @@ def test_page_text(spark):
     assert html_text.extract_text(frame.limit(0)).count() == 0
 
 
+def page_texts(spark, pages):
+    """Texts of (url, html) pages in order."""
+    frame = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in html_text.extract_text(frame).orderBy("page_id").collect()]
+
+
+def test_lines_that_a_host_repeats_inside_articles_are_no_text(spark):
+    """Made-up pages with a sign-up line that neither tag nor class tells from the story."""
+    page = "<html><body><article><h1>{0}</h1><p>Story of {0}</p><p>Get our letter every week</p></article></body></html>"
+    assert page_texts(spark, [(f"http://a.example/{i}", page.format(WORDS[i])) for i in range(8)]) == [f"{w} Story of {w}" for w in WORDS[:8]]
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(0, 300)] + [(1000, i) for i in range(1001, 1100)] + [(5, 5)]
     got = {r.node: r.component for r in common.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
