@@ -108,19 +108,31 @@ def _host() -> Column:
 def page_templates(pages: DataFrame) -> DataFrame:
     """(host, texts): the text blocks, as tokens, that belong to each host's template; no row for hosts without one.
 
-    An occurrence vector is kept as the exclusive-or of a hash of page and
-    count over all pages, so it needs no memory that grows with the host. A
-    class must have markup in it, which its texts are nested in.
+    Copies are no evidence for a template: pages with one url and pages with
+    equal texts count once for a host. An occurrence vector is kept as the
+    exclusive-or of a hash of page and count over all pages, so it needs no
+    memory that grows with the host. A class must have markup in it, which its
+    texts are nested in.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [{0: 1, **Counter(_token(tag or text, not tag) for tag, text, *_ in _blocks(page or ""))} for page in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("page"), pa.array([list(c) for c in counts], pa.list_(pa.int64())),
-                                              pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["host", "page", "token", "n"])
-
-    seen = pages.select(_host(), F.xxhash64("page_id", "url").alias("page"), "html").mapInArrow(run, "host string, page long, token array<long>, n array<int>")
-    tokens = seen.select("host", "page", F.inline(F.arrays_zip("token", "n")))
-    tokens = tokens.groupBy("host", "token").agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"))
+            texts, tokens, counts = [], [], []
+            for page in batch.column("html").to_pylist():
+                parts = [_token(tag or text, not tag) for tag, text, *_ in _blocks(page or "")]
+                count = {0: 1, **Counter(parts)}
+                texts.append(_token(" ".join(str(x) for x in parts if x % 2), True))
+                tokens.append(list(count))
+                counts.append(list(count.values()))
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("address"), pa.array(texts, pa.int64()), pa.array(tokens, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32()))],
+                                             ["host", "address", "texts", "token", "n"])
+
+    address = F.when(F.col("url").isNotNull(), F.xxhash64(F.substring_index("url", "#", 1))).alias("address")
+    seen = pages.select(_host(), address, "html").mapInArrow(run, "host string, address long, texts long, token array<long>, n array<int>")
+    # the least of all copies, so that repeated runs see the same one
+    seen = seen.groupBy("host", F.coalesce("address", "texts").alias("address")).agg(F.min(F.struct("texts", "token", "n")).alias("least")).select("host", "least.*")
+    seen = seen.groupBy("host", "texts").agg(F.min(F.struct("token", "n")).alias("least"))
+    tokens = seen.select("host", "texts", F.inline(F.arrays_zip("least.token", "least.n")).alias("token", "n"))
+    tokens = tokens.groupBy("host", "token").agg(F.bit_xor(F.xxhash64("texts", "n")).alias("vector"), F.count("*").alias("pages"))
     text = F.col("token") % 2 != 0
     classes = tokens.where(F.col("pages") >= LEAST_PAGES).groupBy("host", "vector").agg(
         F.first("pages").alias("pages"), F.max(F.when(F.col("token") == 0, F.col("pages"))).alias("host_pages"),

@@ -315,6 +315,17 @@ def test_lines_that_a_host_repeats_inside_articles_are_no_text(spark):
     assert page_texts(spark, [(f"http://a.example/{i}", page.format(WORDS[i])) for i in range(8)]) == [f"{w} Story of {w}" for w in WORDS[:8]]
 
 
+def test_copies_of_a_page_are_no_evidence_for_a_template(spark):
+    """Made-up captures: one page under several addresses and again and again under one, on a host with and without other pages."""
+    page = "<html><body><div>All rights kept by us</div><div><p>Story of {0}</p><p>{0} ends</p></div></body></html>"
+    copies = [(f"http://a.example/{i % 3}", page.format("alder")) for i in range(6)]
+    assert page_texts(spark, copies) == ["All rights kept by us Story of alder alder ends"] * 6
+    others = [(f"http://a.example/{w}", page.format(w)) for w in WORDS[1:5]]
+    assert page_texts(spark, copies + others) == ["Story of alder alder ends"] * 6 + [f"Story of {w} {w} ends" for w in WORDS[1:5]]
+    dated = [("http://b.example/x", page.format("alder").replace("kept by us", f"kept, day {i}")) for i in range(6)]
+    assert page_texts(spark, dated) == [f"All rights kept, day {i} Story of alder alder ends" for i in range(6)]
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(0, 300)] + [(1000, i) for i in range(1001, 1100)] + [(5, 5)]
     got = {r.node: r.component for r in common.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
