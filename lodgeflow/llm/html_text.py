@@ -41,13 +41,16 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 
-def _blocks(page: str) -> Iterator[tuple[str, str | None, bool, bool]]:
-    """The page as (tag token, text, around, article): tags have no text, blocks of text no tag.
+def _blocks(page: str) -> Iterator[tuple[str, str | None, bool, bool, tuple[list, ...]]]:
+    """The page as (tag token, text, around, article, named): tags have no text, blocks of text no tag.
 
     ``around`` is true inside elements that surround an article, ``article``
-    inside article or main. Elements that are left open end with their parent.
+    inside article or main. ``named`` has an item for each enclosing element
+    whose class, id or role says that it surrounds an article; it is emptied if
+    the element turns out to hold one. Elements that are left open end with
+    their parent.
     """
-    open_: list[tuple[str, bool, bool]] = []
+    open_: list[tuple[str, bool, bool, tuple[list, ...]]] = [("", False, False, ())]
     text: list[str] = []
     at = 0
 
@@ -62,33 +65,37 @@ def _blocks(page: str) -> Iterator[tuple[str, str | None, bool, bool]]:
         at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag or tag in INLINE and not (m["more"] and not m["end"] and AROUND.search(" ".join(filter(None, _names(m["more"]))).lower())):
-            if m["end"] and open_ and open_[-1][0] == tag:  # an inline element that was taken for a surrounding one
+            if m["end"] and tag and open_[-1][0] == tag:  # an inline element that was taken for a surrounding one
                 if block := flush():
-                    yield "", block, open_[-1][1], open_[-1][2]
+                    yield "", block, *open_[-1][1:]
                 open_.pop()
             continue
-        around, article = open_[-1][1:] if open_ else (False, False)
         if block := flush():
-            yield "", block, around, article
+            yield "", block, *open_[-1][1:]
         if m["end"]:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
+            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), None)
             if depth is not None:
                 del open_[depth:]
-            yield f"</{tag}>", None, around, article
+            yield f"</{tag}>", None, False, False, ()
         else:
             names = " ".join(filter(None, _names(m["more"]))).lower()
             if tag not in VOID and not m["more"].endswith("/"):
-                main = article or tag in ("article", "main")
-                out = around or tag in ASIDE or tag == "header" and not article or bool(names and tag not in ("html", "body", "main") and AROUND.search(names)) or bool(m["more"] and _HIDDEN.search(m["more"]))
-                if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and open_ and open_[-1][0] == tag:
+                if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and open_[-1][0] == tag:
                     open_.pop()
-                    out = out and (out != around or bool(open_ and open_[-1][1]))
-                open_.append((tag, out, main))
-            yield f"<{tag} {names}>", None, around, article
+                _, around, article, named = open_[-1]
+                around = around or tag in ASIDE or tag == "header" and not article or bool(m["more"] and _HIDDEN.search(m["more"]))
+                if tag in ("article", "main"):
+                    article = True
+                    for element in named:
+                        element.clear()
+                elif names and tag not in ("html", "body") and AROUND.search(names):
+                    named = (*named, [tag])
+                open_.append((tag, around, article, named))
+            yield f"<{tag} {names}>", None, False, False, ()
     if at < len(page):
         text.append(page[at:])
     if block := flush():
-        yield "", block, *(open_[-1][1:] if open_ else (False, False))
+        yield "", block, *open_[-1][1:]
 
 
 def _names(attributes: str) -> list[str]:
@@ -144,13 +151,26 @@ def page_templates(pages: DataFrame) -> DataFrame:
     return valid.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("texts"))
 
 
-def main_text(page: str, template: set[int]) -> str:
-    """The article of a page: of the blocks in the template's slots those inside article or main, or if there are none, all that are not around an article."""
+def _without_named(blocks: list[tuple[str, tuple[list, ...]]]) -> list[str]:
+    """The texts outside elements named as surrounding an article; one with half of all text or more is the article's own."""
+    sizes: Counter[int] = Counter()
+    for text, named in blocks:
+        sizes.update({id(element): len(text) for element in named if element})
+    half = sum(len(text) for text, _ in blocks) / 2
+    return [text for text, named in blocks if all(not element or sizes[id(element)] >= half for element in named)]
+
+
+def main_text(page: str, template: set[int] | None) -> str:
+    """The article of a page: of the blocks in the template's slots those inside article or main, or if there are none, all that are not around an article.
+
+    Without a template (None), class names tell what else surrounds the article.
+    """
     inside, other = [], []
-    for tag, text, around, article in _blocks(page):
+    for tag, text, around, article, named in list(_blocks(page)):
         if not tag and not around and (not template or _token(text, True) not in template):
-            (inside if article else other).append(text)
-    return " ".join(inside or other)
+            (inside if article else other).append((text, named))
+    blocks = inside or other
+    return " ".join(_without_named(blocks) if template is None else [text for text, _ in blocks])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -161,7 +181,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h or "", set(t or ())) for h, t in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+            texts = [main_text(h or "", None if t is None else set(t)) for h, t in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")

@@ -326,6 +326,16 @@ def test_copies_of_a_page_are_no_evidence_for_a_template(spark):
     assert page_texts(spark, dated) == [f"All rights kept, day {i} Story of alder alder ends" for i in range(6)]
 
 
+def test_class_words_do_not_drop_articles(spark):
+    """Made-up pages whose class names speak of side bars and sharing, on hosts with one page and with a template."""
+    wrapped = '<div class="layout has-sidebar"><article>Whole {0}</article><div class="sidebar">Else</div></div>'
+    named = '<article class="post category-social"><p>Whole {0}</p><div class="share">Tell</div></article>'
+    plain = '<body><div class="layout has-sidebar"><p>Whole story of {0}</p><div class="sidebar">Else</div></div></body>'
+    assert page_texts(spark, [(f"http://{i}.example/", p.format("alder")) for i, p in enumerate([wrapped, named, plain])]) == ["Whole alder", "Whole alder", "Whole story of alder"]
+    for page, text in ((wrapped, "Whole {0}"), (named, "Whole {0}"), (plain, "Whole story of {0}"), ('<article><p class="notice">Whole {0}</p></article>', "Whole {0}")):
+        assert page_texts(spark, [(f"http://a.example/{w}", page.format(w)) for w in WORDS]) == [text.format(w) for w in WORDS]
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(0, 300)] + [(1000, i) for i in range(1001, 1100)] + [(5, 5)]
     got = {r.node: r.component for r in common.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
