@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.web import url_host
 
 #: Elements whose content is no text of the page.
-RAW = "script style noscript template svg math iframe object canvas textarea select head title".split()
+RAW = "script style noscript template svg math iframe object canvas textarea select title".split()
 #: Elements that hold navigation, notices and the like.
 ASIDE = "nav footer aside form button dialog menu fieldset figure".split()[:-1]
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -88,7 +88,7 @@ def _blocks(page: str) -> Iterator[tuple[str, str | None, bool, bool, tuple[list
                     article = True
                     for element in named:
                         element.clear()
-                elif names and tag not in ("html", "body") and AROUND.search(names):
+                elif names and tag not in ("html", "head", "body") and AROUND.search(names):
                     named = (*named, [tag])
                 open_.append((tag, around, article, named))
             yield f"<{tag} {names}>", None, False, False, ()

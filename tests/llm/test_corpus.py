@@ -336,6 +336,12 @@ def test_class_words_do_not_drop_articles(spark):
         assert page_texts(spark, [(f"http://a.example/{w}", page.format(w)) for w in WORDS]) == [text.format(w) for w in WORDS]
 
 
+def test_head_without_end_tag(spark):
+    head = "<!doctype html><html><head><meta charset=utf-8><title>Title</title><style>p{}</style><script>var a='<p>';</script>"
+    pages = [head + "<body><p>Whole page</p></body></html>", head + "<p>Whole page", head + "</head><p>Whole page"]
+    assert page_texts(spark, [(f"http://{i}.example/", p) for i, p in enumerate(pages)]) == ["Whole page"] * 3
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(0, 300)] + [(1000, i) for i in range(1001, 1100)] + [(5, 5)]
     got = {r.node: r.component for r in common.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
