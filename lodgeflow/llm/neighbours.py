@@ -26,7 +26,7 @@ CELLS = 4
 CELL_ROWS, BLOCK_ROWS = 1500, 4096
 #: Chance, for each table, that a neighbour lies in a visited cell.
 REACH = 0.95
-#: Vectors that the cells' borders and the usual distance of a neighbour are estimated on.
+#: Vectors that the cells' borders and each query's distance to its neighbours are estimated on.
 SAMPLE = 2000
 
 
@@ -43,22 +43,35 @@ class Hashing:
         self.planes = np.random.default_rng(seed).standard_normal((TABLES, size, sample.shape[1]))
         shares = np.arange(1, CELLS) / CELLS
         self.borders = np.stack([np.quantile(sample @ p.T, shares, axis=0).T for p in self.planes])
-        # the k-th nearest of all rows is about as near as the (k * sample / rows)-th of the sample; the nearest at least
-        some = sample[:200]
-        far = np.sqrt(np.maximum((some**2).sum(1)[:, None] + (sample**2).sum(1) - 2 * some @ sample.T, 0))
-        far = np.sort(far, axis=1)
-        self.radius = max(float(np.median(far[:, min(far.shape[1] - 1, max(1, round(k * len(sample) / rows)))])), 1e-6)
+        self.sample = sample
+        # the nth nearest of the sample is farther than the k-th nearest of all rows, but for a chance of 1 - REACH
+        share = min(1.0, len(sample) / rows)
+        fewer = np.cumsum([math.comb(k, i) * share**i * (1 - share) ** (k - i) for i in range(k + 1)])
+        self.nth = min(int(np.searchsorted(fewer, REACH)) + 1, len(sample))
         self.powers = CELLS ** np.arange(size)
 
     def cells(self, vectors: np.ndarray, table: int) -> np.ndarray:
         places = vectors @ self.planes[table].T
         return sum(np.searchsorted(self.borders[table, j], places[:, j], side="right") * self.powers[j] for j in range(len(self.powers)))
 
-    def chances(self, vectors: np.ndarray, table: int) -> np.ndarray:
-        """For each vector and cell, the chance that a vector at the usual distance lies there."""
+    def radius(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, about how far its k-th neighbour is at most, by its own distances to the sample."""
+        out, squares = np.empty(len(vectors)), (self.sample**2).sum(1)
+        for i in range(0, len(vectors), 512):
+            some = vectors[i: i + 512]
+            sums = (some**2).sum(1)[:, None] + squares
+            far = sums - 2 * some @ self.sample.T
+            far[far <= 1e-12 * sums] = np.inf  # the vector itself
+            far.sort(axis=1)
+            known = np.isfinite(far).sum(1)
+            out[i: i + 512] = np.where(known > 0, far[np.arange(len(far)), np.clip(known, 1, self.nth) - 1], 0)
+        return np.maximum(np.sqrt(out), 1e-6)
+
+    def chances(self, vectors: np.ndarray, radius: np.ndarray, table: int) -> np.ndarray:
+        """For each vector and cell, the chance that a vector at distance ``radius`` lies there."""
         places, out = vectors @ self.planes[table].T, np.ones((len(vectors), 1))
         for j in range(len(self.powers)):
-            below = _normal((self.borders[table, j] - places[:, j: j + 1]) / self.radius)
+            below = _normal((self.borders[table, j] - places[:, j: j + 1]) / radius[:, None])
             share = np.diff(np.hstack([np.zeros((len(below), 1)), below, np.ones((len(below), 1))]))
             out = (share[:, :, None] * out[:, None, :]).reshape(len(vectors), -1)
         return out
@@ -114,10 +127,11 @@ def nearest_neighbours(vectors: DataFrame, queries: str = "vec_id % 100 = 0", k:
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data = _matrix(batch.column("vector"))
+            radius = hashing.radius(data) if len(data) else None
             for table in range(TABLES if len(data) else 0):
                 own = np.array(sorted(c for t, c in held if t == table))
                 counts = np.array([held[table, c][1] for c in own])
-                chance = hashing.chances(data, table)
+                chance = hashing.chances(data, radius, table)
                 chance = chance[:, own] / 1.0
                 order = np.argsort(-chance, axis=1, kind="stable")
                 before = np.cumsum(np.take_along_axis(chance, order, 1), axis=1) - np.take_along_axis(chance, order, 1)

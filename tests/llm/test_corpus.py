@@ -235,6 +235,24 @@ def test_neighbours(spark):
     assert neighbours.nearest_neighbours(few.limit(0)).count() == 0
 
 
+def test_neighbours_outside_groups_of_near_copies(spark):
+    rng = np.random.default_rng(8)
+    data = rng.standard_normal((12000, 24))
+    copies = rng.permutation(12000)[:7200]
+    data[copies] = data[copies[:20]][np.arange(7200) % 20] + 1e-3 * rng.standard_normal((7200, 24))
+    pairs = np.setdiff1d(np.arange(0, 12000, 200), copies)  # with two near copies each, fewer than a result has
+    for i in (1, 2):
+        data[pairs + i] = data[pairs] + 1e-3 * rng.standard_normal((len(pairs), 24))
+    found = defaultdict(set)
+    for r in neighbours.nearest_neighbours(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")).collect():
+        found[r.query_id].add(r.vec_id)
+    recall = defaultdict(list)
+    for q in range(0, 12000, 100):
+        best = np.argsort(((data - data[q]) ** 2).sum(1))[1:11]
+        recall["group" if q in copies else "pair" if q in pairs else "alone"].append(len(found[q] & set(best.tolist())) / 10)
+    assert len(recall) == 3 and all(np.mean(hits) >= 0.9 for hits in recall.values()), {kind: np.mean(hits) for kind, hits in recall.items()}
+
+
 def test_repeated_strings(rows, docs, empty):
     last = 2**63 - 1
     texts = [(last if r[0] is None else r[0], (r[1] or "").encode()) for r in rows]
