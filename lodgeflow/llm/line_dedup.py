@@ -1,15 +1,15 @@
 """Remove passages that repeat line by line, within and across documents.
 
-Winnowing over line hashes: of every stretch of lines that holds
-``run_words`` words, the line with the least hash is a fingerprint. A
-fingerprint is compared with the first place where the same lines stand, the
-match is extended line by line in both directions, and the later copy of the
-run is deleted. All work is done with DataFrame functions.
+From every line on, and up to every line, the shortest stretch of lines that
+holds ``run_words`` words is looked up by its hash. If the same lines stand in
+a row at an earlier place, the later copy is deleted. These stretches cover
+every repeated run to its ends, wherever its parts occur first. All work is
+done with DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.common import row_key, stored
@@ -28,29 +28,32 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.withColumn("at", F.row_number().over(order)).withColumn("begin", F.sum("words").over(order) - F.col("words"))
 
 
-def _fingerprints(lines: DataFrame, run_words: int) -> DataFrame:
-    """(id, key, at, gram): the window minima, with a hash of the ``run_words`` words or more of lines that begin there."""
-    ahead = Window.partitionBy("id", "key").orderBy("begin").rangeBetween(0, run_words - 1)
-    whole = F.sum("words").over(ahead) >= run_words
-    seen = lines.select("id", "key", "at", whole.alias("whole"), F.min(F.struct("hash", "at")).over(ahead)["at"].alias("least"),
-                        F.xxhash64(F.collect_list("hash").over(ahead)).alias("gram"))
-    chosen = seen.where("whole").groupBy("id", "key", "least").agg(F.count("*").alias("n")).withColumnRenamed("least", "at")
-    return seen.where("whole").join(chosen, ["id", "key", "at"]).select("id", "key", "at", "gram")
+def _stretches(lines: DataFrame, run_words: int) -> DataFrame:
+    """(id, key, at, n, gram): the shortest stretches of ``run_words`` words or more that begin or end at each line.
+
+    A stretch has ``n`` lines from ``at`` on and ``gram`` as their hash.
+    """
+    lines = lines.withColumn("end", F.col("begin") + F.col("words"))
+    document = Window.partitionBy("id", "key")
+
+    def over(frame: WindowSpec) -> Column:
+        return F.struct(F.min("at").over(frame).alias("at"), F.count("*").over(frame).alias("n"), F.sum("words").over(frame).alias("words"), F.xxhash64(F.collect_list("hash").over(frame)).alias("gram"))
+
+    both = lines.select("id", "key", "words", over(document.orderBy("begin").rangeBetween(0, run_words - 1)).alias("ahead"), over(document.orderBy("end").rangeBetween(1 - run_words, 0)).alias("back"))
+    # without its last line, a stretch that is the shortest from its beginning too falls short; it is there already
+    new = F.col("back.words") - F.col("words") >= run_words
+    found = both.select("id", "key", F.explode(F.array("ahead", F.when(new, F.col("back")))).alias("stretch"))
+    return found.where(F.col("stretch.words") >= run_words).select("id", "key", "stretch.at", "stretch.n", "stretch.gram")
 
 
 def repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """(id, key, removed): for documents with later copies of runs, the numbers (from 0) of the lines to delete, in order."""
     lines = stored(_lines(docs), "lines")
-    prints = stored(_fingerprints(lines, run_words), "line-fingerprints")
-    first = prints.groupBy("gram").agg(F.min(F.struct("id", "key", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = prints.join(first, "gram").where(F.struct("id", "key", "at") > F.col("first")).select(
-        "id", "key", F.col("first.id").alias("from_id"), F.col("first.key").alias("from_key"), (F.col("at") - F.col("first.at")).alias("shift")).distinct()
-    source = lines.select(F.col("id").alias("from_id"), F.col("key").alias("from_key"), F.col("at").alias("from_at"), "hash")
-    equal = pairs.join(lines, ["id", "key"]).withColumn("from_at", F.col("at") - F.col("shift")).join(source, ["from_id", "from_key", "from_at", "hash"])
-    match = ["id", "key", "from_id", "from_key", "shift"]
-    runs = equal.withColumn("run", F.col("at") - F.row_number().over(Window.partitionBy(*match).orderBy("at")))
-    long = runs.withColumn("run_words", F.sum("words").over(Window.partitionBy(*match, "run"))).where(F.col("run_words") >= run_words)
-    return long.groupBy("id", "key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
+    stretches = stored(_stretches(lines, run_words), "line-stretches")
+    first = stretches.groupBy("gram").agg(F.min(F.struct("id", "key", "at")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    later = stretches.join(first, "gram").where(F.struct("id", "key", "at") > F.col("first"))
+    covered = later.select("id", "key", F.explode(F.sequence("at", (F.col("at") + F.col("n") - 1).cast("int"))).alias("at")).distinct()
+    return lines.join(covered, ["id", "key", "at"], "left_semi").groupBy("id", "key").agg(F.sort_array(F.collect_list("line")).alias("removed"))
 
 
 def drop_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
@@ -58,12 +61,10 @@ def drop_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFram
 
     A run is one or more lines in a row that also stand in a row in a document
     with a smaller id, or earlier in the same one. Runs under ``run_words``
-    words stay. Any longer line is found, and so is any run of
-    2 * ``run_words`` - 1 words, however short its lines. Every row is kept: a
-    document of nothing but repeats keeps an empty text, and a NULL text stays
-    NULL. Rows without an id count as last. Rows equal in id and text are the
-    same document. Other columns stay; an ``n_chars`` column is brought up to
-    date.
+    words stay; all others are found whole. Every row is kept: a document of
+    nothing but repeats keeps an empty text, and a NULL text stays NULL. Rows
+    without an id count as last. Rows equal in id and text are the same
+    document. Other columns stay; an ``n_chars`` column is brought up to date.
     """
     found = repeated_lines(docs, run_words).select(F.col("id").alias("_id"), F.col("key").alias("_key"), "removed")
     rows = docs.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))).withColumn("_row", row_key("doc_id", "text"))

@@ -307,6 +307,14 @@ def test_repeated_lines(spark, docs, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_runs_are_removed_to_their_ends(spark):
+    """An earlier document holds the middle of a run, a later one all of it."""
+    run = [f"{a} {b} {i}" for i, (a, b) in enumerate(zip(WORDS * 3, WORDS[5:] * 5))][:30]
+    table = [(1, "\n".join(["one", *run[3:-3], "two"])), (2, "\n".join(["three", *run, "four"])), (3, "\n".join(["five", *run, "six"])), (4, "\n".join(["seven", *run[:9], "eight"]))]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(table, "doc_id long, text string")).collect()}
+    assert got == {1: table[0][1], 2: "\n".join(["three", *run[:3], *run[-3:], "four"]), 3: "five\nsix", 4: "seven\neight"}
+
+
 def test_page_text(spark):
     """Made-up pages: one host with a template that markup alone does not give away, and single odd pages."""
     page = "<html><head><title>T</title><style>p{{}}</style></head><body><div>All rights kept by us</div><div>{}</div><div><p>Call us today</p></div></body></html>"
