@@ -78,3 +78,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
         raise RuntimeError(f"components have not settled after {max_rounds} rounds")
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+def join_counted(rows: DataFrame, table: DataFrame, key: str, n: str) -> DataFrame:
+    """The inner join of ``rows`` with ``table`` on ``key``, NULLs being equal; no key's rows gather in one task.
+
+    ``table`` has one row for each key, with the number of ``rows`` in ``n``.
+    Keys with more than a hundredth of all rows are fewer than a hundred: they
+    are broadcast. Both tables should be stored, as they are read twice.
+    """
+    share = (table.agg(F.sum(n)).first()[0] or 0) // 100
+    own = F.col("_own").eqNullSafe(F.col(key))
+    often = F.broadcast(table.where(F.col(n) > share).withColumnRenamed(key, "_own"))
+    other = table.where(F.col(n) <= share).withColumnRenamed(key, "_own")
+    rare = rows.join(F.broadcast(often.select("_own")), own, "left_anti")
+    return rows.join(often, own).drop("_own", n).unionByName(rare.join(other, own).drop("_own", n))

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.llm import fingerprints, html_text, line_dedup, mixing, neighbours, packing, quality, simhash, substring_dedup, warc
+from lodgeflow.llm import fingerprints, html_text, line_dedup, mixing, neighbours, packing, quality, shingle_join, simhash, substring_dedup, vector_codes, warc
 from lodgeflow.session import join_path, scratch_path
 
 
@@ -68,3 +68,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(table(spark, root, "pages"))
+
+
+def alike_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The number of shingles of every document and the smallest id of its group of nearly equal ones."""
+    return shingle_join.shingle_groups(table(spark, root, "documents")).drop("key", "component")
+
+
+def vector_codes_by_part(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings as codes of eight entries, with the error that this makes."""
+    return vector_codes.compress_vectors(table(spark, root, "embeddings"))
