@@ -107,29 +107,44 @@ def _describe(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, key long, n long, set long, parity binary, cells binary")
 
 
-def _commonness(cells: DataFrame) -> np.ndarray:
-    """For each cell, how many sets have a shingle in it; added up in a few tasks first."""
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
+def _commonness(cells: DataFrame, slice_sets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How common the shingles of each cell are, in one byte; the cells whose lists are cut, and into how many slices.
+
+    The counts are added up in a few tasks, then in one, so that little more than a megabyte comes back.
+    """
+    def total(batches: Iterable[pa.RecordBatch], kind: type) -> np.ndarray:
+        out = np.zeros(CELLS, np.int64)
         for batch in batches:
             for row in batch.column(0):
-                total += np.frombuffer(row.as_py(), np.uint32 if len(row.as_py()) == 4 * CELLS else np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["cells"])
+                out += np.frombuffer(row.as_buffer(), kind)
+        return out
 
-    total = np.zeros(CELLS, np.int64)
-    for r in cells.coalesce(8).mapInArrow(add, "cells binary").collect():
-        total += np.frombuffer(r.cells, np.int64)
-    return total
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([total(batches, np.uint32).tobytes()], pa.binary())], ["cells"])
 
+    def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = total(batches, np.int64)
+        slices = 1 + np.maximum(0, common - 2 * np.median(common)).astype(np.int64) // slice_sets
+        cut = np.flatnonzero(slices > 1)
+        found = (np.round(4 * np.log2(common + 1.0)).astype(np.uint8), cut.astype(np.int32), slices[cut].astype(np.int32))
+        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in found], ["level", "cut", "slices"])
 
-def _meetings(docs: DataFrame, small: int, common: np.ndarray, slice_sets: int) -> DataFrame:
+    some = stored(cells.coalesce(32).mapInArrow(add, "cells binary"), "shingle-cells")
+    found = some.coalesce(1).mapInArrow(rate, "level binary, cut binary, slices binary").first()
+    return np.frombuffer(found.level, np.uint8), np.frombuffer(found.cut, np.int32), np.frombuffer(found.slices, np.int32)
+
+
+def _meetings(docs: DataFrame, small: int, common: tuple[np.ndarray, np.ndarray, np.ndarray]) -> DataFrame:
     """(place, slice, slices, set, n): where sets can meet those that they link to.
 
     A place is a subset, for sets up to ``small``, or a shingle. A shingle
     whose cell is far fuller than most has its list cut into slices.
     """
-    level = np.round(8 * np.log2(common + 1.0)).astype(np.uint8)  # an order of cells by fullness in one byte each
-    slices = (1 + np.maximum(0, common - 2 * np.median(common)) // slice_sets).astype(np.int32)
+    level, cut, slices = common
+
+    def slices_of(cell: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(cut, cell).clip(0, max(len(cut) - 1, 0))
+        return np.where(cut[at] == cell, slices[at], 1) if len(cut) else np.ones(len(cell), np.int64)
 
     def subsets(own: np.ndarray) -> list[int]:
         values, n = own.tolist(), len(own)
@@ -161,7 +176,7 @@ def _meetings(docs: DataFrame, small: int, common: np.ndarray, slice_sets: int)
                 if _partners(len(own))[-1] > small:
                     cell = (own >> np.uint64(44)).astype(np.int64)
                     rare = np.lexsort((own, level[cell]))[: len(own) - shared(len(own), _partners(len(own))[0]) + 1]
-                    meet(own[rare].view(np.int64), slices[cell[rare]], ident, len(own))
+                    meet(own[rare].view(np.int64), slices_of(cell[rare]), ident, len(own))
             if places:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in (places, parts, counts, sets, sizes)], ["place", "slice", "slices", "set", "n"])
 
@@ -269,6 +284,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
     """Those of the distinct ``pairs`` (a, b) whose sets link, compared in full."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     texts = rows.join(ends, "set").groupBy("set").agg(F.min(F.struct("doc_id", "key")).alias("k")).select(F.col("k.doc_id").alias("_id"), F.col("k.key").alias("_key"))
+    texts = stored(texts, "shingle-texts")  # with its size known, Spark need not move all texts for a few
     own = docs.select(F.col("doc_id").cast("long").alias("id"), row_key("doc_id", "text").alias("key"), "text")
     own = own.join(texts, own.id.eqNullSafe(F.col("_id")) & (own.key == F.col("_key")), "left_semi")
 
@@ -305,11 +321,11 @@ def shingle_groups(docs: DataFrame, slice_sets: int = SLICE) -> DataFrame:
     """
     described = stored(_describe(docs), "shingle-counts")
     rows = described.where("cells is null").select("doc_id", "key", "n", "set")
-    common = _commonness(described.where("cells is not null").select("cells"))
+    common = _commonness(described.where("cells is not null").select("cells"), slice_sets)
     sizes = {r.n: r["count"] for r in rows.where(F.col("n").between(1, 2 * MOST_SMALL)).groupBy("n").count().collect()}
     distinct = stored(described.where("set is not null").groupBy("set").agg(F.first("n").alias("n"), F.first("parity").alias("parity")), "shingle-distinct")
 
-    met = _meetings(docs, largest_small(sizes), common, slice_sets).repartition("place", "slice").sortWithinPartitions("place", "slice", "n", "set")
+    met = _meetings(docs, largest_small(sizes), common).repartition("place", "slice").sortWithinPartitions("place", "slice", "n", "set")
     met = stored(met.select("place", "slice", "slices", "set", "n").mapInArrow(_with_partners, "place long, slice long, slices long, set long, n long"), "shingle-meetings")
     lists = met.join(distinct.select("set", "parity"), "set").repartition("place", "slice").sortWithinPartitions("place", "slice", "n", "set")
     first = stored(lists.select("place", "slice", "n", "set", "parity").mapInArrow(_first_pairs, "a long, b long, place long"), "shingle-pairs")
