@@ -29,6 +29,8 @@ CELLS, BITS = 1 << 20, 512
 SLICE = 4096
 #: What one place in an inverted list costs to look through, in units of one listed subset.
 SCAN_COST = 4
+#: Bits of the table that picks out the texts to compare.
+MARKS = 1 << 27
 #: Larger sets are never worth listing subsets of.
 MOST_SMALL = 40
 
@@ -280,21 +282,35 @@ def _rest_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A table of bits with one set for each key, by the lower bits of the key; at most MARKS bits, which then let more pass."""
+    bits = min(MARKS, 1 << (8 * keys.count()).bit_length() + 3)
+
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = np.zeros(bits, bool)
+        for batch in batches:
+            out[batch.column(0).to_numpy() & (bits - 1)] = True
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(out).tobytes()], pa.binary())], ["marks"])
+
+    return np.frombuffer(keys.select("key").coalesce(1).mapInArrow(mark, "marks binary").first().marks, np.uint8)
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
     """Those of the distinct ``pairs`` (a, b) whose sets link, compared in full."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    texts = rows.join(ends, "set").groupBy("set").agg(F.min(F.struct("doc_id", "key")).alias("k")).select(F.col("k.doc_id").alias("_id"), F.col("k.key").alias("_key"))
-    texts = stored(texts, "shingle-texts")  # with its size known, Spark need not move all texts for a few
-    own = docs.select(F.col("doc_id").cast("long").alias("id"), row_key("doc_id", "text").alias("key"), "text")
-    own = own.join(texts, own.id.eqNullSafe(F.col("_id")) & (own.key == F.col("_key")), "left_semi")
+    marks = _marks(stored(rows.join(ends, "set").groupBy("set").agg(F.min("key").alias("key")), "shingle-texts"))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WordHashes()
         for batch in batches:
-            found = [shingles(t.as_py(), words) for t in batch.column(0)]
+            at = batch.column(0).to_numpy() & (8 * len(marks) - 1)
+            texts = batch.column(1).filter(pa.array(marks[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1))
+            found = [x for t in texts if len(x := shingles(t.as_py(), words))]
             yield pa.RecordBatch.from_arrays([pa.array([_set_id(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())], ["set", "members"])
 
-    sets = stored(own.select("text").mapInArrow(read, "set long, members binary").groupBy("set").agg(F.first("members").alias("members")), "shingle-sets")
+    own = docs.where("text is not null").select(row_key("doc_id", "text").alias("key"), "text")
+    sets = own.mapInArrow(read, "set long, members binary").join(ends, "set", "left_semi")
+    sets = stored(sets.groupBy("set").agg(F.first("members").alias("members")), "shingle-sets")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -335,12 +351,13 @@ def shingle_groups(docs: DataFrame, slice_sets: int = SLICE) -> DataFrame:
 
     # where a link was possible but is none, or a list was cut, sets of different components have yet to be compared
     open_ = first.where("place is not null").join(links, ["a", "b"], "left_anti").select("place").union(met.where("slices > 1").select("place")).distinct()
-    left = met.join(open_, "place").join(parts.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    often = stored(met.groupBy("place").agg(F.count("*").alias("uses")).join(open_, "place", "left_semi"), "shingle-lists")
+    left = join_counted(met, often, "place", "uses").join(parts.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     left = stored(left, "shingle-rest")
     if not left.isEmpty():
         held = left.groupBy("place", "component").agg(F.count("*").alias("n")).groupBy("place").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts"))
-        held = held.where("parts > 1").select("place", F.col("most.component").alias("largest"))
-        left = left.join(held, "place").join(distinct.select("set", "parity"), "set")
+        held = stored(held.where("parts > 1").select("place", F.col("most.component").alias("largest")).join(often, "place"), "shingle-lists")
+        left = join_counted(left, held, "place", "uses").join(distinct.select("set", "parity"), "set")
         # the sets of a list's largest component wait in their slice; all others wait too, and visit every slice
         visit = left.where("component <> largest").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         every = left.withColumn("visits", F.lit(False)).unionByName(visit.withColumn("visits", F.lit(True)))
