@@ -3,8 +3,9 @@
 Every word is described by its rarest pairs of neighbouring letters. An edit
 changes at most one of two pairs that do not overlap. So of two words one edit
 apart, one has at least one of its two *pivots*, rare pairs that do not
-overlap, among the rarest pairs of the other, moved by one place at most.
-Words that meet there are compared in full.
+overlap, among the rarest pairs of the other, moved by one place at most. One
+edit also leaves the beginning or the end of a word as it is, so words meet
+only where one of these is equal too. Those that meet are compared in full.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ WORD = "[A-Za-zÀ-ÿ]+"
 LEAST_LENGTH, LEAST_COUNT = 5, 3
 #: A form is used at least this many times as often as its variant.
 DOMINANCE = 2
+#: Longer words are few; they meet by their beginnings and ends alone.
+LONG = 64
 #: Distinct words that a task counts before it passes them on.
 HELD = 300_000
 
@@ -75,22 +79,28 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[tuple[int, int, int, int, bool]] = []
+            out: list[tuple[int, int, bool]] = []
             for row, word in enumerate(batch.column(0).to_pylist()):
                 own = [rank[word[i: i + 2]] for i in range(len(word) - 1)]
                 last = sorted(own)[2]  # an edit changes two pairs at most, so the third rarest or one before it is left
                 rare = [(g, i) for i, g in enumerate(own) if g <= last]
-                out += [(row, g, i, len(word), False) for g, i in rare]
-                for _, i in pivots([(cost[g], i) for g, i in rare]):
-                    # where the pair stands after an edit elsewhere: replaced, inserted or deleted, behind or before it
-                    out += [(row, own[i], i + move, len(word) + more, True) for more, move in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))]
-            rows, *rest = zip(*out, strict=True)
-            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(rows)) for c in batch.columns), *map(pa.array, rest)], names=["word", "n", "gram", "place", "size", "pivot"])
-
-    found = stored(words.select("word", "n").mapInArrow(describe, "word string, n long, gram long, place long, size long, pivot boolean"), "letter-pairs")
-    one = found.where("pivot").select("gram", "place", "size", F.col("word").alias("a"), F.col("n").alias("a_n"))
-    other = found.where("not pivot").select("gram", "place", "size", F.col("word").alias("b"), F.col("n").alias("b_n"))
-    near = one.join(other, ["gram", "place", "size"]).where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
+                # the first and last letters that an edit leaves alone, by the size of the word that looks for its pivots
+                ends = {size: [xxhash.xxh64_intdigest(x) for x in (f"{word[: (size - 1) // 2]}-", f"-{word[len(word) - (size - 1) // 2:]}")] for size in range(len(word) - 1, len(word) + 2)}
+                places = rare if len(word) <= LONG else [(0, 0)]
+                out += [(row, hash((g, i, len(word), end)), False) for g, i in places for end in ends[len(word)]]
+                chosen = pivots([(cost[g], i) for g, i in rare])
+                # where a pivot stands after an edit elsewhere: replaced, inserted or deleted, behind or before it
+                for more, moves in ((0, (0,)), (1, (0, 1)), (-1, (-1, 0))):
+                    size = len(word) + more
+                    places = [(own[i], i + move) for _, i in chosen for move in moves] if size <= LONG else [(0, 0)]
+                    out += [(row, hash((g, i, size, end)), True) for g, i in places for end in ends[size]]
+            rows, keys, kind = zip(*out, strict=True)
+            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(rows)) for c in batch.columns), pa.array(keys), pa.array(kind)], names=["word", "n", "place", "pivot"])
+
+    found = stored(words.select("word", "n").mapInArrow(describe, "word string, n long, place long, pivot boolean"), "letter-pairs")
+    one = found.where("pivot").select("place", F.col("word").alias("a"), F.col("n").alias("a_n"))
+    other = found.where("not pivot").select("place", F.col("word").alias("b"), F.col("n").alias("b_n"))
+    near = one.join(other, "place").where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
     swap = F.col("a") > F.col("b")
     side = lambda x, y: F.when(swap, F.col(y)).otherwise(F.col(x)).alias(x)
     return near.select(side("a", "b"), side("a_n", "b_n"), side("b", "a"), side("b_n", "a_n")).distinct()
