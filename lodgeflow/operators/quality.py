@@ -185,12 +185,12 @@ def equality_failures(result: DataFrame) -> Column:
     return a + b + F.abs(a - b)
 
 
-def cardinality_equality(df: DataFrame, column: str, to: DataFrame, field: str) -> DataFrame:
-    """``side, value, num_rows`` for (value, row count) pairs present on one side only."""
+def cardinality_equality(df: DataFrame, column: str, to: DataFrame, field: str, sides: tuple[str, str] = ("left", "right")) -> DataFrame:
+    """``side, value, num_rows`` for (value, row count) pairs present on one side only; ``sides`` names the two tables."""
     a = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("num_rows"))
     b = to.where(F.col(field).isNotNull()).groupBy(F.col(field).alias("value")).agg(F.count(F.lit(1)).alias("num_rows"))
-    return a.subtract(b).select(F.lit("clicks").alias("side"), "value", "num_rows").unionByName(
-        b.subtract(a).select(F.lit("impressions").alias("side"), "value", "num_rows")
+    return a.subtract(b).select(F.lit(sides[0]).alias("side"), "value", "num_rows").unionByName(
+        b.subtract(a).select(F.lit(sides[1]).alias("side"), "value", "num_rows")
     )
 
 

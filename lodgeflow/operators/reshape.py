@@ -217,12 +217,16 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
 
 
 def date_spine(spark: SparkSession, datepart: str, start: dt.date | dt.datetime, end: dt.date | dt.datetime) -> DataFrame:
-    """One ``date_<datepart>`` row per period from ``start`` (included) to ``end`` (excluded)."""
+    """One ``date_<datepart>`` row per period from ``start`` (included) to ``end`` (excluded).
+
+    Periods are counted by the boundaries between ``start`` and ``end``, and
+    begin where ``start`` does: months from the 15th start on the 15th.
+    """
     unit = datepart.upper()
     s = F.date_trunc(datepart, F.lit(start).cast("timestamp"))
     e = F.date_trunc(datepart, F.lit(end).cast("timestamp"))
     n = spark.range(1).select(F.timestamp_diff(unit, s, e).alias("n")).first()["n"]
-    out = spark.range(0, max(int(n), 0)).select(F.timestamp_add(unit, F.col("id"), s).alias(f"date_{datepart.lower()}"))
+    out = spark.range(0, max(int(n), 0)).select(F.timestamp_add(unit, F.col("id"), F.lit(start).cast("timestamp")).alias(f"date_{datepart.lower()}"))
     if isinstance(start, dt.date) and not isinstance(start, dt.datetime) and unit in ("DAY", "WEEK", "MONTH", "QUARTER", "YEAR"):
         out = out.select(F.to_date(f"date_{datepart.lower()}").alias(f"date_{datepart.lower()}"))
     return out

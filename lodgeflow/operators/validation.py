@@ -10,6 +10,8 @@ messages carry their decoded, typed fields.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,6 +127,11 @@ def decode_events(messages: DataFrame, value_col: str = "value") -> DataFrame:
     return out.withColumn("event_time", event_time(F.col("timestamp")))
 
 
+def is_late(lateness: dt.timedelta) -> Column:
+    """Whether a decoded message was received more than ``lateness`` after its event time."""
+    return F.col("received_at") > F.col("event_time") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(int(lateness.total_seconds())))
+
+
 def python_list_text(items: Column) -> Column:
     """An array of strings printed as a Python list: ``['a', "it's"]``."""
     quoted = F.transform(

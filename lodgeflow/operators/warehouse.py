@@ -81,6 +81,21 @@ SUMMARIES = {
 }
 
 
+def all_summaries(bookings: DataFrame) -> DataFrame:
+    """The rows of all three daily summaries in one table, from bookings with their ``stat_date``.
+
+    ``summary`` names the summary and ``group_value`` the hotel, payment method
+    or country; only hotels have an average and a maximum price.
+    """
+    kinds = [("daily_hotel_stats", "hotel_name"), ("payment_method_stats", "payment_method"), ("country_stats", "country_of_user")]
+    kind = F.explode(F.array(*[F.struct(F.lit(name).alias("summary"), F.col(c).alias("group_value")) for name, c in kinds]))
+    rows = bookings.where("stat_date is not null").select("stat_date", "total_price_usd", kind.alias("kind"))
+    hotel = F.when(F.col("kind.summary") == "daily_hotel_stats", F.col("total_price_usd"))
+    return rows.groupBy("kind.summary", "stat_date", "kind.group_value").agg(
+        F.count(F.lit(1)).alias("booking_count"), F.sum("total_price_usd").alias("total_revenue"), F.avg(hotel).alias("avg_price"), F.max(hotel).alias("max_price")
+    )
+
+
 def warehouse_total(bookings: DataFrame) -> DataFrame:
     """The number of de-duplicated bookings."""
     return bookings.agg(F.count(F.lit(1)).alias("total_bookings"))

@@ -192,7 +192,7 @@ def clicks_fewer_than_impressions(spark: SparkSession, root: str) -> DataFrame:
 def click_impression_cardinality(spark: SparkSession, root: str) -> DataFrame:
     """(impression id, row count) pairs that differ between clicks and impressions."""
     t = AdTables(spark, root)
-    return quality.cardinality_equality(t.clicks, "impression_id", t.impressions, "impression_id")
+    return quality.cardinality_equality(t.clicks, "impression_id", t.impressions, "impression_id", ("clicks", "impressions"))
 
 
 def stay_dates_ordered(spark: SparkSession, root: str) -> DataFrame:

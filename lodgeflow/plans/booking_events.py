@@ -38,14 +38,19 @@ def decoded(spark: SparkSession, root: str) -> DataFrame:
     return validation.decode_events(messages(spark, root))
 
 
-def valid_events(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted messages, every delivered copy included."""
-    return decoded(spark, root).where(F.col("is_valid"))
+def decoded_once(spark: SparkSession, root: str) -> DataFrame:
+    """The decoded messages as a stored table, for consumers that need both results and dead letters."""
+    return _stored(decoded(spark, root), "decoded_events")
 
 
-def timed_events(spark: SparkSession, root: str) -> DataFrame:
+def timed(events: DataFrame) -> DataFrame:
     """Accepted messages whose timestamp parses; the stateful consumers work on these."""
-    return valid_events(spark, root).where(F.col("event_time").isNotNull())
+    return events.where(F.col("is_valid") & F.col("event_time").isNotNull())
+
+
+def valid_events(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted messages, every delivered copy included."""
+    return decoded(spark, root).where(F.col("is_valid"))
 
 
 def validate_booking_events(spark: SparkSession, root: str) -> DataFrame:
@@ -53,9 +58,8 @@ def validate_booking_events(spark: SparkSession, root: str) -> DataFrame:
     return decoded(spark, root).select("partition_id", "msg_offset", "is_valid", "errors")
 
 
-def dead_letters(spark: SparkSession, root: str, consumer: str, reject_untimed: bool = False) -> DataFrame:
-    """A consumer's dead letters: rejected messages, and with ``reject_untimed`` valid ones without a time."""
-    d = decoded(spark, root)
+def dead_letters(d: DataFrame, consumer: str, reject_untimed: bool = False) -> DataFrame:
+    """A consumer's dead letters among decoded messages: rejected ones, and with ``reject_untimed`` valid ones without a time."""
     err = validation.error_text(F.col("errors"))
     if reject_untimed:
         err = F.when(F.col("is_valid"), F.lit(UNPARSEABLE_TIME)).otherwise(err)
@@ -67,12 +71,15 @@ def dead_letters(spark: SparkSession, root: str, consumer: str, reject_untimed:
 
 def _stored(df: DataFrame, name: str, partition_col: str | None = None) -> DataFrame:
     """Write ``df`` as a new table under the checkpoint root and return the stored rows."""
-    return sinks.materialize(df, name, "table", scratch_path(df.sparkSession, name), partition_col).select(*df.columns)
+    path = scratch_path(df.sparkSession, name)
+    writer = (sinks.by_partition(df, partition_col) if partition_col else df).write
+    (writer.partitionBy(partition_col) if partition_col else writer).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def fraud_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """The fraud consumer's dead letters: rejected messages, and valid ones whose timestamp does not parse."""
-    return _stored(dead_letters(spark, root, FRAUD_CONSUMER, reject_untimed=True), "fraud_dead_letters")
+    return _stored(dead_letters(decoded(spark, root), FRAUD_CONSUMER, reject_untimed=True), "fraud_dead_letters")
 
 
 def dead_letter_events(spark: SparkSession, root: str, consumer: str = FRAUD_CONSUMER) -> DataFrame:
@@ -82,7 +89,7 @@ def dead_letter_events(spark: SparkSession, root: str, consumer: str = FRAUD_CON
     stored rows.
     """
     path = scratch_path(spark, "dead_letters")
-    dead_letters(spark, root, consumer).write.mode("append").parquet(path)
+    dead_letters(decoded(spark, root), consumer).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -110,7 +117,7 @@ def publish_valid_events(spark: SparkSession, root: str, out: str | None = None)
     return rows
 
 
-def _deduped(spark: SparkSession, root: str, ttl: dt.timedelta) -> DataFrame:
+def _deduped(events: DataFrame, ttl: dt.timedelta) -> DataFrame:
     cols = [
         "booking_id",
         "event_time",
@@ -122,27 +129,28 @@ def _deduped(spark: SparkSession, root: str, ttl: dt.timedelta) -> DataFrame:
         "hotel_name",
         "check_in_date",
     ]
-    return fraud.ttl_dedup(timed_events(spark, root).select(*cols), "booking_id", "event_time", ttl)
+    return fraud.ttl_dedup(timed(events).select(*cols), "booking_id", "event_time", ttl)
 
 
 def ttl_dedup_bookings(spark: SparkSession, root: str, ttl: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
     """Booking events with redeliveries dropped until 24 hours after the last kept one."""
-    return _deduped(spark, root, ttl).select("booking_id", "event_time", "partition_id", "msg_offset", "user_id")
+    return _deduped(decoded(spark, root), ttl).select("booking_id", "event_time", "partition_id", "msg_offset", "user_id")
 
 
-def _velocity(spark: SparkSession, root: str, gap: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
-    return fraud.user_velocity(_deduped(spark, root, dt.timedelta(hours=24)), "user_id", "event_time", gap)
+def _velocity(events: DataFrame, gap: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    return fraud.user_velocity(_deduped(events, dt.timedelta(hours=24)), "user_id", "event_time", gap)
 
 
 def user_booking_velocity(spark: SparkSession, root: str, gap: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Each kept booking's position in its user's session (a gap over one hour starts a new one)."""
-    return _velocity(spark, root, gap).select(
+    return _velocity(decoded(spark, root), gap).select(
         "user_id", "booking_id", "event_time", "partition_id", "msg_offset", "user_booking_count"
     )
 
 
-def fraud_scores(spark: SparkSession, root: str) -> DataFrame:
-    scored = fraud.score_bookings(_velocity(spark, root))
+def fraud_scores(events: DataFrame) -> DataFrame:
+    """The risk score of each newly seen booking among decoded messages."""
+    scored = fraud.score_bookings(_velocity(events))
     return scored.select(
         "booking_id",
         "event_time",
@@ -160,8 +168,31 @@ def fraud_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
 
     Stores the scores and the consumer's dead letters.
     """
-    fraud_dead_letters(spark, root)
-    return _stored(fraud_scores(spark, root), "risk_scores")
+    events = decoded_once(spark, root)
+    _stored(dead_letters(events, FRAUD_CONSUMER, reject_untimed=True), "fraud_dead_letters")
+    return _stored(fraud_scores(events), "risk_scores")
+
+
+ALLOWED_LATENESS = dt.timedelta(minutes=60)
+
+
+def fraud_message_outcomes(spark: SparkSession, root: str, lateness: dt.timedelta = ALLOWED_LATENESS) -> DataFrame:
+    """What the fraud consumer does with every message: ``scored``, ``repeated``, ``late`` or ``dead_letter``.
+
+    A message that is received more than ``lateness`` after its event time is
+    late. Late messages are stored as they came and have no say in what counts
+    as repeated.
+    """
+    events = decoded_once(spark, root)
+    is_late = validation.is_late(lateness)
+    punctual = timed(events).where(~is_late)
+    _stored(timed(events).where(is_late).select("partition_id", "msg_offset", "received_at", "value"), "late_events")
+    kept = _deduped(punctual, dt.timedelta(hours=24)).select("partition_id", "msg_offset", F.lit(True).alias("kept"))
+    dead = ~F.col("is_valid") | F.col("event_time").isNull()
+    outcome = F.when(dead, "dead_letter").when(is_late, "late").when(F.col("kept").isNull(), "repeated").otherwise("scored")
+    return events.join(kept, ["partition_id", "msg_offset"], "left").select(
+        "partition_id", "msg_offset", F.when(~dead, F.col("booking_id")).alias("booking_id"), F.when(~dead, F.col("event_time")).alias("event_time"), outcome.alias("outcome")
+    )
 
 
 LOOKUP_AS_OF = dt.datetime(2025, 10, 15, tzinfo=UTC)
@@ -169,7 +200,7 @@ LOOKUP_AS_OF = dt.datetime(2025, 10, 15, tzinfo=UTC)
 
 def live_risk_lookup(spark: SparkSession, root: str, as_of: dt.datetime = LOOKUP_AS_OF) -> DataFrame:
     """The fraud score of each booking still live (scored within 24 hours) at ``as_of``."""
-    live = fraud.live_risk_scores(fraud_scores(spark, root), as_of)
+    live = fraud.live_risk_scores(fraud_scores(decoded(spark, root)), as_of)
     return live.select(
         "booking_id", "risk", "reasons", "price", "payment_method", "user_booking_count", F.col("event_time").alias("scored_at")
     )
@@ -177,14 +208,16 @@ def live_risk_lookup(spark: SparkSession, root: str, as_of: dt.datetime = LOOKUP
 
 def running_hotel_totals(spark: SparkSession, root: str) -> DataFrame:
     """All-time revenue and booking count per hotel over every delivered valid message; stores the rejected ones."""
-    _stored(dead_letters(spark, root, ANALYTICS_CONSUMER), "analytics_dead_letters")
-    return fraud.running_hotel_totals(valid_events(spark, root))
+    events = decoded_once(spark, root)
+    _stored(dead_letters(events, ANALYTICS_CONSUMER), "analytics_dead_letters")
+    return fraud.running_hotel_totals(events.where("is_valid"))
 
 
 def booking_notification_outbox(spark: SparkSession, root: str, ttl: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
     """One confirmation per booking, redeliveries suppressed for seven days; stores the outbox and the dead letters."""
-    _stored(dead_letters(spark, root, NOTIFICATION_CONSUMER, reject_untimed=True), "notification_dead_letters")
-    return _stored(fraud.notification_outbox(timed_events(spark, root), ttl), "outbox")
+    events = decoded_once(spark, root)
+    _stored(dead_letters(events, NOTIFICATION_CONSUMER, reject_untimed=True), "notification_dead_letters")
+    return _stored(fraud.notification_outbox(timed(events), ttl), "outbox")
 
 
 # Offsets per bucket when checking a partition's sequence, so one partition spreads over many tasks.
@@ -206,8 +239,9 @@ def warehouse_ingest(spark: SparkSession, root: str) -> DataFrame:
     Stores the bookings, their three daily summaries, partitioned by day, and
     the rejected messages; returns the stored bookings.
     """
-    _stored(dead_letters(spark, root, WAREHOUSE_CONSUMER), "warehouse_dead_letters")
-    bookings = _stored(warehouse.warehouse_bookings(valid_events(spark, root)), "warehouse_bookings")
+    events = decoded_once(spark, root)
+    _stored(dead_letters(events, WAREHOUSE_CONSUMER), "warehouse_dead_letters")
+    bookings = _stored(warehouse.warehouse_bookings(events.where("is_valid")), "warehouse_bookings")
     for name, summary in warehouse.SUMMARIES.items():
         _stored(summary(bookings.drop("ingested_at")), name, "stat_date")
     return bookings
@@ -303,7 +337,7 @@ def warehouse_today_refresh(spark: SparkSession, root: str, today: dt.date | Non
     The messages are ingested in arrival-day batches; after each batch only
     the summaries of that batch's arrival day (the consumer's "today") are
     rewritten. Late events are stored but their days never summarised.
-    Returns the stored ``daily_hotel_stats`` with the refresh day of each row.
+    Returns the hotel summaries that are left.
     """
     valid = valid_events(spark, root)
     bookings = warehouse.warehouse_bookings(valid)
@@ -313,7 +347,7 @@ def warehouse_today_refresh(spark: SparkSession, root: str, today: dt.date | Non
     # A day's summary is written when that day is "today" and covers the bookings that arrived by then.
     dated = stored.withColumn("stat_date", warehouse.stat_date(F.col("event_timestamp")))
     refreshed = dated.where(F.col("stat_date").isNotNull() & (F.col("__today") <= F.col("stat_date")))
-    days_with_batches = arrivals.select(F.col("__today").alias("stat_date")).distinct()
+    days_with_batches = messages(spark, root).select(F.to_date("received_at").alias("stat_date")).distinct()
     summarised = refreshed.join(days_with_batches, "stat_date", "left_semi")
     if today is not None:
         summarised = summarised.where(F.col("stat_date") <= F.lit(today))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from lodgeflow.operators.checks import run_checks
 from lodgeflow.plans.ad_checks import mart_checks, raw_checks, staging_checks
 from lodgeflow.plans.ads import AdTables
 from lodgeflow.session import join_path, scratch_path
-from lodgeflow.sources import sinks
+from lodgeflow.sources import releases, sinks
 
 UTC = dt.timezone.utc
 
@@ -102,6 +104,28 @@ def incremental_late_clicks(
     return refresh_fact_table(spark, path, t, lookback)
 
 
+RELEASED_MEASURES = {"impressions": "bigint", "clicks": "bigint", "spend": "decimal(20,4)", "bookings": "bigint", "revenue": "decimal(20,2)"}
+
+
+def ad_report_restatements(spark: SparkSession, root: str, cutoff: dt.datetime = INCREMENTAL_CUTOFF) -> DataFrame:
+    """Daily ad figures that were reported at ``cutoff`` and have changed since, or were missing then.
+
+    Publishes the fact as it was known at ``cutoff`` and as it is known now as
+    two releases of one table, and compares them up to the last day of the first.
+    """
+    t, path = AdTables(spark, root), scratch_path(spark, "ad_fact_releases")
+    known = [df.where(F.coalesce("loaded_at", "event_timestamp") < F.lit(cutoff)) for df in (t.impressions, t.clicks, t.bookings)]
+    old, new = (releases.read_release(spark, path, releases.publish(fact, path, "report_date")) for fact in (marts.fct_ad_performance(*known), t.fact()))
+    keys = ["partner_id", "partner_name", "hotel_name", "country", "placement", "report_date"]
+    last = old.agg(F.max("report_date")).first()[0]
+    before = old.select(*[F.col(k).alias(f"_{k}") for k in keys], *[F.col(m).cast(kind).alias(f"old_{m}") for m, kind in RELEASED_MEASURES.items()], F.lit(True).alias("_known"))
+    now = new.where(F.col("report_date") <= F.lit(last)).select(*keys, *[F.col(m).cast(kind).alias(f"new_{m}") for m, kind in RELEASED_MEASURES.items()])
+    both = now.join(before, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), "left")
+    differs = reduce(or_, [~F.col(f"old_{m}").eqNullSafe(F.col(f"new_{m}")) for m in RELEASED_MEASURES])
+    change = F.when(F.col("_known").isNull(), "added").when(differs, "changed")
+    return both.withColumn("change", change).where("change is not null").select(*keys, "change", *[f"{side}_{m}" for m in RELEASED_MEASURES for side in ("old", "new")])
+
+
 def incremental_equals_full(spark: SparkSession, root: str) -> DataFrame:
     """Rows that differ between the incrementally refreshed fact and a full rebuild."""
     a = fct_ad_performance_incremental(spark, root)

@@ -1,4 +1,4 @@
-"""Marketing and revenue reports: campaigns, attribution, partner outages, booking history and pace."""
+"""Marketing and revenue reports: campaigns, attribution, partner outages and statements, booking history and pace."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodgeflow.functions.numeric import as_decimal, ratio
 from lodgeflow.functions.web import url_parameter
 from lodgeflow.operators import attribution
+from lodgeflow.operators.reshape import date_spine
 from lodgeflow.plans.ads import AdTables
-from lodgeflow.plans.booking_events import timed_events
+from lodgeflow.plans.booking_events import decoded, timed
 from lodgeflow.plans.builds import deduplicate_raw_bookings
 from lodgeflow.session import scratch_path, use_utc
 from lodgeflow.sources import sinks
@@ -123,7 +125,7 @@ def booking_pickup_curve(spark: SparkSession, root: str, days: int = LEAD_DAYS)
 
 def event_lateness_report(spark: SparkSession, root: str, minutes: tuple[int, ...] = LATENESS_MINUTES) -> DataFrame:
     """How many messages, and bookings with every copy, a streaming job would lose at each allowed lateness."""
-    events = timed_events(spark, root).select("booking_id", (F.unix_micros("received_at") - F.unix_micros("event_time")).alias("late"))
+    events = timed(decoded(spark, root)).select("booking_id", (F.unix_micros("received_at") - F.unix_micros("event_time")).alias("late"))
     limit = lambda m: F.lit(m * 60_000_000)
     by_booking = events.groupBy("booking_id").agg(F.count("*").alias("n"), F.min("late").alias("least"), *(F.count_if(F.col("late") > limit(m)).alias(f"late_{m}") for m in minutes))
     total = by_booking.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("messages"), *(F.coalesce(F.sum(f"late_{m}"), F.lit(0)).alias(f"late_{m}") for m in minutes),
@@ -131,3 +133,39 @@ def event_lateness_report(spark: SparkSession, root: str, minutes: tuple[int, ..
     rows = F.array(*(F.struct(F.lit(m).alias("allowed_minutes"), "messages", F.col(f"late_{m}").alias("late_messages"), F.col(f"lost_{m}").alias("lost_bookings")) for m in minutes))
     share = F.when(F.col("messages") > 0, F.round(F.col("late_messages").cast("decimal(20,0)") / F.col("messages"), 6)).otherwise(F.lit(0))
     return total.select(F.inline(rows)).withColumn("late_share", share.cast("decimal(10,6)"))
+
+
+STATEMENT_SPAN = (dt.date(2025, 8, 15), dt.date(2025, 12, 15))
+
+
+def partner_monthly_statement(spark: SparkSession, root: str, span: tuple[dt.date, dt.date] = STATEMENT_SPAN) -> DataFrame:
+    """What each ad partner delivered in each billing month, to check its invoice.
+
+    Months begin on the day of the month that ``span`` begins on. An impression
+    is billed once; its clicks and their bookings count in its own month,
+    whenever they happened. Partners have a row for months without impressions too.
+    """
+    t = AdTables(spark, root)
+    starts = [r.date_month for r in date_spine(spark, "month", *span).collect()]  # one for each billing month
+    month = F.add_months(F.lit(span[0]), F.floor(F.months_between(F.to_date("event_timestamp"), F.lit(span[0]))).cast("int")).alias("period_start")
+    shown = t.impressions.select("impression_id", "partner_id", "partner_name", "bid_amount_usd", "event_timestamp", month)
+
+    once = shown.groupBy("impression_id", "partner_id", "period_start").agg(F.max("bid_amount_usd").alias("bid"))
+    delivered = once.groupBy("partner_id", "period_start").agg(F.count("*").alias("impressions"), F.sum("bid").alias("spend"))
+    clicks = attribution.clicks_enriched(t.clicks, t.impressions).withColumnRenamed("impression_timestamp", "event_timestamp")
+    clicks = clicks.select("click_id", "booking_id", "partner_id", month)
+    clicked = clicks.groupBy("partner_id", "period_start").agg(F.count_distinct("click_id").alias("clicks"))
+    booked = clicks.join(_priced_bookings(spark, root).select("booking_id"), "booking_id").groupBy("partner_id", "period_start").agg(F.count_distinct("booking_id").alias("bookings"))
+
+    # a partner's name is the one on its latest impression up to the end of the month
+    named = shown.groupBy("partner_id", "period_start").agg(F.max(F.struct("event_timestamp", "partner_name")).alias("latest"))
+    partners = named.select("partner_id").distinct().withColumn("period_start", F.explode(F.array(*map(F.lit, starts))))
+    so_far = Window.partitionBy("partner_id").orderBy("period_start").rowsBetween(Window.unboundedPreceding, 0)
+    rows = partners.join(named, ["partner_id", "period_start"], "full").withColumn("partner_name", F.max("latest").over(so_far)["partner_name"])
+    rows = rows.where(F.col("period_start").isin(starts))
+    for part in (delivered, clicked, booked):
+        rows = rows.join(part, ["partner_id", "period_start"], "left")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    rows = rows.select("period_start", F.add_months("period_start", 1).alias("period_end"), "partner_id", "partner_name", count("impressions"), count("clicks"), count("bookings"),
+                       F.coalesce("spend", F.lit(0)).cast("decimal(20,4)").alias("spend"))
+    return rows.withColumn("cost_per_click", ratio("spend", as_decimal("clicks"), 4)).withColumn("cost_per_booking", ratio("spend", as_decimal("bookings"), 4))

@@ -52,7 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for jobs that write intermediate tables")
     root = tempfile.mkdtemp(prefix="lodgeflow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     return root
 

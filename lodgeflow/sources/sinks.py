@@ -120,8 +120,9 @@ def upsert_partitioned(
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None, partition_col: str | None = None) -> DataFrame:
     """Save a result as a temporary view, pass it on inlined, or rebuild it as a table.
 
-    ``kind="table"`` writes to ``path`` (replacing the previous table) and
-    returns the table as read back, so later steps read the stored rows.
+    ``kind="table"`` publishes a new release of the table at ``path`` (see
+    ``releases``) and returns it as read back, so later steps read the stored
+    rows and a failed write leaves readers on the previous table.
     """
     if kind == "view":
         df.createOrReplaceTempView(name)
@@ -130,11 +131,9 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
         return df
     if kind != "table" or path is None:
         raise ValueError("kind must be 'view', 'ephemeral' or 'table' with a path")
-    writer = (by_partition(df, partition_col) if partition_col else df).write.mode("overwrite")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    from lodgeflow.sources import releases  # which writes with the functions above
+
+    return releases.read_release(df.sparkSession, path, releases.publish(df, path, partition_col))
 
 
 def dead_letter(rejected: DataFrame, consumer: str, failed_at: dt.datetime | None = None) -> DataFrame:

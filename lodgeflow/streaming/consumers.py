@@ -11,8 +11,11 @@ its own checkpoint, so it resumes where it stopped:
 * notifications - one confirmation per booking into an outbox table;
 * warehouse - de-duplicated bookings plus daily summaries, per micro-batch.
 
-Event time drives expiry; ``watermark`` bounds the state and rows later than
-it are dropped by the stateful consumers.
+Event time drives expiry and ``watermark`` bounds the state. Messages received
+more than ``lateness`` after their event time are appended to a table of their
+own, text unchanged, before they reach the state, so that none is lost unseen.
+Keep ``watermark`` at least as long as ``lateness``, plus what partitions may
+lag behind each other.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lodgeflow.operators import fraud, validation, warehouse
 from lodgeflow.schemas import BOOKING_MESSAGES
 from lodgeflow.session import join_path, use_utc
-from lodgeflow.sources import sinks
+from lodgeflow.sources import releases, sinks
 from lodgeflow.streaming.state import session_count_state, ttl_dedup_state
 
 UNPARSEABLE_TIME = "unparseable timestamp"
@@ -80,6 +83,16 @@ def _dead_letter_query(decoded: DataFrame, consumer: str, out: str, checkpoint:
     )
 
 
+def _late_query(decoded: DataFrame, consumer: str, lateness: dt.timedelta, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    late = decoded.where(F.col("is_valid") & validation.is_late(lateness)).select("partition_id", "msg_offset", "received_at", "value")
+    return (
+        late.writeStream.format("parquet")
+        .option("checkpointLocation", join_path(checkpoint, "late", consumer))
+        .trigger(**trigger)
+        .start(join_path(out, "late", consumer))
+    )
+
+
 KEPT = T.StructType(
     [
         T.StructField("booking_id", T.StringType()),
@@ -95,8 +108,8 @@ KEPT = T.StructType(
 )
 
 
-def _kept_events(decoded: DataFrame, ttl: dt.timedelta, watermark: str) -> DataFrame:
-    timed = decoded.where(F.col("is_valid") & F.col("event_time").isNotNull()).select(*KEPT.fieldNames())
+def _kept_events(decoded: DataFrame, ttl: dt.timedelta, watermark: str, lateness: dt.timedelta) -> DataFrame:
+    timed = decoded.where(F.col("is_valid") & F.col("event_time").isNotNull() & ~validation.is_late(lateness)).select(*KEPT.fieldNames())
     return (
         timed.withWatermark("event_time", watermark)
         .groupBy("booking_id")
@@ -117,7 +130,7 @@ def fraud_consumer(
     checkpoint: str,
     watermark: str = "48 hours",
     ttl: dt.timedelta = dt.timedelta(hours=24),
-    gap: dt.timedelta = dt.timedelta(hours=1),
+    lateness: dt.timedelta = dt.timedelta(hours=48),
     trigger: dict | None = None,
 ) -> list[StreamingQuery]:
     """Start the fraud consumer; scores are appended to ``out/risk_scores``.
@@ -125,19 +138,20 @@ def fraud_consumer(
     Query 1 keeps each booking's first event per 24 hours (``out/kept``);
     query 2 reads those as a stream, numbers them in the user's session and
     applies the risk rules. Rejected and untimed messages go to
-    ``out/dead_letters/fraud-detection-service``.
+    ``out/dead_letters/fraud-detection-service``, late ones to
+    ``out/late/fraud-detection-service``.
     """
     trigger = trigger or {"availableNow": True}
     decoded = validation.decode_events(source)
     letters = _dead_letter_query(decoded, "fraud-detection-service", out, checkpoint, True, trigger)
     kept = (
-        _kept_events(decoded, ttl, watermark)
+        _kept_events(decoded, ttl, watermark, lateness)
         .writeStream.format("parquet")
         .option("checkpointLocation", join_path(checkpoint, "kept"))
         .trigger(**trigger)
         .start(join_path(out, "kept"))
     )
-    return [letters, kept]
+    return [letters, _late_query(decoded, "fraud-detection-service", lateness, out, checkpoint, trigger), kept]
 
 
 SCORED_STATE = "count long, last timestamp"
@@ -187,8 +201,8 @@ def fraud_scoring_query(
 def analytics_consumer(spark: SparkSession, source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Running revenue and booking count per hotel; every valid delivery counts.
 
-    The totals live in the query's state and are rewritten to
-    ``out/hotel_totals`` after each micro-batch.
+    The totals live in the query's state and are published as a new release
+    of ``out/hotel_totals`` after each micro-batch.
     """
     trigger = trigger or {"availableNow": True}
     decoded = validation.decode_events(source)
@@ -197,7 +211,7 @@ def analytics_consumer(spark: SparkSession, source: DataFrame, out: str, checkpo
     target = join_path(out, "hotel_totals")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        releases.publish(batch, target)
 
     q = (
         totals.writeStream.outputMode("complete")
@@ -216,6 +230,7 @@ def notification_consumer(
     checkpoint: str,
     watermark: str = "48 hours",
     ttl: dt.timedelta = dt.timedelta(days=7),
+    lateness: dt.timedelta = dt.timedelta(hours=48),
     trigger: dict | None = None,
 ) -> list[StreamingQuery]:
     """One confirmation per booking into ``out/outbox``; redeliveries within ``ttl`` are suppressed.
@@ -226,7 +241,7 @@ def notification_consumer(
     trigger = trigger or {"availableNow": True}
     decoded = validation.decode_events(source)
     letters = _dead_letter_query(decoded, "notification-service", out, checkpoint, True, trigger)
-    kept = _kept_events(decoded, ttl, watermark)
+    kept = _kept_events(decoded, ttl, watermark, lateness)
     outbox = kept.select(
         "booking_id",
         "event_time",
@@ -239,7 +254,7 @@ def notification_consumer(
         .trigger(**trigger)
         .start(join_path(out, "outbox"))
     )
-    return [letters, q]
+    return [letters, _late_query(decoded, "notification-service", lateness, out, checkpoint, trigger), q]
 
 
 def warehouse_batch(batch: DataFrame, batch_id: int, out: str, refresh: str = "touched", today: dt.date | None = None) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -35,8 +34,6 @@ def sf0001(data_dir) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("lodgeflow-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lodgeflow-tests-"))
     yield session
 
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lodgeflow.plans import booking_events as be
+from lodgeflow.sources.releases import read_release
 from lodgeflow.streaming import consumers as C
 from tests import event_model as model
 
@@ -68,7 +69,7 @@ def test_fraud_and_notifications_equal_batch_across_restart(spark, sf001, stream
     outbox = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "outbox")).collect())
     assert outbox == sorted(tuple(r) for r in be.booking_notification_outbox(spark, sf001).collect())
     letters = spark.read.parquet(os.path.join(out, "dead_letters", "fraud-detection-service"))
-    assert letters.count() == be.dead_letters(spark, sf001, "fraud-detection-service", reject_untimed=True).count()
+    assert letters.count() == be.dead_letters(be.decoded(spark, sf001), "fraud-detection-service", reject_untimed=True).count()
 
 
 def test_analytics_and_warehouse_equal_batch_across_restart(spark, sf001, stream_dirs):
@@ -79,7 +80,7 @@ def test_analytics_and_warehouse_equal_batch_across_restart(spark, sf001, stream
         stream = _feed(spark, d, parts, schema, upto)
         _run(C.analytics_consumer(spark, stream, out, ck))
         C.warehouse_consumer(spark, stream, out, ck).awaitTermination()
-    totals = {r.hotel_name: (round(r.total_revenue, 6), r.booking_count) for r in spark.read.parquet(os.path.join(out, "hotel_totals")).collect()}
+    totals = {r.hotel_name: (round(r.total_revenue, 6), r.booking_count) for r in read_release(spark, os.path.join(out, "hotel_totals")).collect()}
     want = {r.hotel_name: (round(r.total_revenue, 6), r.booking_count) for r in be.running_hotel_totals(spark, sf001).collect()}
     assert totals == want
     stored = C.read_warehouse_bookings(spark, out).drop("ingested_at")
