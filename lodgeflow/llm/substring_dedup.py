@@ -27,7 +27,7 @@ from lodgeflow.llm.common import row_key
 LENGTH, GRAM = 50, 16
 SIDE = LENGTH - GRAM
 #: Bytes of text for each bucket, and that a task scans at a time.
-BUCKET_BYTES, SCAN = 32 << 20, 1 << 18
+BUCKET_BYTES, SCAN = 12 << 20, 1 << 18
 #: Bytes of text that a task holds anchors of before it passes them on.
 PIECE = 8 << 20
 NO_ID = 2**63 - 1
@@ -228,14 +228,15 @@ def _repeats(rows: DataFrame, splitters: np.ndarray) -> DataFrame:
             held, first = np.unique(bucket[order], return_index=True)
             for b, k in zip(held, np.split(order, first[1:]), strict=True):
                 yield pa.RecordBatch.from_pydict({"bucket": pa.array([b], pa.int32()), "ids": [ids[own[k]].tobytes()], "keys": [keys[own[k]].tobytes()], "places": [at[k].tobytes()],
-                                                  "sides": [left[k].tobytes() + right[k].tobytes()], "around": [around[k].tobytes()]})
+                                                  "sides": [left[k].tobytes() + right[k].tobytes()], "around": [pa.compress(around[k].tobytes(), "zstd", asbytes=True)]})
 
     def compare(table: pa.Table) -> pa.Table:
         whole = lambda c, t: np.frombuffer(b"".join(table.column(c).to_pylist()), t)
         ids, keys, places = whole("ids", np.int64), whole("keys", np.int64), whole("places", np.int64)
         sides = [np.frombuffer(x, np.uint8).reshape(2, -1) for x in table.column("sides").to_pylist()]
         left, right = np.concatenate(sides, axis=1)
-        around = whole("around", np.uint8).reshape(-1, SIDE + LENGTH)
+        packed = zip(table.column("around").to_pylist(), sides, strict=True)
+        around = np.concatenate([np.frombuffer(pa.decompress(x, s.shape[1] * (SIDE + LENGTH), "zstd"), np.uint8) for x, s in packed]).reshape(-1, SIDE + LENGTH)
         # of equal surroundings only the smallest id can be the earlier document for others
         low, high = covered(around, left, right, ids)
         hit = np.flatnonzero(high >= 0)
