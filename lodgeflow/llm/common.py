@@ -30,7 +30,7 @@ def row_key(*columns: str) -> Column:
 
 
 def running_total(rows: DataFrame, group: list[str], order: list[str], value: Column, out: str,
-                  rows_per_slice: int = 20_000) -> DataFrame:
+                  rows_per_slice: int = 4_000) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows before this one in its group.
 
     A group is cut into slices by a hash of ``order``; totals run within each

@@ -139,11 +139,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total: floa
     blocks = slots.select("shard", "slot", "source_no", "epoch", taken.alias("words"),
                           block_at("place", F.expr(f"source_words div {block_words}"), "source_no", "epoch").alias("block"))
 
+    blocks = stored(blocks, "mix-blocks")
     spans = running_total(stored(sizes.where("size > 0").select("source_no", "doc_id", "key", "size"), "spans"),
                           ["source_no"], ["doc_id", "key"], F.col("size"), "begin")
     spans = spans.withColumn("block", F.explode(F.expr(f"sequence(begin div {block_words}, (begin + size - 1) div {block_words})")))
     spans = spans.withColumn("shift", F.col("block") * block_words - F.col("begin"))
-    joined = blocks.join(spans, ["source_no", "block"]).select(
+    joined = blocks.join(spans.hint("merge"), ["source_no", "block"]).select(
         "shard", "slot", "epoch", "doc_id", "key", F.greatest(F.lit(0), "shift").alias("from_word"),
         F.least("size", F.col("shift") + F.col("words")).alias("to_word"))
     return Mix(sizes, blocks, joined.where("to_word > from_word"))
@@ -191,11 +192,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     span = F.struct(F.col("from_word").alias("a"), F.col("to_word").alias("b"))
     copies = mix.pieces.groupBy("doc_id", "key", "epoch").agg(F.collect_list(span).alias("_spans"), F.sum("to_word").alias("_to"), F.sum("from_word").alias("_from"))
     copies = copies.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "_spans", (F.col("_to") - F.col("_from")).alias("_taken"))
-    rows = docs.withColumn("_row", row_key("doc_id", "text"))
+    # the input's columns travel in a struct, so that they can have any name
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("own"), row_key("doc_id", "text").alias("own_key"))
     size = F.regexp_count("text", F.lit(WORD))
-    joined = rows.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_key")))
-    text = cut("text", size, "_taken", "_spans")
-    out = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast("long"))
-    return out.select(*docs.columns).unionByName(docs.where(F.coalesce(size, F.lit(0)) == 0))
+    joined = rows.join(copies, F.col("own").eqNullSafe(F.col("_id")) & (F.col("own_key") == F.col("_key")))
+    out = joined.select("row", cut("row.text", F.regexp_count("row.text", F.lit(WORD)), "_taken", "_spans").alias("cut"))
+    new = {"text": F.col("cut"), "n_chars": F.length("cut").cast("long")}
+    out = out.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    return out.unionByName(docs.where(F.coalesce(size, F.lit(0)) == 0))

@@ -122,7 +122,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     slots = plan.withColumn("k", F.explode(F.expr("sequence(k, least(k + 4095, n - 1))"))).select(
         "length", (F.col("first_rank") + F.col("k")).alias("rank"), (F.col("first_sequence") + F.col("k")).alias("sequence_id"), "offset")
     ranked = running_total(pieces, ["length"], ["doc_id", "piece"], F.lit(1), "rank")
-    return ranked.join(slots, ["length", "rank"]).select(*pieces.columns, "sequence_id", "offset")
+    return ranked.hint("merge").join(slots, ["length", "rank"]).select(*pieces.columns, "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
