@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.web import url_host
+from lodgeflow.llm.common import join_counted, stored
 
 #: Elements whose content is no text of the page.
 RAW = "script style noscript template svg math iframe object canvas textarea select title".split()
@@ -31,9 +32,11 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 AROUND = re.compile(r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|adsense|banner|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|search|"
                     r"nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|toc|sidebar|side-?bar|widget|footer|header|masthead|topbar|toolbar|"
                     r"comments?|disqus|respond|replies|share|sharing|social|related|recommended|contentinfo|complementary)(?:$|[^a-z])")
+#: Names of what holds reader comments, which can be longer than the article.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|comments?-?(?:list|area|section|thread)|disqus(?:_thread)?|replies)(?:$|\s)")
 #: A class of tokens belongs to the template if this share of the host's pages has it, and at least so many.
 SHARE, LEAST_PAGES = 0.5, 4
-#: Parts that a host's pages are dealt out in to meet their template.
+#: Parts that a host's classes are dealt out in to meet its number of pages.
 PARTS = 64
 
 _PART = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?][^>]*>", re.S | re.I)
@@ -89,7 +92,7 @@ def _blocks(page: str) -> Iterator[tuple[str, str | None, bool, bool, tuple[list
                     for element in named:
                         element.clear()
                 elif names and tag not in ("html", "head", "body") and AROUND.search(names):
-                    named = (*named, [tag])
+                    named = (*named, [COMMENTS.search(names) is not None])
                 open_.append((tag, around, article, named))
             yield f"<{tag} {names}>", None, False, False, ()
     if at < len(page):
@@ -152,32 +155,36 @@ def page_templates(pages: DataFrame) -> DataFrame:
 
 
 def _without_named(blocks: list[tuple[str, tuple[list, ...]]]) -> list[str]:
-    """The texts outside elements named as surrounding an article; one with half of all text or more is the article's own."""
+    """The texts outside elements named as surrounding an article.
+
+    One with half of all text or more is the article's own, unless its name
+    says that it holds comments and there is other text.
+    """
     sizes: Counter[int] = Counter()
     for text, named in blocks:
         sizes.update({id(element): len(text) for element in named if element})
-    half = sum(len(text) for text, _ in blocks) / 2
-    return [text for text, named in blocks if all(not element or sizes[id(element)] >= half for element in named)]
+    whole = sum(len(text) for text, _ in blocks)
+    return [text for text, named in blocks if all(not element or sizes[id(element)] >= (whole if element[0] else whole / 2) for element in named)]
 
 
 def main_text(page: str, template: set[int] | None) -> str:
     """The article of a page: of the blocks in the template's slots those inside article or main, or if there are none, all that are not around an article.
 
-    Without a template (None), class names tell what else surrounds the article.
+    Class names tell what else surrounds the article, such as comments and
+    adverts, which differ from page to page and so are no part of a template.
     """
     inside, other = [], []
     for tag, text, around, article, named in list(_blocks(page)):
         if not tag and not around and (not template or _token(text, True) not in template):
             (inside if article else other).append((text, named))
-    blocks = inside or other
-    return " ".join(_without_named(blocks) if template is None else [text for text, _ in blocks])
+    return " ".join(_without_named(inside or other))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every page; NULL or empty html gives an empty text.
 
-    Pages without a url share one host. The pages of a host meet copies of its
-    template in many tasks.
+    Pages without a url share one host. The pages of a large host
+    stay spread over all tasks, where its template is sent.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,7 +192,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
-    rows = rows.withColumn("host", _host()).withColumn("part", F.pmod(F.hash("page_id", "url"), F.lit(PARTS)))
-    templates = page_templates(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    joined = rows.join(templates, ["host", "part"], "left")
+    rows = rows.withColumn("host", _host())
+    hosts = rows.groupBy("host").agg(F.count("*").alias("uses")).join(page_templates(pages), "host", "left")
+    joined = join_counted(rows, stored(hosts, "page-templates"), "host", "uses")
     return joined.select("page_id", "url", "html", "texts").mapInArrow(run, "page_id long, url string, text string, n_chars long")
