@@ -251,6 +251,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     found = near_duplicates(docs, **options)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key"))
     kept = found.groupBy("component").agg(first.alias("k")).select(F.col("k.doc_id").alias("_id"), F.col("k.key").alias("_key"))
-    rows = docs.withColumn("_row", row_key("doc_id", "text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == F.col("_key"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_row"]).select(*docs.columns)
+    # the input's columns travel in a struct, so that they can have any name
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("own"), row_key("doc_id", "text").alias("own_key"))
+    same = F.col("own").eqNullSafe(F.col("_id")) & (F.col("own_key") == F.col("_key"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["own", "own_key"]).select("row.*")

@@ -379,3 +379,44 @@ def test_running_total_over_slices(spark):
     got = common.running_total(frame, ["g"], ["id"], F.lit(1), "n", rows_per_slice=100).collect()
     for g in range(3):
         assert sorted(r.n for r in got if r.g == g) == list(range(len([r for r in got if r.g == g])))
+
+
+def test_comments_and_adverts_are_no_text_on_hosts_with_a_template(spark):
+    """Made-up pages whose comments, adverts and sidebars differ from page to page, some longer than the story."""
+    page = ("<html><body><div class=top>Our site</div><div class='has-sidebar'><article><h1>{0}</h1><p>Story of {0}</p><div class='comments'><p>{1}</p></div></article></div>"
+            "<div class='advert'>Buy {0}</div><div class='sidebar'>More {0}</div></body></html>")
+    plain = "<html><body><div class=top>Our site</div><div class=story><p>Story of {0}</p></div><div class='comments'><p>{1}</p></div><div class='advert'>Buy {0}</div></body></html>"
+    said = [f"I liked {w} " * 9 for w in WORDS[:8]]
+    assert page_texts(spark, [(f"http://a.example/{w}", page.format(w, c)) for w, c in zip(WORDS, said)]) == [f"{w} Story of {w}" for w in WORDS[:8]]
+    assert page_texts(spark, [(f"http://b.example/{w}", plain.format(w, c)) for w, c in zip(WORDS, said)]) == [f"Story of {w}" for w in WORDS[:8]]
+
+
+def test_repeated_lines_against_brute_force(spark):
+    """Every stretch of lines with 25 words or more that also stands at an earlier place is gone, and nothing else."""
+    rng = random.Random(5)
+    lines = [sentence(rng, rng.choice((1, 3, 9, 14, 30))) for _ in range(40)]
+    texts = []
+    for _ in range(50):
+        parts = [lines[a: a + rng.randint(1, 7)] for a in rng.choices(range(34), k=rng.randint(1, 4))]
+        texts.append([x for part in parts for x in (*part, sentence(rng, 2))])
+    seen, want = set(), []
+    for text in texts:
+        gone = set()
+        for a in range(len(text)):
+            for b in range(a + 1, len(text) + 1):
+                if sum(len(x.split()) for x in text[a:b]) >= 25:
+                    if tuple(text[a:b]) in seen:
+                        gone.update(range(a, b))
+                    seen.add(tuple(text[a:b]))
+        want.append("\n".join(x for i, x in enumerate(text) if i not in gone))
+    frame = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
+def test_input_columns_can_have_any_name(spark):
+    names = ["_id", "_key", "_row", "_doc", "removed", "row", "own", "n", "key", "_of", "lines", "_spans", "component", "_taken"]
+    frame = spark.createDataFrame([(i, f"{WORDS[i]} " * 30, "web", *names) for i in range(3)], ["doc_id", "text", "source", *names])
+    for out in (line_dedup.drop_repeated_lines(frame), simhash.drop_near_duplicates(frame), mixing.mixed_documents(frame)):
+        rows = out.collect()
+        assert len(rows) >= 3 and all(r[c] == c for r in rows for c in names)
