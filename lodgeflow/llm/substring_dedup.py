@@ -6,7 +6,8 @@ same place. Anchors that only one document has are left out first. The
 suffixes at the others, with the bytes before them, are range partitioned by
 their leading bytes at sampled splitters; each bucket sorts them, compares
 neighbours, and so finds which strings around an anchor an earlier document
-has as well.
+has as well. Surroundings that a task meets in several documents leave it once,
+so a passage that very many documents hold stays small.
 """
 
 from __future__ import annotations
@@ -107,6 +108,17 @@ def _unpacked(data: bytes) -> np.ndarray:
     return grams.view("<u8").ravel()
 
 
+def _groups(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct ``keys``, which are sorted, and the ``values`` of each."""
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.split(values, first[1:]) if len(first) else []
+
+
+def _run_lengths(ids: np.ndarray) -> bytes:
+    """Sorted ids as pairs of an id and how often it occurs."""
+    return np.stack(np.unique(ids, return_counts=True), axis=1).astype(np.int64).tobytes()
+
+
 def _shared_anchors(rows: DataFrame, buckets: int) -> DataFrame:
     """(id, grams): for each document the hashes of its anchors that another document has too."""
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,14 +143,20 @@ def _shared_anchors(rows: DataFrame, buckets: int) -> DataFrame:
         first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
         several = np.repeat(np.minimum.reduceat(ids, first) < np.maximum.reduceat(ids, first), np.diff(np.append(first, len(ids))))
         ids, grams = ids[several], grams[several]
+        part = ids % buckets
+        order = np.lexsort((ids, part))
+        held, groups = _groups(part[order], order)
+        return pa.table({"part": pa.array(held, pa.int64()), "ids": pa.array([_run_lengths(ids[k]) for k in groups], pa.binary()), "grams": pa.array([_packed(grams[k]) for k in groups], pa.binary())})
+
+    def by_document(table: pa.Table) -> pa.Table:
+        runs = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64).reshape(-1, 2)
+        ids, grams = np.repeat(runs[:, 0], runs[:, 1]), _unpacked(b"".join(table.column("grams").to_pylist()))
         order = np.argsort(ids, kind="stable")
-        ids, grams = ids[order], grams[order]
-        first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
-        ends = np.append(first[1:], len(ids))[: len(first)]
-        return pa.table({"id": pa.array(ids[first]), "grams": pa.array([_packed(grams[a:b]) for a, b in zip(first, ends, strict=True)], pa.binary())})
+        held, groups = _groups(ids[order], order)
+        return pa.table({"id": pa.array(held, pa.int64()), "grams": pa.array([_packed(grams[k]) for k in groups], pa.binary())})
 
     packed = rows.select("id", "text").mapInArrow(spread, "bucket int, ids binary, own binary, grams binary")
-    return packed.groupBy("bucket").applyInArrow(shared, "id long, grams binary").groupBy("id").agg(F.collect_list("grams").alias("grams"))
+    return packed.groupBy("bucket").applyInArrow(shared, "part long, ids binary, grams binary").groupBy("part").applyInArrow(by_document, "id long, grams binary")
 
 
 def _around(text: bytes, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -204,13 +222,50 @@ def covered(rows: np.ndarray, left: np.ndarray, right: np.ndarray, ids: np.ndarr
     return low, high
 
 
+def _repeated_here(around: np.ndarray, left: np.ndarray, right: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether equal surroundings with a smaller id are among these. The others alone need comparing with those of other tasks."""
+    words = np.zeros((len(around), -(-(SIDE + LENGTH + 2) // 8) * 8), np.uint8)
+    words[:, : SIDE + LENGTH], words[:, -2], words[:, -1] = around, left, right
+    words = words.view(np.uint64)
+    h = np.zeros(len(words), np.uint64)
+    for k in range(words.shape[1]):
+        h = (h ^ words[:, k]) * _A
+        h ^= h >> np.uint64(31)
+    order = np.lexsort((ids, h))
+    new = np.append(True, (words[order[1:]] != words[order[:-1]]).any(1))
+    least = ids[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    repeated = np.zeros(len(ids), bool)
+    repeated[order] = ids[order] > least
+    return repeated
+
+
+def _by_part(ids: np.ndarray, keys: np.ndarray, spans: np.ndarray, parts: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    """(part, ids, keys, spans) with the spans of each document joined; a document's part follows from its key."""
+    if not len(ids):
+        return
+    order = np.lexsort((keys, ids))
+    ids, keys, spans = ids[order], keys[order], spans[order]
+    document = np.cumsum(np.append(False, (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])))
+    first = np.flatnonzero(np.append(True, document[1:] != document[:-1]))
+    joined = _union(spans + (document << 40)[:, None])  # documents lie too far apart to touch
+    document = joined[:, 0] >> 40
+    spans = joined - (document << 40)[:, None]
+    ids, keys = ids[first][document], keys[first][document]
+    part = keys % parts
+    order = np.argsort(part, kind="stable")
+    for p, k in zip(*_groups(part[order], order), strict=True):
+        yield int(p), ids[k].tobytes(), keys[k].tobytes(), spans[k].tobytes()
+
+
 def _repeats(rows: DataFrame, splitters: np.ndarray) -> DataFrame:
     """(id, spans): for each document pairs (key, begin and end of removed strings). ``rows`` have the shared anchors in ``grams``."""
+    buckets = len(splitters) + 1
+
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             texts = _bytes(batch)
             own, place, gram = anchors(texts)
-            wanted = [_unpacked(b"".join(g)) for g in batch.column("grams").to_pylist()]
+            wanted = [_unpacked(g) for g in batch.column("grams").to_pylist()]
             ends = np.searchsorted(own, np.arange(len(texts) + 1))
             parts = []
             for i, text in enumerate(texts):
@@ -223,6 +278,12 @@ def _repeats(rows: DataFrame, splitters: np.ndarray) -> DataFrame:
             lead = np.ascontiguousarray(around[:, SIDE: SIDE + GRAM]).view(f"S{GRAM}").ravel()
             bucket = np.searchsorted(splitters, lead, side="right")
             ids, keys = batch.column("id").to_numpy(), batch.column("key").to_numpy()
+            known = _repeated_here(around, left, right, ids[own])
+            spans = np.stack([at - left, at + GRAM + right], axis=1)[known]
+            for part, *packed in _by_part(ids[own[known]], keys[own[known]], spans, buckets):
+                yield pa.RecordBatch.from_pydict({"bucket": pa.array([-1 - part], pa.int32()), **{c: [x] for c, x in zip(("ids", "keys", "places"), packed, strict=True)},
+                                                  "sides": pa.array([None], pa.binary()), "around": pa.array([None], pa.binary())})
+            own, at, around, left, right, bucket = (x[~known] for x in (own, at, around, left, right, bucket))
             # in sorted order, equal surroundings are neighbours, which compresses them well
             order = np.lexsort((np.ascontiguousarray(around[:, SIDE: SIDE + 8]).view(">u8").ravel(), bucket))
             held, first = np.unique(bucket[order], return_index=True)
@@ -231,24 +292,33 @@ def _repeats(rows: DataFrame, splitters: np.ndarray) -> DataFrame:
                                                   "sides": [left[k].tobytes() + right[k].tobytes()], "around": [pa.compress(around[k].tobytes(), "zstd", asbytes=True)]})
 
     def compare(table: pa.Table) -> pa.Table:
-        whole = lambda c, t: np.frombuffer(b"".join(table.column(c).to_pylist()), t)
-        ids, keys, places = whole("ids", np.int64), whole("keys", np.int64), whole("places", np.int64)
-        sides = [np.frombuffer(x, np.uint8).reshape(2, -1) for x in table.column("sides").to_pylist()]
-        left, right = np.concatenate(sides, axis=1)
-        packed = zip(table.column("around").to_pylist(), sides, strict=True)
-        around = np.concatenate([np.frombuffer(pa.decompress(x, s.shape[1] * (SIDE + LENGTH), "zstd"), np.uint8) for x, s in packed]).reshape(-1, SIDE + LENGTH)
-        # of equal surroundings only the smallest id can be the earlier document for others
-        low, high = covered(around, left, right, ids)
-        hit = np.flatnonzero(high >= 0)
-        hit = hit[np.lexsort((places[hit], keys[hit], ids[hit]))]
-        spans = np.stack([places[hit] - SIDE + low[hit], places[hit] - SIDE + high[hit] + LENGTH], axis=1)
-        ids, keys = ids[hit], keys[hit]
-        first = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1]))[: len(ids)])
-        ends = np.append(first[1:], len(ids))[: len(first)]
-        return pa.table({"id": pa.array(ids[first]), "key": pa.array(keys[first]), "spans": pa.array([spans[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary())})
+        whole = lambda c: np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64)
+        ids, keys, places = whole("ids"), whole("keys"), whole("places")
+        if table.column("bucket")[0].as_py() < 0:  # found before, within one task
+            spans = places.reshape(-1, 2)
+        else:
+            sides = [np.frombuffer(x, np.uint8).reshape(2, -1) for x in table.column("sides").to_pylist()]
+            left, right = np.concatenate(sides, axis=1)
+            packed = zip(table.column("around").to_pylist(), sides, strict=True)
+            around = np.concatenate([np.frombuffer(pa.decompress(x, s.shape[1] * (SIDE + LENGTH), "zstd"), np.uint8) for x, s in packed]).reshape(-1, SIDE + LENGTH)
+            low, high = covered(around, left, right, ids)
+            hit = np.flatnonzero(high >= 0)
+            ids, keys = ids[hit], keys[hit]
+            spans = np.stack([places[hit] - SIDE + low[hit], places[hit] - SIDE + high[hit] + LENGTH], axis=1)
+        columns = list(zip(*_by_part(ids, keys, spans, buckets), strict=True)) or [()] * 4
+        return pa.table({c: pa.array(x, t) for c, x, t in zip(("part", "ids", "keys", "spans"), columns, (pa.int64(), *[pa.binary()] * 3), strict=True)})
+
+    def by_document(table: pa.Table) -> pa.Table:
+        ids, keys, spans = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("ids", "keys", "spans"))
+        order = np.lexsort((keys, ids))
+        new = np.append(True, (np.diff(ids[order]) != 0) | (np.diff(keys[order]) != 0))
+        _, groups = _groups(np.cumsum(new), order)
+        first = [k[0] for k in groups]
+        return pa.table({"id": pa.array(ids[first]), "key": pa.array(keys[first]), "spans": pa.array([spans.reshape(-1, 2)[k].tobytes() for k in groups], pa.binary())})
 
     packed = rows.mapInArrow(spread, "bucket int, ids binary, keys binary, places binary, sides binary, around binary")
-    found = packed.groupBy("bucket").applyInArrow(compare, "id long, key long, spans binary")
+    found = packed.groupBy("bucket").applyInArrow(compare, "part long, ids binary, keys binary, spans binary")
+    found = found.groupBy("part").applyInArrow(by_document, "id long, key long, spans binary")
     return found.groupBy("id").agg(F.collect_list(F.struct("key", "spans")).alias("spans"))
 
 
