@@ -108,6 +108,16 @@ def _unpacked(data: bytes) -> np.ndarray:
     return grams.view("<u8").ravel()
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers compressed with all their first bytes together, then all second ones: small numbers take few bytes."""
+    return pa.compress(np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
+
+
+def _from_planes(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+
 def _groups(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The distinct ``keys``, which are sorted, and the ``values`` of each."""
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
@@ -288,16 +298,17 @@ def _repeats(rows: DataFrame, splitters: np.ndarray) -> DataFrame:
             order = np.lexsort((np.ascontiguousarray(around[:, SIDE: SIDE + 8]).view(">u8").ravel(), bucket))
             held, first = np.unique(bucket[order], return_index=True)
             for b, k in zip(held, np.split(order, first[1:]), strict=True):
-                yield pa.RecordBatch.from_pydict({"bucket": pa.array([b], pa.int32()), "ids": [ids[own[k]].tobytes()], "keys": [keys[own[k]].tobytes()], "places": [at[k].tobytes()],
+                yield pa.RecordBatch.from_pydict({"bucket": pa.array([b], pa.int32()), "ids": [_planes(ids[own[k]])], "keys": [keys[own[k]].tobytes()], "places": [_planes(at[k])],
                                                   "sides": [left[k].tobytes() + right[k].tobytes()], "around": [pa.compress(around[k].tobytes(), "zstd", asbytes=True)]})
 
     def compare(table: pa.Table) -> pa.Table:
         whole = lambda c: np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64)
-        ids, keys, places = whole("ids"), whole("keys"), whole("places")
+        keys = whole("keys")
         if table.column("bucket")[0].as_py() < 0:  # found before, within one task
-            spans = places.reshape(-1, 2)
+            ids, spans = whole("ids"), whole("places").reshape(-1, 2)
         else:
             sides = [np.frombuffer(x, np.uint8).reshape(2, -1) for x in table.column("sides").to_pylist()]
+            ids, places = (np.concatenate([_from_planes(x, s.shape[1]) for x, s in zip(table.column(c).to_pylist(), sides, strict=True)]) for c in ("ids", "places"))
             left, right = np.concatenate(sides, axis=1)
             packed = zip(table.column("around").to_pylist(), sides, strict=True)
             around = np.concatenate([np.frombuffer(pa.decompress(x, s.shape[1] * (SIDE + LENGTH), "zstd"), np.uint8) for x, s in packed]).reshape(-1, SIDE + LENGTH)
