@@ -81,18 +81,41 @@ SUMMARIES = {
 }
 
 
+def _summary_rows(bookings: DataFrame) -> DataFrame:
+    """Each booking once for every summary, with ``hotel_price`` where that is the hotels'."""
+    kinds = [("daily_hotel_stats", "hotel_name"), ("payment_method_stats", "payment_method"), ("country_stats", "country_of_user")]
+    kind = F.explode(F.array(*[F.struct(F.lit(name).alias("summary"), F.col(c).alias("group_value")) for name, c in kinds]))
+    rows = bookings.where("stat_date is not null").select("stat_date", "total_price_usd", kind.alias("kind"))
+    return rows.select("kind.*", "stat_date", "total_price_usd", F.when(F.col("kind.summary") == "daily_hotel_stats", F.col("total_price_usd")).alias("hotel_price"))
+
+
+SUMMARY_KEY = ["summary", "stat_date", "group_value"]
+
+
 def all_summaries(bookings: DataFrame) -> DataFrame:
     """The rows of all three daily summaries in one table, from bookings with their ``stat_date``.
 
     ``summary`` names the summary and ``group_value`` the hotel, payment method
     or country; only hotels have an average and a maximum price.
     """
-    kinds = [("daily_hotel_stats", "hotel_name"), ("payment_method_stats", "payment_method"), ("country_stats", "country_of_user")]
-    kind = F.explode(F.array(*[F.struct(F.lit(name).alias("summary"), F.col(c).alias("group_value")) for name, c in kinds]))
-    rows = bookings.where("stat_date is not null").select("stat_date", "total_price_usd", kind.alias("kind"))
-    hotel = F.when(F.col("kind.summary") == "daily_hotel_stats", F.col("total_price_usd"))
-    return rows.groupBy("kind.summary", "stat_date", "kind.group_value").agg(
-        F.count(F.lit(1)).alias("booking_count"), F.sum("total_price_usd").alias("total_revenue"), F.avg(hotel).alias("avg_price"), F.max(hotel).alias("max_price")
+    return _summary_rows(bookings).groupBy(*SUMMARY_KEY).agg(
+        F.count(F.lit(1)).alias("booking_count"), F.sum("total_price_usd").alias("total_revenue"), F.avg("hotel_price").alias("avg_price"), F.max("hotel_price").alias("max_price")
+    )
+
+
+def partial_summaries(bookings: DataFrame) -> DataFrame:
+    """What ``bookings`` add to the daily summaries, in sums that ``merged_summaries`` can add up."""
+    return _summary_rows(bookings).groupBy(*SUMMARY_KEY).agg(
+        F.count(F.lit(1)).alias("booking_count"), F.sum("total_price_usd").alias("total_revenue"),
+        F.sum("hotel_price").alias("price_sum"), F.count("hotel_price").alias("price_count"), F.max("hotel_price").alias("max_price"),
+    )
+
+
+def merged_summaries(partials: DataFrame) -> DataFrame:
+    """The rows of ``all_summaries`` from partial sums, with the number of ``loads`` that each comes from."""
+    return partials.groupBy(*SUMMARY_KEY).agg(
+        F.sum("booking_count").alias("booking_count"), F.sum("total_revenue").alias("total_revenue"),
+        F.try_divide(F.sum("price_sum"), F.sum("price_count")).alias("avg_price"), F.max("max_price").alias("max_price"), F.count(F.lit(1)).alias("loads"),
     )
 
 

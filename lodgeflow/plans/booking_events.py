@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lodgeflow.operators import fraud, quality, reshape, validation, warehouse
 from lodgeflow.operators.ordering import rank_rows, top_k
 from lodgeflow.plans.ads import AdTables
-from lodgeflow.sources import sinks
+from lodgeflow.sources import score_store, sinks
 from lodgeflow.session import scratch_path
 from lodgeflow.sources.tables import read_raw
 
@@ -206,6 +206,20 @@ def live_risk_lookup(spark: SparkSession, root: str, as_of: dt.datetime = LOOKUP
     )
 
 
+def risk_at_redelivery(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fraud score that each valid message finds for its booking when it is received.
+
+    Shows what a service that asks for the score on every delivery would be
+    told: redeliveries and corrections mostly find a score, and messages from
+    before their own event time or after the score's expiry find none.
+    """
+    events = decoded_once(spark, root)
+    path = scratch_path(spark, "score_store")
+    score_store.store(fraud_scores(events), path)
+    asked = events.where("is_valid").select("partition_id", "msg_offset", "booking_id", "received_at")
+    return score_store.scores_at(asked, spark.read.parquet(path), "received_at")
+
+
 def running_hotel_totals(spark: SparkSession, root: str) -> DataFrame:
     """All-time revenue and booking count per hotel over every delivered valid message; stores the rejected ones."""
     events = decoded_once(spark, root)

@@ -16,6 +16,7 @@ from lodgeflow.operators import validation, warehouse
 from lodgeflow.plans.booking_events import WAREHOUSE_CONSUMER, messages
 from lodgeflow.session import join_path, scratch_path
 from lodgeflow.sources import offsets, sinks
+from lodgeflow.streaming import running_warehouse
 
 BOOKINGS = "booking_id string, event_timestamp string, user_id string, hotel_name string, room_type string, check_in_date string, check_out_date string, total_price_usd double, payment_method string, country_of_user string, ingested_at timestamp, arrival_day date, stat_date date"
 
@@ -91,6 +92,17 @@ def warehouse_touched_refresh(spark: SparkSession, root: str) -> DataFrame:
                                                    F.coalesce("today", F.lit(0)).cast("bigint").alias("today_booking_count"))
 
 
+def warehouse_running_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """The daily summaries after a replay in which each load only adds its new bookings' sums.
+
+    ``loads`` above 1 marks rows that a later month's arrivals still changed.
+    """
+    out = scratch_path(spark, "running_warehouse")
+    for load_id, batch in enumerate(arrival_months(validation.decode_events(messages(spark, root)), "decoded_events")):
+        running_warehouse.add_load(batch, load_id, out)
+    return running_warehouse.summaries(spark, out)
+
+
 def stream_offset_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Which offsets each daily run of a consumer reads per partition, with those that are missing or come too late."""
     ledger = scratch_path(spark, "offset_ledger")

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lodgeflow.operators import fraud, validation, warehouse
 from lodgeflow.schemas import BOOKING_MESSAGES
 from lodgeflow.session import join_path, use_utc
-from lodgeflow.sources import releases, sinks
+from lodgeflow.sources import releases, score_store, sinks
 from lodgeflow.streaming.state import session_count_state, ttl_dedup_state
 
 UNPARSEABLE_TIME = "unparseable timestamp"
@@ -165,7 +165,10 @@ def fraud_scoring_query(
     gap: dt.timedelta = dt.timedelta(hours=1),
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """The second fraud query: session velocity per user over the kept events, then scores."""
+    """The second fraud query: session velocity per user over the kept events, then scores.
+
+    ``score_store.live_scores`` looks them up.
+    """
     trigger = trigger or {"availableNow": True}
     kept = spark.readStream.schema(KEPT).parquet(join_path(out, "kept"))
     counted_schema = T.StructType([*KEPT.fields, T.StructField("user_booking_count", T.LongType())])
@@ -191,7 +194,8 @@ def fraud_scoring_query(
         "user_booking_count",
     )
     return (
-        scores.writeStream.format("parquet")
+        score_store.by_day(scores).writeStream.format("parquet")
+        .partitionBy(score_store.DAY)
         .option("checkpointLocation", join_path(checkpoint, "scores"))
         .trigger(**trigger)
         .start(join_path(out, "risk_scores"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from lodgeflow.operators import reshape, validation
 from lodgeflow.plans import booking_events, builds, marketing, replays
-from lodgeflow.sources import offsets, releases
-from lodgeflow.streaming import consumers
+from lodgeflow.sources import offsets, releases, score_store
+from lodgeflow.streaming import consumers, running_warehouse
 from tests import event_model as model
 from tests.compare import assert_same_rows
 
@@ -32,8 +33,10 @@ def messages(sf001):
     return sorted(rows, key=lambda m: (m["received_at"], m["partition_id"], m["msg_offset"]))
 
 
-def test_warehouse_replay(spark, sf001, messages):
-    stored, received = {}, {m["received_at"].date() for m in messages}
+@pytest.fixture(scope="module")
+def summary_groups(messages):
+    """(price, day of arrival) of the bookings behind each row of the daily summaries."""
+    stored = {}
     for m in messages:
         if m["valid"]:
             stored.setdefault(m["event"]["booking_id"], m)
@@ -42,6 +45,11 @@ def test_warehouse_replay(spark, sf001, messages):
         if m["event_time"]:
             for name, field in (("daily_hotel_stats", "hotel_name"), ("payment_method_stats", "payment_method"), ("country_stats", "country_of_user")):
                 groups[name, m["event_time"].date(), m["event"][field]].append((model.price_of(m["event"]["total_price_usd"]), m["received_at"].date()))
+    return groups
+
+
+def test_warehouse_replay(spark, sf001, messages, summary_groups):
+    groups, received = summary_groups, {m["received_at"].date() for m in messages}
     got = {(r.summary, r.stat_date, r.group_value): tuple(r)[3:] for r in replays.warehouse_touched_refresh(spark, sf001).collect()}
     assert got.keys() == groups.keys()
     for key, rows in groups.items():
@@ -52,6 +60,55 @@ def test_warehouse_replay(spark, sf001, messages):
     assert any(r[0] != r[-1] for r in got.values())
 
 
+def test_running_summaries(spark, sf001, summary_groups):
+    got = {(r.summary, r.stat_date, r.group_value): tuple(r)[3:] for r in replays.warehouse_running_summaries(spark, sf001).collect()}
+    assert got.keys() == summary_groups.keys()
+    for key, rows in summary_groups.items():
+        prices, hotel = [p for p, _ in rows], key[0] == "daily_hotel_stats"
+        months = {(day.year, day.month) for _, day in rows}
+        assert got[key] == pytest.approx((len(rows), sum(prices), sum(prices) / len(rows) if hotel else None, max(prices) if hotel else None, len(months)))
+    assert any(r[-1] > 1 for r in got.values())
+
+
+def test_repeating_a_load_changes_nothing(spark, sf001, tmp_path):
+    out = str(tmp_path)
+    decoded = validation.decode_events(booking_events.messages(spark, sf001)).where("received_at < '2025-09-08'").cache()
+    loads = [decoded.where("received_at < '2025-09-04'"), decoded.where("received_at >= '2025-09-03'"), decoded.limit(0)]
+    for i, load in enumerate(loads):
+        running_warehouse.add_load(load, i, out)
+    tables = lambda: [sorted(map(str, spark.read.parquet(os.path.join(out, t)).drop("ingested_at").collect())) for t in ("bookings", "partial_summaries")]
+    first = tables()
+    assert len(first[0]) == decoded.where("is_valid").select("booking_id").distinct().count()
+    for i in (0, 2, 1):  # also out of order, as after a failure
+        running_warehouse.add_load(loads[i], i, out)
+        assert tables() == first
+    running_warehouse.add_load(decoded.limit(0), 0, str(tmp_path / "nothing"))
+
+
+def test_scores_are_looked_up_from_the_store(spark, sf001, tmp_path):
+    path = str(tmp_path / "scores")
+    scores = booking_events.fraud_risk_scoring(spark, sf001)
+    score_store.store(scores, path)
+    live = score_store.live_scores(spark, path, booking_events.LOOKUP_AS_OF)
+    want = booking_events.live_risk_lookup(spark, sf001)
+    assert sorted(map(str, live.withColumnRenamed("event_time", "scored_at").select(want.columns).collect())) == sorted(map(str, want.collect()))
+    filters = re.search(r"PartitionFilters: \[(.*)", live._jdf.queryExecution().toString()).group(1)
+    assert "2025-10-14" in filters and "2025-10-15" in filters  # other days are not opened
+
+
+def test_risk_at_redelivery(spark, sf001, messages):
+    scores = defaultdict(list)
+    for r in booking_events.fraud_risk_scoring(spark, sf001).collect():
+        scores[r.booking_id].append((r.event_time, r.risk, r.reasons))
+    want = {}
+    for m in messages:
+        if m["valid"]:
+            live = [s for s in scores[m["event"]["booking_id"]] if dt.timedelta(0) <= m["received_at"] - s[0] < dt.timedelta(hours=24)]
+            want[m["partition_id"], m["msg_offset"]] = max(live, default=(None, None, None))
+    got = {(r.partition_id, r.msg_offset): (r.scored_at, r.risk, r.reasons) for r in booking_events.risk_at_redelivery(spark, sf001).collect()}
+    assert got == want and any(v[0] for v in want.values())
+
+
 def test_loading_arrivals_twice_changes_nothing(spark, sf001, tmp_path):
     out = str(tmp_path)
     decoded = validation.decode_events(booking_events.messages(spark, sf001)).withColumn("arrival_day", F.to_date("received_at")).where("arrival_day < '2025-09-08'").cache()
