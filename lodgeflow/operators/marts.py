@@ -75,12 +75,16 @@ def fct_ad_performance(
     ``click_id``), fan-out included: a bid counts once per funnel row and a
     booking's revenue once per funnel row.
     Instead of building the funnel, the job counts how many funnel rows each
-    impression yields:
-
-    * repeated impression and click rows are collapsed map-side into counts;
-    * impressions are shuffled once by ``impression_id``: an inner join with
-      the clicks gives the clicked ones (adaptive execution can split a very
-      hot impression), an anti join the unclicked ones;
+    clicked impression yields:
+
+    * impressions and spend are first added up as if each impression row gave
+      one funnel row, without a join; clicked ones then add what their further
+      funnel rows spend;
+    * a semi join by ``impression_id`` picks out the clicked impressions, so
+      all others are shuffled once and in few columns (adaptive execution can
+      split a very hot impression);
+    * repeated rows of clicked impressions and of clicks are collapsed
+      map-side into counts and joined;
     * each clicked row gets its booking's row count and revenue (one left
       join on ``booking_id``), and a window over ``click_id`` adds up the
       attribution rows and revenue of its click id;
@@ -92,10 +96,9 @@ def fct_ad_performance(
     run passes only the new ones); ``attribution_impressions`` are those the
     attribution joins against, by default the same.
     """
-    report = _impression_rows(impressions)
     c = _click_rows(clicks)
-    clicked = report.join(c, "impression_id", "inner")
-    unclicked = report.join(c.select("impression_id").distinct(), "impression_id", "left_anti")
+    reported = impressions.join(c.select("impression_id").distinct(), "impression_id", "left_semi")
+    clicked = _impression_rows(reported).join(c, "impression_id", "inner")
 
     per_booking = bookings.groupBy("booking_id").agg(
         F.count(F.lit(1)).alias("booking_rows"), F.sum("total_price_usd").alias("booking_revenue")
@@ -144,19 +147,17 @@ def fct_ad_performance(
 
     gid_rows, gid_clicks, gid_bookings = gid(row_set), gid(click_set), gid(booking_set)
     clicked_g = sets.groupBy(*GRAIN).agg(
-        F.countDistinct(F.when(F.col("gid") == gid_rows, F.col("impression_id"))).alias("impressions"),
-        F.sum(F.when(F.col("gid") == gid_rows, F.col("bid_amount_usd") * F.col("copies") * F.col("funnel_rows"))).alias(
-            "spend"
-        ),
+        F.sum(
+            F.when(F.col("gid") == gid_rows, F.col("bid_amount_usd") * F.col("copies") * (F.col("funnel_rows") - 1))
+        ).alias("spend"),
         F.sum(F.when(F.col("gid") == gid_rows, F.col("copies") * F.col("funnel_revenue"))).alias("revenue"),
         F.count(F.when((F.col("gid") == gid_clicks) & F.col("click_id").isNotNull(), F.lit(1))).alias("clicks"),
         F.count(F.when((F.col("gid") == gid_bookings) & F.col("led_booking").isNotNull(), F.lit(1))).alias("bookings"),
     )
-    unclicked_g = (
-        unclicked.groupBy("impression_id", *GRAIN)
-        .agg(F.sum(F.col("bid_amount_usd") * F.col("copies")).alias("spend"))
+    all_g = (
+        impressions.withColumn("report_date", F.to_date("event_timestamp"))
         .groupBy(*GRAIN)
-        .agg(F.count(F.lit(1)).alias("impressions"), F.sum("spend").alias("spend"))
+        .agg(F.countDistinct("impression_id").alias("impressions"), F.sum("bid_amount_usd").alias("spend"))
     )
     measures = {
         "impressions": "bigint",
@@ -167,7 +168,7 @@ def fct_ad_performance(
     }
     aligned = [
         p.select(*GRAIN, *[(F.col(m) if m in p.columns else F.lit(None)).cast(t).alias(m) for m, t in measures.items()])
-        for p in (clicked_g, unclicked_g)
+        for p in (clicked_g, all_g)
     ]
     fact = aligned[0].unionByName(aligned[1]).groupBy(*GRAIN).agg(*[F.sum(m).alias(m) for m in measures])
     spend = F.col("spend").cast("decimal(20,4)")

@@ -80,3 +80,32 @@ def test_hand_worked_attribution(spark):
     )
     funnel = attribution.impression_funnel(i, c, b)
     assert sorted(marts.fct_ad_performance_from_funnel(funnel).collect()) == sorted(row)
+
+
+def test_unclicked_impressions_are_shuffled_once(spark):
+    # Made-up rows; the plan is the one of tables too large to broadcast.
+    imps = spark.createDataFrame(
+        [("I1", _ts(1), "P1", "Partner", "checkout", "H", "C", Decimal("1.0000"), None)],
+        "impression_id string, event_timestamp timestamp, partner_id string, partner_name string, placement string,"
+        " hotel_name string, country string, bid_amount_usd decimal(10,4), loaded_at timestamp",
+    )
+    clicks = spark.createDataFrame(
+        [("C1", "I1", "B1", True)], "click_id string, impression_id string, booking_id string, led_to_booking boolean"
+    )
+    books = spark.createDataFrame([("B1", Decimal("100.00"))], "booking_id string, total_price_usd decimal(10,2)")
+    rates = marts.partner_conversion_rate(marts.fct_ad_performance(imps, clicks, books))
+    assert [(r.clicks, r.bookings) for r in rates.collect()] == [(1, 1)]
+
+    plan = rates._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    shuffles = 0
+    for at, line in enumerate(plan):
+        if "Scan" in line and "partner_id" in line:
+            above = depth[at]
+            for k in range(at - 1, -1, -1):
+                if depth[k] < above:
+                    above = depth[k]
+                    if "Join" in plan[k]:
+                        break
+                    shuffles += "Exchange hashpartitioning(impression_id" in plan[k]
+    assert shuffles == 1
