@@ -1,20 +1,19 @@
 """Group the spelling variants of words: words one edit apart, led by the form that is used most.
 
-Every word is described by its rarest pairs of neighbouring letters. An edit
-changes at most one of two pairs that do not overlap. So of two words one edit
-apart, one has at least one of its two *pivots*, rare pairs that do not
-overlap, among the rarest pairs of the other, moved by one place at most. One
-edit also leaves the beginning or the end of a word as it is, so words meet
-only where one of these is equal too. Those that meet are compared in full.
+Two words one edit apart become equal when the edited letter is left out of
+one or both. So every word is listed under itself and under what each of its
+letters leaves when it goes, and words meet where these are equal. What few
+letters can complete is limited, so no place grows with the number of words.
+Those that meet are compared in full.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -22,32 +21,39 @@ from pyspark.sql import functions as F
 
 from lodgeflow.llm.common import stored
 
-#: A word is a run of Latin letters, accents included; only A to Z are lower-cased.
-WORD = "[A-Za-zÀ-ÿ]+"
 LEAST_LENGTH, LEAST_COUNT = 5, 3
 #: A form is used at least this many times as often as its variant.
 DOMINANCE = 2
-#: Longer words are few; they meet by their beginnings and ends alone.
+#: Longer words are few; they meet where their first or last halves are equal.
 LONG = 64
 #: Distinct words that a task counts before it passes them on.
 HELD = 300_000
 
+#: A word is a run of Latin letters, from A to Z and from À to ÿ; only A to Z are lower-cased.
+_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
+_BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
+_POWERS = np.cumprod(np.full(LONG, _BASE, np.uint64))
+_BACK = np.uint64(pow(_BASE, -1, 1 << 64))
+
+
+def letters(text: str) -> bytes:
+    """The text's words in Latin-1, lower-cased, with a space for every other character; places stay as they are."""
+    return text.encode("latin-1", "replace").translate(_LETTERS)
+
 
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n): how often each word of LEAST_LENGTH letters or more occurs in all texts, if LEAST_COUNT times or more."""
-    word = re.compile(WORD)
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
+        counts: Counter[bytes] = Counter()
 
         def counted() -> pa.RecordBatch:
-            long = {w: n for w, n in counts.items() if len(w) >= LEAST_LENGTH}
+            long = {w.decode("latin-1"): n for w, n in counts.items() if len(w) >= LEAST_LENGTH}
             counts.clear()
             return pa.RecordBatch.from_arrays([pa.array(long.keys(), pa.string()), pa.array(long.values(), pa.int64())], ["word", "n"])
 
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(word.findall(text.as_py().encode().lower().decode()))
+            for text in batch.column(0).to_pylist():
+                counts.update(letters(text).split())
                 if len(counts) > HELD:
                     yield counted()
         yield counted()
@@ -56,54 +62,45 @@ def count_words(docs: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
 
 
-def pivots(grams: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Of letter pairs (cost, place) in order of place, the two that do not overlap and cost least together."""
-    best, one, before = None, None, []
-    for gram in grams:
-        # `one`: the cheapest pair that ends before this one begins
-        while before and before[0][1] <= gram[1] - 2:
-            one = min(one or before[0], before[0])
-            before.pop(0)
-        if one and (best is None or one[0] + gram[0] < best[0]):
-            best = (one[0] + gram[0], [one, gram])
-        before.append(gram)
-    return best[1]
+def _places(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words and of what is left of each without one of its letters, with the index of the word.
+
+    A hash adds up a number for each letter and place, so that one without a letter follows from running totals.
+    """
+    size = np.fromiter(map(len, words), np.int64, len(words))
+    row = np.repeat(np.arange(len(words)), size)
+    begin = np.cumsum(size) - size
+    code = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64) * _MIX
+    total = np.append(np.uint64(0), np.cumsum((code ^ code >> np.uint64(32)) * _POWERS[np.arange(len(row)) - begin[row]]))
+    first, last = total[begin], total[begin + size]
+    left = total[:-1] - first[row] + (last[row] - total[1:]) * _BACK
+    new = np.append(True, (code[1:] != code[:-1]) | (row[1:] != row[:-1]))[: len(row)]  # any of equal neighbours leaves the same
+    return np.append(last - first, left[new]).view(np.int64), np.append(np.arange(len(words)), row[new])
+
+
+def _halves(word: str) -> list[int]:
+    """Hashes of the first and last halves, by the size of the smaller word of a pair: an edit leaves one of them alone."""
+    sizes = (len(word) - 1, len(word))
+    return [xxhash.xxh64_intdigest(x) - (1 << 63) for n in sizes for x in (f"{n}<{word[: n // 2]}", f"{n}>{word[-(n // 2):]}")]
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """(a, a_n, b, b_n), a < b: all pairs of distinct ``words`` (word, n) that one inserted, deleted or replaced letter tells apart."""
-    pairs = words.select(F.explode(F.expr("transform(sequence(1, length(word) - 1), i -> substring(word, i, 2))")).alias("gram"))
-    often = pairs.groupBy("gram").agg(F.count("*").alias("n")).collect()  # at most 90 * 90 pairs of letters
-    order = sorted(often, key=lambda r: (r.n, r.gram))
-    rank, cost = {r.gram: k for k, r in enumerate(order)}, [r.n for r in order]
-
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[tuple[int, int, bool]] = []
-            for row, word in enumerate(batch.column(0).to_pylist()):
-                own = [rank[word[i: i + 2]] for i in range(len(word) - 1)]
-                last = sorted(own)[2]  # an edit changes two pairs at most, so the third rarest or one before it is left
-                rare = [(g, i) for i, g in enumerate(own) if g <= last]
-                # the first and last letters that an edit leaves alone, by the size of the word that looks for its pivots
-                ends = {size: [xxhash.xxh64_intdigest(x) for x in (f"{word[: (size - 1) // 2]}-", f"-{word[len(word) - (size - 1) // 2:]}")] for size in range(len(word) - 1, len(word) + 2)}
-                places = rare if len(word) <= LONG else [(0, 0)]
-                out += [(row, hash((g, i, len(word), end)), False) for g, i in places for end in ends[len(word)]]
-                chosen = pivots([(cost[g], i) for g, i in rare])
-                # where a pivot stands after an edit elsewhere: replaced, inserted or deleted, behind or before it
-                for more, moves in ((0, (0,)), (1, (0, 1)), (-1, (-1, 0))):
-                    size = len(word) + more
-                    places = [(own[i], i + move) for _, i in chosen for move in moves] if size <= LONG else [(0, 0)]
-                    out += [(row, hash((g, i, size, end)), True) for g, i in places for end in ends[size]]
-            rows, keys, kind = zip(*out, strict=True)
-            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(rows)) for c in batch.columns), pa.array(keys), pa.array(kind)], names=["word", "n", "place", "pivot"])
-
-    found = stored(words.select("word", "n").mapInArrow(describe, "word string, n long, place long, pivot boolean"), "letter-pairs")
-    one = found.where("pivot").select("place", F.col("word").alias("a"), F.col("n").alias("a_n"))
-    other = found.where("not pivot").select("place", F.col("word").alias("b"), F.col("n").alias("b_n"))
-    near = one.join(other, "place").where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
-    swap = F.col("a") > F.col("b")
-    side = lambda x, y: F.when(swap, F.col(y)).otherwise(F.col(x)).alias(x)
-    return near.select(side("a", "b"), side("a_n", "b_n"), side("b", "a"), side("b_n", "a_n")).distinct()
+            own = batch.column(0).to_pylist()
+            short = np.array([k for k, w in enumerate(own) if len(w) <= LONG], np.int64)
+            places, at = _places([own[k] for k in short])
+            long = [(x, k) for k, w in enumerate(own) if len(w) >= LONG for x in _halves(w)]
+            places = np.append(places, np.array([x for x, _ in long], np.int64))
+            rows = pa.array(np.append(short[at], np.array([k for _, k in long], np.int64)))
+            yield pa.RecordBatch.from_arrays([*(c.take(rows) for c in batch.columns), pa.array(places)], names=["word", "n", "place"])
+
+    found = stored(words.select("word", "n").mapInArrow(describe, "word string, n long, place long"), "word-places")
+    one = found.select("place", F.col("word").alias("a"), F.col("n").alias("a_n"))
+    other = found.select("place", F.col("word").alias("b"), F.col("n").alias("b_n"))
+    near = one.join(other, "place").where((F.col("a") < F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
+    return near.select("a", "a_n", "b", "b_n").distinct()
 
 
 def spelling_variants(docs: DataFrame) -> DataFrame:

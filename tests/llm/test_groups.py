@@ -52,6 +52,26 @@ def test_spelling_variants(spark):
     assert spelling.spelling_variants(docs.limit(0)).count() == 0
 
 
+def test_words_meet_only_where_a_letter_less_makes_them_equal():
+    rng = random.Random(5)
+    words = sorted({edited(rng, "".join(rng.choice("abc") for _ in range(rng.randint(5, 7)))) for _ in range(150)} | {"aaaaa", "ÿÿÀÀÀ", "a" * 64})
+    less = [{w, *(w[:i] + w[i + 1:] for i in range(len(w)))} for w in words]
+    places, rows = spelling._places(words)
+    assert Counter(rows.tolist()) == {k: len(x) for k, x in enumerate(less)}
+    found = [set(places[rows == k].tolist()) for k in range(len(words))]
+    assert all(len(x & y) == len(found[j] & found[k]) for j, x in enumerate(less) for k, y in enumerate(less))
+
+
+def test_near_words_around_the_length_of_long_ones(spark):
+    rng = random.Random(6)
+    words = {"".join(rng.choice(LETTERS) for _ in range(n)) for n in (63, 64, 64, 65, 66)}
+    for _ in range(3):
+        words |= {edited(rng, w) for w in words for _ in range(2)}
+    near = spelling.near_words(spark.createDataFrame([(w, 3) for w in words], "word string, n long")).collect()
+    want = {(a, 3, b, 3) for a in words for b in words if a < b and abs(len(a) - len(b)) < 2 and one_edit(a, b)}
+    assert len(near) == len(want) > 100 and {tuple(r) for r in near} == want
+
+
 def brute_groups(texts):
     sets = []
     for t in texts:
