@@ -6,6 +6,9 @@ linked ones meet at an equal subset. Large sets look through the inverted
 lists of their rarest shingles, one of which a linked set must share. A cost
 estimate over the histogram of sizes says where small ends. Sets that meet are
 compared by parity bitmaps, which rule out most of the others, then in full.
+Sets too large for the bitmaps to tell apart are dealt into more parts than
+linked ones differ in shingles, and meet where a whole part is equal: the more
+sets there are, the more of them share some rare shingle, but not a part.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from lodgeflow.llm.common import connected_components, join_counted, row_key, st
 SHINGLE, PERCENT = 3, 90
 #: Cells of the table that estimates how common a shingle is, and bits of a parity bitmap.
 CELLS, BITS = 1 << 20, 512
+#: Larger sets meet by parts: unrelated ones differ in half the bits of a bitmap, linked ones of this size in a third at most.
+LARGE = 3 * BITS
 #: Sets that are compared in one group; a longer inverted list is cut into slices.
 SLICE = 4096
 #: What one place in an inverted list costs to look through, in units of one listed subset.
@@ -75,6 +80,27 @@ def _subset_sizes(n: int) -> set[int]:
     return {shared(n, b) for b in _partners(n)}
 
 
+def _range_end(n: int) -> int:
+    """The largest size in the range that n, more than LARGE, is in; each range ends at one and a half times the last end."""
+    end = LARGE * 3 // 2
+    while end < n:
+        end = end * 3 // 2
+    return end
+
+
+def set_parts(own: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """A set's places for links to sets of up to ``end`` shingles: a hash of each part, and where the parts begin and end.
+
+    There is one part more than linked sets differ in shingles, so at least
+    one part of theirs is equal. Parts are equal ranges of the hashes.
+    """
+    count = (100 - PERCENT) * 2 * end // (100 + PERCENT) + 1
+    borders = np.arange(1, count, dtype=np.uint64) * np.uint64((1 << 64) // count)
+    at = np.concatenate([[0], np.searchsorted(own, borders), [len(own)]])
+    sums = np.append(np.uint64(0), np.cumsum(own, dtype=np.uint64))[at]
+    return sums[1:] - sums[:-1] + (np.arange(count, dtype=np.uint64) + np.uint64(end << 32)) * _ODD, at
+
+
 def largest_small(sizes: dict[int, int]) -> int:
     """The size up to which listing subsets costs least, by the number of sets of each size."""
     def cost(limit: int) -> int:
@@ -89,24 +115,35 @@ def _set_id(own: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(own.tobytes()) - (1 << 63)
 
 
+def _parity(own: np.ndarray, bits: int) -> bytes:
+    """A bitmap that tells for each remainder by ``bits`` whether an odd number of shingles has it."""
+    return np.packbits(np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def _wide_parity(own: np.ndarray) -> bytes | None:
+    """For sets that a bitmap of BITS is short for, one that grows with the set, to at most a bit for each shingle."""
+    return _parity(own, 1 << (len(own) // 2).bit_length()) if len(own) >= 2 * BITS else None
+
+
 def _describe(docs: DataFrame) -> DataFrame:
-    """(doc_id, key, n, set, parity) for every row, and a row for each task with ``cells``, its counts of shingles."""
+    """(doc_id, key, n, set, parity, wide) for every row, and a row for each task with ``cells``, its counts of shingles."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, cells = _WordHashes(), np.zeros(CELLS, np.uint32)
-        names = ["doc_id", "key", "n", "set", "parity", "cells"]
+        names = ["doc_id", "key", "n", "set", "parity", "wide", "cells"]
         for batch in batches:
-            n, sets, parity = [], [], []
+            n, sets, parity, wide = [], [], [], []
             for text in batch.column(2):
                 own = shingles(text.as_py() or "", words)
                 n.append(len(own))
                 sets.append(_set_id(own) if len(own) else None)
-                parity.append(np.packbits(np.bincount((own % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1).tobytes())
+                parity.append(_parity(own, BITS))
+                wide.append(_wide_parity(own))
                 np.add.at(cells, (own >> np.uint64(44)).astype(np.int64), np.uint32(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(sets, pa.int64()), pa.array(parity, pa.binary()), pa.nulls(len(n), pa.binary())], names)
-        yield pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()) for _ in range(4)), pa.nulls(1, pa.binary()), pa.array([cells.tobytes()], pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(sets, pa.int64()), pa.array(parity, pa.binary()), pa.array(wide, pa.binary()), pa.nulls(len(n), pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()) for _ in range(4)), *(pa.nulls(1, pa.binary()) for _ in range(2)), pa.array([cells.tobytes()], pa.binary())], names)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key("doc_id", "text").alias("key"), "text")
-    return rows.mapInArrow(run, "doc_id long, key long, n long, set long, parity binary, cells binary")
+    return rows.mapInArrow(run, "doc_id long, key long, n long, set long, parity binary, wide binary, cells binary")
 
 
 def _commonness(cells: DataFrame, slice_sets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,8 +176,9 @@ def _commonness(cells: DataFrame, slice_sets: int) -> tuple[np.ndarray, np.ndarr
 def _meetings(docs: DataFrame, small: int, common: tuple[np.ndarray, np.ndarray, np.ndarray]) -> DataFrame:
     """(place, slice, slices, set, n): where sets can meet those that they link to.
 
-    A place is a subset, for sets up to ``small``, or a shingle. A shingle
-    whose cell is far fuller than most has its list cut into slices.
+    A place is a subset, for sets up to ``small``, a shingle, or a part, for
+    those over LARGE. A shingle whose cell is far fuller than most has its
+    list cut into slices, and so has a part of such shingles alone.
     """
     level, cut, slices = common
 
@@ -175,8 +213,14 @@ def _meetings(docs: DataFrame, small: int, common: tuple[np.ndarray, np.ndarray,
                 if len(own) <= small:
                     at = np.array(subsets(own), np.int64)
                     meet(at, np.ones(len(at), np.int64), ident, len(own))
-                if _partners(len(own))[-1] > small:
-                    cell = (own >> np.uint64(44)).astype(np.int64)
+                most = _partners(len(own))[-1]
+                cell = (own >> np.uint64(44)).astype(np.int64)
+                for end in {_range_end(n) for n in (len(own), most) if n > LARGE}:
+                    at, borders = set_parts(own, end)
+                    # an empty part has no shingle to go by, and its list is short
+                    least = np.minimum.reduceat(np.append(slices_of(cell), 1), borders[:-1])
+                    meet(at.view(np.int64), np.where(np.diff(borders) > 0, least, 1), ident, len(own))
+                if small < most and len(own) <= LARGE:
                     rare = np.lexsort((own, level[cell]))[: len(own) - shared(len(own), _partners(len(own))[0]) + 1]
                     meet(own[rare].view(np.int64), slices_of(cell[rare]), ident, len(own))
             if places:
@@ -295,8 +339,30 @@ def _marks(keys: DataFrame) -> np.ndarray:
     return np.frombuffer(keys.select("key").coalesce(1).mapInArrow(mark, "marks binary").first().marks, np.uint8)
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
+def _wide_may_link(a_n: int, a: bytes, b_n: int, b: bytes) -> bool:
+    """As ``_may_link``, by bitmaps whose sizes are powers of two: the longer one is folded to the length of the other."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64)) <= a_n + b_n - 2 * shared(a_n, b_n)
+
+
+def _close(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that may link by their wide bitmaps too, so that few sets are sent in full for nothing."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = zip(*(batch.column(k).to_pylist() for k in range(2, 6)), strict=True)
+            keep = [a is None or b is None or _wide_may_link(a_n, a, b_n, b) for a_n, a, b_n, b in ends]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    a, b = (distinct.select(F.col("set").alias(x), F.col("n").alias(f"{x}_n"), F.col("wide").alias(f"{x}_wide")) for x in "ab")
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", "a_n", "a_wide", "b_n", "b_wide")
+    return both.mapInArrow(run, "a long, b long")
+
+
+def _linked(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
     """Those of the distinct ``pairs`` (a, b) whose sets link, compared in full."""
+    pairs = stored(_close(pairs, distinct), "shingle-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     marks = _marks(stored(rows.join(ends, "set").groupBy("set").agg(F.min("key").alias("key")), "shingle-texts"))
 
@@ -339,14 +405,14 @@ def shingle_groups(docs: DataFrame, slice_sets: int = SLICE) -> DataFrame:
     rows = described.where("cells is null").select("doc_id", "key", "n", "set")
     common = _commonness(described.where("cells is not null").select("cells"), slice_sets)
     sizes = {r.n: r["count"] for r in rows.where(F.col("n").between(1, 2 * MOST_SMALL)).groupBy("n").count().collect()}
-    distinct = stored(described.where("set is not null").groupBy("set").agg(F.first("n").alias("n"), F.first("parity").alias("parity")), "shingle-distinct")
+    distinct = stored(described.where("set is not null").groupBy("set").agg(F.first("n").alias("n"), F.first("parity").alias("parity"), F.first("wide").alias("wide")), "shingle-distinct")
 
     met = _meetings(docs, largest_small(sizes), common).repartition("place", "slice").sortWithinPartitions("place", "slice", "n", "set")
     met = stored(met.select("place", "slice", "slices", "set", "n").mapInArrow(_with_partners, "place long, slice long, slices long, set long, n long"), "shingle-meetings")
     lists = met.join(distinct.select("set", "parity"), "set").repartition("place", "slice").sortWithinPartitions("place", "slice", "n", "set")
     first = stored(lists.select("place", "slice", "n", "set", "parity").mapInArrow(_first_pairs, "a long, b long, place long"), "shingle-pairs")
     pairs = stored(first.select("a", "b").distinct(), "shingle-pairs")
-    links = stored(_linked(pairs, docs, rows), "shingle-links")
+    links = stored(_linked(pairs, distinct, docs, rows), "shingle-links")
     parts = stored(connected_components(links), "components")
 
     # where a link was possible but is none, or a list was cut, sets of different components have yet to be compared
@@ -365,7 +431,7 @@ def shingle_groups(docs: DataFrame, slice_sets: int = SLICE) -> DataFrame:
         more = every.select("place", "slice", "visits", "n", "set", "component", "parity").mapInArrow(_rest_pairs, "a long, b long")
         more = stored(more.distinct().join(pairs, ["a", "b"], "left_anti"), "shingle-pairs")
         if not more.isEmpty():
-            links = stored(links.union(_linked(more, docs, rows)), "shingle-links")
+            links = stored(links.union(_linked(more, distinct, docs, rows)), "shingle-links")
             parts = stored(connected_components(links), "components")
 
     named = rows.join(parts.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))

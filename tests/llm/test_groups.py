@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from lodgeflow.llm import shingle_join, spelling, vector_codes
@@ -111,6 +112,50 @@ def test_shingle_groups(spark, slice_sets):
     assert 30 < len(set(groups)) < len(texts) - 100
 
 
+def test_large_sets_are_compared_only_where_they_are_nearly_equal(spark):
+    rng = random.Random(11)
+    vocabulary = ["".join(rng.choice(LETTERS) for _ in range(6)) for _ in range(3000)]
+    phrases = [" ".join(rng.choices(vocabulary, k=4)) for _ in range(4000)]
+    texts = []
+    for size in (350, 390, 600, 640, 900):  # phrases of four words, for sets on both sides of the ends of ranges
+        for _ in range(8):
+            base = rng.choices(phrases, k=size)
+            texts.append(" ".join(base))
+            for edits in (size // 60, size // 40, size // 12):
+                texts.append(" ".join(rng.choice(phrases) if k % (size // edits) == 0 else p for k, p in enumerate(base[: size - edits // 4])))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    sizes, groups = brute_groups(texts)
+    got = {r.doc_id: r for r in shingle_join.shingle_groups(docs).collect()}
+    assert [(got[i].n_shingles, got[i].component_id) for i in range(len(texts))] == list(zip(sizes, groups, strict=True))
+    assert 40 < len(set(groups)) < len(texts) - 40
+
+    # every two of these texts share some phrase, but only those of one origin are nearly equal
+    none = np.zeros(0, np.int32)
+    met = shingle_join._meetings(docs, 0, (np.zeros(shingle_join.CELLS, np.uint8), none, none))
+    origin = {shingle_join._set_id(shingle_join.shingles(t, shingle_join._WordHashes())): i // 4 for i, t in enumerate(texts)}
+    at = {}
+    for r in met.select("place", "set", "n").where(f"n > {shingle_join.LARGE}").collect():
+        at.setdefault(r.place, set()).add(origin[r.set])
+    assert sum(len(x) > 1 for x in at.values()) < len(at) / 1000
+
+
+def test_wide_bitmaps_never_rule_out_a_link():
+    rng = np.random.default_rng(4)
+    for n in (1024, 2040, 2050, 4100, 9000):
+        a = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
+        for size in (n, n - n // 30, n - n // 10):
+            kept = rng.permutation(a)[:size]
+            other = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
+            for new in (0, n // 50, n // 20, n // 2):
+                b = np.unique(np.append(kept[: size - new], other[:new]))
+                if len(b) < 1024:
+                    continue
+                may = shingle_join._wide_may_link(len(a), shingle_join._wide_parity(a), len(b), shingle_join._wide_parity(b))
+                links = 100 * len(np.intersect1d(a, b)) >= 90 * len(np.union1d(a, b))
+                assert may or not links
+                assert new < n // 2 or not may
+
+
 def test_shingle_groups_of_odd_rows(spark):
     rows = [(1, "a b c d"), (1, "e f g h"), (2, "A B C D"), (None, "e f g h"), (None, None), (3, None), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
